@@ -8,6 +8,8 @@ pick a broadcast from runtime statistics or split skewed partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 
@@ -30,3 +32,21 @@ def join_dimension(
 ) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` when its size allows."""
     return fact.join(sized(dim, max_rows), on, how)
+
+
+def fits_all(dims: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
+    """``fits_broadcast`` for several dimensions at once, in a single job."""
+    if not dims:
+        return {}
+    parts = [
+        df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), F.col("count"))
+        for name, df in dims.items()
+    ]
+    counts = {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, parts).collect()}
+    return {name: counts[name] <= max_rows for name in dims}
+
+
+def hinted(dims: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
+    """Each dimension with a broadcast hint when it fits, checked in one job."""
+    fits = fits_all(dims, max_rows)
+    return {name: F.broadcast(df) if fits[name] else df for name, df in dims.items()}

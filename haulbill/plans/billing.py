@@ -168,11 +168,12 @@ def reprice_after_rate_edit_of(tables: FreightTables, edits: DataFrame, config:
     limit = config.broadcast_row_limit
     new_price = sized(edits.select(F.col("rate_id").alias("_edit_id"),
                                    F.col("rate_per_ton").cast("decimal(10,2)").alias("_new_price")), limit)
-    rated = pricing.attach_rate(tables.loads, tables.rates, limit)
+    dims = pricing.PricingDimensions.of(tables, limit)
+    rated = pricing.lookup_rate(tables.loads, dims.own_rates, dims.fallback_rates)
     touched = rated.join(new_price, F.col("rate_choice.rate_id") == F.col("_edit_id"))
-    old_rows = pricing.price_rated_loads(touched.drop("_edit_id", "_new_price"), tables, config)
+    old_rows = pricing.price_rated_loads(touched.drop("_edit_id", "_new_price"), dims, config)
     edited = touched.withColumn("rate_choice", F.col("rate_choice").withField("rate_per_ton", F.col("_new_price")))
-    new_rows = pricing.price_rated_loads(edited.drop("_edit_id", "_new_price"), tables, config)
+    new_rows = pricing.price_rated_loads(edited.drop("_edit_id", "_new_price"), dims, config)
     none = F.lit(None).cast("decimal(18,2)")
     both = old_rows.select("load_id", F.col("final_total").alias("_old"), none.alias("_new")).unionByName(
         new_rows.select("load_id", none.alias("_old"), F.col("final_total").alias("_new")))

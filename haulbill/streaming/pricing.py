@@ -86,9 +86,8 @@ def price_batches(loads: DataFrame, tables: FreightTables, fingerprint: str, pat
                   batch_ids: list[int], config: BillingConfig) -> None:
     """Price the stored loads of ``batch_ids`` and replace only those batches' outputs."""
     spark = loads.sparkSession
-    rated = pricing.attach_rate(loads.select(*LEDGER_COLUMNS, BATCH_COLUMN), tables.rates,
-                                config.broadcast_row_limit)
-    rows = pricing.price_rated_loads(rated, tables, config, carry=(BATCH_COLUMN,))
+    rows = pricing.statements(tables.replace(loads=loads.select(*LEDGER_COLUMNS, BATCH_COLUMN)), config,
+                              carry=(BATCH_COLUMN,))
     rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(paths.priced)
     stored = spark.read.parquet(paths.priced).where(F.col(BATCH_COLUMN).isin(batch_ids))
     metrics_by_batch(stored).write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(
