@@ -250,3 +250,171 @@ def month_lane_metrics(st: DataFrame) -> DataFrame:
         money_total("dispatch_fee_total").alias("dispatch_fee_total"),
         money_total("final_total").alias("net_total"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the dashboard reports, each over the plain
+# SQL statements relation of ``pricing.PRICED_LOADS_SQL`` or over the ledger.
+# Tests compare the DataFrame operators with them.
+def _over_statements(body: str) -> str:
+    from haulbill.operators.pricing import PRICED_LOADS_SQL
+
+    return f"WITH st AS ({PRICED_LOADS_SQL}) {body}"
+
+
+SCORECARD_SQL = _over_statements("""
+SELECT count(*) AS loads,
+       CAST(coalesce(sum(subtotal), 0) AS DECIMAL(38,2)) AS subtotal_total,
+       CAST(coalesce(sum(dispatch_fee_total), 0) AS DECIMAL(38,2)) AS dispatch_fee_total,
+       CAST(coalesce(sum(fsc_amount), 0) AS DECIMAL(38,2)) AS fsc_total,
+       CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS net_total
+FROM st
+""")
+
+MONTHLY_TREND_SQL = _over_statements("""
+, m AS (
+    SELECT CAST(date_trunc('month', delivery_date) AS DATE) AS month, count(*) AS trips,
+           sum(subtotal) AS s, sum(fsc_amount) AS f, sum(dispatch_fee_total) AS d, sum(final_total) AS n
+    FROM st GROUP BY 1
+),
+months AS (
+    SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m
+),
+filled AS (
+    SELECT months.month, coalesce(trips, 0) AS trips,
+           CAST(coalesce(s, 0) AS DECIMAL(38,2)) AS subtotal_total,
+           CAST(coalesce(f, 0) AS DECIMAL(38,2)) AS fsc_total,
+           CAST(coalesce(d, 0) AS DECIMAL(38,2)) AS dispatch_fee_total,
+           CAST(coalesce(n, 0) AS DECIMAL(38,2)) AS net_total
+    FROM months LEFT JOIN m ON months.month = m.month
+)
+SELECT month, trips, subtotal_total, fsc_total, dispatch_fee_total, net_total,
+       trips - lag(trips) OVER (ORDER BY month) AS trips_change,
+       CAST(net_total - lag(net_total) OVER (ORDER BY month) AS DECIMAL(38,2)) AS net_change
+FROM filled
+""")
+
+ROUTE_PERFORMANCE_SQL = _over_statements("""
+, lanes AS (
+    SELECT lower(pick_up) AS pick_up_key, lower(drop_off) AS drop_off_key, count(*) AS loads,
+           CAST(sum(tons) AS DECIMAL(38,2)) AS tons,
+           CAST(coalesce(sum(subtotal), 0) AS DECIMAL(38,2)) AS subtotal_total,
+           CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS net_total
+    FROM st GROUP BY 1, 2
+)
+SELECT *, CAST(row_number() OVER (ORDER BY tons DESC NULLS LAST, pick_up_key, drop_off_key) AS INTEGER) AS rank
+FROM lanes
+QUALIFY rank <= 10
+""")
+
+MARGIN_BY_COMPANY_SQL = _over_statements("""
+, g AS (
+    SELECT company_name AS group_value,
+           CAST(coalesce(sum(CASE WHEN subtotal IS NOT NULL AND fsc_amount IS NOT NULL
+                                  THEN subtotal + fsc_amount END), 0) AS DECIMAL(38,2)) AS gross,
+           CAST(coalesce(sum(dispatch_fee_total), 0) AS DECIMAL(38,2)) AS fee
+    FROM st GROUP BY 1
+)
+SELECT group_value, gross, fee,
+       CASE WHEN gross <> 0 THEN CAST(fee AS DOUBLE) / CAST(gross AS DOUBLE) END AS margin,
+       CASE WHEN sum(gross) OVER () <> 0
+            THEN CAST(gross AS DOUBLE) / CAST(sum(gross) OVER () AS DOUBLE) END AS revenue_share
+FROM g
+""")
+
+COMPANY_MONTH_ROLLUP_SQL = _over_statements("""
+SELECT CASE grouping(company_name, month) WHEN 0 THEN 'company_month' WHEN 1 THEN 'company' ELSE 'all' END
+           AS level,
+       company_name, month, count(*) AS row_count,
+       CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS net_total
+FROM (SELECT *, CAST(date_trunc('month', delivery_date) AS DATE) AS month FROM st)
+GROUP BY ROLLUP (company_name, month)
+""")
+
+FUEL_SURCHARGE_MONTHLY_SQL = _over_statements("""
+SELECT CAST(date_trunc('month', delivery_date) AS DATE) AS month, count(*) AS row_count,
+       CAST(sum(subtotal) AS DECIMAL(38,2)) AS base, CAST(sum(fsc_amount) AS DECIMAL(38,2)) AS fsc_total,
+       CASE WHEN sum(subtotal) <> 0
+            THEN 100.0 * CAST(sum(fsc_amount) AS DOUBLE) / CAST(sum(subtotal) AS DOUBLE) END AS effective_pct
+FROM st WHERE apply_fsc = TRUE AND subtotal IS NOT NULL
+GROUP BY 1
+""")
+
+DISPATCH_COMMISSION_MONTHLY_SQL = _over_statements("""
+SELECT company_name, CAST(date_trunc('month', delivery_date) AS DATE) AS month, count(*) AS row_count,
+       CAST(coalesce(sum(dispatch_fee_total), 0) AS DECIMAL(38,2)) AS fee_total,
+       CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS net_total
+FROM st GROUP BY 1, 2
+""")
+
+DRIVER_EARNINGS_RANKING_SQL = _over_statements("""
+, per AS (
+    SELECT CAST(date_trunc('month', delivery_date) AS DATE) AS month, driver_name,
+           CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS net_total, count(*) AS loads
+    FROM st GROUP BY 1, 2
+)
+SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY net_total DESC) AS INTEGER) AS rank
+FROM per QUALIFY rank <= 10
+""")
+
+TOP_LANES_PER_COMPANY_SQL = _over_statements("""
+, per AS (
+    SELECT company_name, lower(pick_up) AS pick_up_key, lower(drop_off) AS drop_off_key, count(*) AS loads,
+           CAST(sum(tons) AS DECIMAL(38,2)) AS tons
+    FROM st GROUP BY 1, 2, 3
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY company_name
+                                  ORDER BY tons DESC NULLS LAST, pick_up_key, drop_off_key) AS INTEGER) AS rank
+FROM per QUALIFY rank <= 5
+""")
+
+MISSING_DISPATCH_RATE_SQL = _over_statements("""
+SELECT company_name, count(*) AS row_count, CAST(coalesce(sum(subtotal), 0) AS DECIMAL(38,2)) AS subtotal_sum
+FROM st WHERE active_dispatch_rate IS NULL GROUP BY 1
+""")
+
+DOUBLE_BILLED_LOADS_SQL = _over_statements("""
+SELECT load_id, count(*) AS row_count, CAST(sum(final_total) AS DECIMAL(38,2)) AS final_total_sum
+FROM st GROUP BY 1 HAVING count(*) > 1
+""")
+
+CENT_DRIFT_LOADS_SQL = _over_statements("""
+SELECT load_id, subtotal, fsc_amount, dispatch_fee_total, final_total,
+       CAST(final_total - (subtotal + fsc_amount - dispatch_fee_total) AS DECIMAL(18,2)) AS drift
+FROM st
+WHERE subtotal IS NOT NULL AND fsc_amount IS NOT NULL AND dispatch_fee_total IS NOT NULL
+  AND final_total IS NOT NULL AND final_total <> subtotal + fsc_amount - dispatch_fee_total
+""")
+
+INACTIVE_DRIVER_LOADS_SQL = _over_statements("""
+SELECT d.driver_id, d.driver_name, count(*) AS row_count, CAST(sum(st.final_total) AS DECIMAL(38,2)) AS final_total_sum
+FROM st JOIN drivers d ON d.is_active = FALSE AND lower(d.driver_name) = lower(st.driver_name)
+GROUP BY 1, 2
+""")
+
+LANE_MONTH_TONNAGE_SQL = """
+SELECT lower(pick_up) AS pick_up_key, lower(drop_off) AS drop_off_key,
+       CAST(date_trunc('month', delivery_date) AS DATE) AS month, count(*) AS loads,
+       CAST(sum(tons) AS DECIMAL(38,2)) AS tons
+FROM loads GROUP BY 1, 2, 3
+"""
+
+MATERIAL_MIX_MONTHLY_SQL = """
+SELECT CASE WHEN k IS NULL OR k = '' THEN 'unknown' ELSE k END AS material, month, count(*) AS loads,
+       CAST(sum(tons) AS DECIMAL(38,2)) AS tons
+FROM (SELECT lower(regexp_replace(material, '^\\s+|\\s+$', '', 'g')) AS k,
+             CAST(date_trunc('month', delivery_date) AS DATE) AS month, tons FROM loads)
+GROUP BY 1, 2
+"""
+
+DRIVER_ACTIVITY_SUMMARY_SQL = """
+SELECT driver_name, min(delivery_date) AS first_delivery, max(delivery_date) AS last_delivery,
+       count(*) AS loads, CAST(sum(tons) AS DECIMAL(38,2)) AS tons,
+       count(DISTINCT regexp_replace(truck_number, '^\\s+|\\s+$', '', 'g')) AS trucks
+FROM loads GROUP BY 1
+"""
+
+TRUCK_DAILY_UTILIZATION_SQL = """
+SELECT regexp_replace(truck_number, '^\\s+|\\s+$', '', 'g') AS truck_key, delivery_date, count(*) AS loads,
+       CAST(sum(tons) AS DECIMAL(38,2)) AS tons, count(DISTINCT driver_name) AS drivers
+FROM loads GROUP BY 1, 2
+"""

@@ -90,6 +90,11 @@ def price_batches(loads: DataFrame, tables: FreightTables, fingerprint: str, pat
                               carry=(BATCH_COLUMN,))
     rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(paths.priced)
     stored = spark.read.parquet(paths.priced).where(F.col(BATCH_COLUMN).isin(batch_ids))
+    # Dynamic overwrite leaves untouched the folders of batches that now price to no rows.
+    written = {int(r[0]) for r in stored.select(BATCH_COLUMN).distinct().collect()}
+    for b in sorted(set(batch_ids) - written):
+        write_batch(rows.limit(0).drop(BATCH_COLUMN), paths.priced, b)
+    stored = spark.read.parquet(paths.priced).where(F.col(BATCH_COLUMN).isin(batch_ids))
     metrics_by_batch(stored).write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(
         paths.metrics)
     schema = "fingerprint string, batch_id bigint"
