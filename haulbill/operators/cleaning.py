@@ -173,3 +173,111 @@ def classify_tickets(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     return keyed.withColumn("status", status).drop("_tk", "_complete", "_first_ok", "_known")
+
+
+# Reference SQL (DuckDB dialect) of the matching and intake rules. DuckDB's
+# strip_accents plus the letters it leaves alone stand in for accent folding.
+def _duck_key(col: str, fold: bool = True) -> str:
+    text = col
+    if fold:
+        text = f"strip_accents({col})"
+        for ch, base in (("ø", "o"), ("Ø", "O"), ("ł", "l"), ("Ł", "L"), ("đ", "d"), ("Đ", "D"),
+                         ("ß", "ss"), ("ẞ", "SS"), ("æ", "ae"), ("Æ", "AE"), ("œ", "oe"), ("Œ", "OE")):
+            text = f"replace({text}, '{ch}', '{base}')"
+    return f"regexp_replace({text}, '[^a-zA-Z0-9]', '', 'g')"
+
+
+NAME_MATCH_KEYS_SQL = f"""
+SELECT arrival_seq, {_duck_key('driver_name')} AS driver_key, {_duck_key('company_name')} AS company_key
+FROM tickets
+"""
+
+_CANDIDATES_CTE = f"""
+t AS (
+    SELECT DISTINCT driver_name AS typed_driver_name, company_name AS typed_company_name,
+           {_duck_key('driver_name')} AS tdk, {_duck_key('company_name')} AS tck
+    FROM tickets WHERE driver_name IS NOT NULL AND company_name IS NOT NULL
+),
+r AS (
+    SELECT driver_id, driver_name, company_name,
+           {_duck_key('driver_name', False)} AS rdk, {_duck_key('company_name', False)} AS rck
+    FROM drivers WHERE driver_name IS NOT NULL AND company_name IS NOT NULL
+),
+c AS (
+    SELECT t.typed_driver_name, t.typed_company_name, r.driver_id, r.driver_name, r.company_name,
+           r.rdk = t.tdk AS exact
+    FROM t JOIN r ON contains(lower(r.rdk), lower(t.tdk)) AND contains(lower(r.rck), lower(t.tck))
+)
+"""
+
+DRIVER_MATCH_CANDIDATES_SQL = f"""
+WITH {_CANDIDATES_CTE}
+SELECT typed_driver_name, typed_company_name, driver_id, exact FROM c
+"""
+
+_RESOLVED_CTE = f"""
+{_CANDIDATES_CTE},
+w AS (
+    SELECT * FROM c
+    QUALIFY row_number() OVER (PARTITION BY typed_driver_name, typed_company_name
+                               ORDER BY exact DESC, length(driver_name), driver_id) = 1
+),
+resolved AS (
+    SELECT x.*, w.driver_id AS resolved_id,
+           coalesce(w.driver_name, 'Unknown') AS resolved_driver, coalesce(w.company_name, 'Unknown') AS resolved_company
+    FROM tickets x LEFT JOIN w
+      ON x.driver_name = w.typed_driver_name AND x.company_name = w.typed_company_name
+)
+"""
+
+RESOLVE_TICKET_DRIVERS_SQL = f"""
+WITH {_RESOLVED_CTE}
+SELECT arrival_seq, resolved_id AS driver_id, resolved_driver AS driver_name, resolved_company AS company_name
+FROM resolved
+"""
+
+DROP_KNOWN_TICKETS_SQL = """
+SELECT arrival_seq, ticket_number FROM tickets
+WHERE ticket_number IS NULL
+   OR ticket_number NOT IN (SELECT ticket_number FROM loads WHERE ticket_number IS NOT NULL)
+"""
+
+FIRST_TICKET_WINS_SQL = """
+SELECT ticket_number, min(arrival_seq) AS arrival_seq FROM tickets
+WHERE delivery_date IS NOT NULL AND truck_number IS NOT NULL AND ticket_number IS NOT NULL
+  AND pick_up IS NOT NULL AND drop_off IS NOT NULL AND tons IS NOT NULL
+GROUP BY ticket_number
+"""
+
+# Every ticket's resolved names and status; load ids are left out because only
+# their laws, not their values, are fixed.
+INTAKE_STATUS_SQL = f"""
+WITH {_RESOLVED_CTE},
+flagged AS (
+    SELECT *, (delivery_date IS NOT NULL AND truck_number IS NOT NULL AND ticket_number IS NOT NULL
+               AND pick_up IS NOT NULL AND drop_off IS NOT NULL AND tons IS NOT NULL) AS complete
+    FROM resolved
+),
+ranked AS (
+    SELECT *, min(CASE WHEN complete THEN arrival_seq END) OVER (PARTITION BY ticket_number) AS first_ok
+    FROM flagged
+)
+SELECT arrival_seq, ticket_number, driver_name AS typed_driver_name, company_name AS typed_company_name,
+       resolved_driver AS driver_name, resolved_company AS company_name,
+       CASE WHEN NOT complete THEN 'rejected'
+            WHEN ticket_number IN (SELECT ticket_number FROM loads WHERE ticket_number IS NOT NULL)
+                 OR first_ok < arrival_seq THEN 'duplicate'
+            ELSE 'accepted' END AS status,
+       created_at
+FROM ranked
+"""
+
+INTAKE_STATUS_DAILY_SQL = f"""
+WITH s AS ({INTAKE_STATUS_SQL})
+SELECT CAST(created_at AS DATE) AS day,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted,
+       count(*) FILTER (WHERE status = 'duplicate') AS duplicate,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'accepted' AND driver_name = 'Unknown') AS unknown_driver
+FROM s GROUP BY 1
+"""

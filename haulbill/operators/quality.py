@@ -156,3 +156,84 @@ def unmatched_company_names(rates: DataFrame, dispatch_rates: DataFrame, drivers
     unmatched = parts[0].unionByName(parts[1]).withColumn("_loose", _loose_name("company_name"))
     return unmatched.join(similar, "_loose", "left").select(
         "table_name", "company_name", "row_count", "similar_registry_name")
+
+
+# Reference SQL (DuckDB dialect) of the data-quality reports; tests compare the
+# DataFrame operators with them.
+NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, CAST({ROW_KEY[table]} AS BIGINT) AS row_key, '{col}' AS column_name "
+    f"FROM {table} WHERE {col} IS NULL"
+    for table in ("drivers", "rates", "fsc_rates", "dispatch_rates", "loads", "tickets")
+    for col in REQUIRED[table]
+)
+
+ALLOWED_VALUE_VIOLATIONS_SQL = """
+SELECT 'drivers' AS table_name, driver_id AS row_key, 'statement_type' AS column_name, statement_type AS value
+FROM drivers WHERE statement_type IS NOT NULL AND statement_type NOT IN ('company', 'individual')
+UNION ALL
+SELECT 'rates', rate_id, 'rate_type', rate_type
+FROM rates WHERE rate_type IS NOT NULL AND rate_type NOT IN ('per_ton', 'flat')
+"""
+
+UNIQUE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, "
+    f"count(*) AS occurrences FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for table, col in UNIQUE_COLUMNS
+)
+
+UNREGISTERED_DRIVER_LOADS_SQL = """
+SELECT load_id, driver_name FROM loads
+WHERE driver_name IS NOT NULL AND driver_name NOT IN (SELECT driver_name FROM drivers WHERE driver_name IS NOT NULL)
+"""
+
+OVERLAPPING_RATE_WINDOWS_SQL = """
+SELECT a.rate_id AS rate_id_a, b.rate_id AS rate_id_b,
+       greatest(a.start_date, b.start_date) AS overlap_start, least(a.end_date, b.end_date) AS overlap_end
+FROM rates a JOIN rates b
+  ON lower(a.pick_up) = lower(b.pick_up) AND lower(a.drop_off) = lower(b.drop_off)
+ AND a.company_name IS NOT DISTINCT FROM b.company_name AND a.rate_id < b.rate_id
+ AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+WHERE greatest(a.start_date, b.start_date) <= least(a.end_date, b.end_date)
+"""
+
+FUEL_INDEX_COVERAGE_SQL = """
+WITH days AS (
+    SELECT CAST(unnest(generate_series(min(start_date), max(end_date), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM fsc_rates
+),
+counted AS (
+    SELECT d.day, count(f.id) AS windows
+    FROM days d LEFT JOIN fsc_rates f ON d.day BETWEEN f.start_date AND f.end_date
+    GROUP BY d.day
+)
+SELECT day, windows FROM counted WHERE windows = 0 OR windows >= 2
+"""
+
+REGISTRY_CASE_COLLISIONS_SQL = """
+SELECT lower(driver_name) AS name_key, count(*) AS row_count, list_sort(list(driver_id)) AS driver_ids
+FROM drivers WHERE driver_name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ORPHAN_DISPATCH_OVERRIDES_SQL = """
+SELECT id, company_name, driver_name FROM dispatch_rates r
+WHERE driver_name IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM drivers d WHERE d.driver_name = r.driver_name AND d.company_name = r.company_name)
+"""
+
+UNMATCHED_COMPANY_NAMES_SQL = """
+WITH registry AS (SELECT DISTINCT company_name FROM drivers WHERE company_name IS NOT NULL),
+loose AS (
+    SELECT regexp_replace(lower(company_name), '[^a-zA-Z0-9]', '', 'g') AS k, min(company_name) AS similar
+    FROM registry GROUP BY 1
+),
+used AS (
+    SELECT 'rates' AS table_name, company_name, count(*) AS row_count FROM rates
+    WHERE company_name IS NOT NULL GROUP BY 2
+    UNION ALL
+    SELECT 'dispatch_rates', company_name, count(*) FROM dispatch_rates
+    WHERE company_name IS NOT NULL GROUP BY 2
+)
+SELECT u.table_name, u.company_name, u.row_count, l.similar AS similar_registry_name
+FROM used u LEFT JOIN loose l ON regexp_replace(lower(u.company_name), '[^a-zA-Z0-9]', '', 'g') = l.k
+WHERE u.company_name NOT IN (SELECT company_name FROM registry)
+"""

@@ -163,3 +163,28 @@ def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each form field is missing or unreadable, per form version."""
     return payloads.payload_field_profile(_t(spark, base_dir, "ticket_payloads"))
 
+
+
+# Reference SQL (DuckDB dialect) of the ticket reports.
+DUPLICATE_TICKET_REPORT_SQL = """
+WITH per AS (
+    SELECT ticket_number, count(*) AS submissions, min(arrival_seq) AS first_arrival_seq,
+           count(DISTINCT tons) AS distinct_tons, count(DISTINCT delivery_date) AS distinct_delivery_dates
+    FROM tickets WHERE ticket_number IS NOT NULL GROUP BY 1
+)
+SELECT ticket_number, submissions, first_arrival_seq,
+       ticket_number IN (SELECT ticket_number FROM loads WHERE ticket_number IS NOT NULL) AS in_ledger,
+       distinct_tons, distinct_delivery_dates
+FROM per
+WHERE submissions > 1 OR ticket_number IN (SELECT ticket_number FROM loads WHERE ticket_number IS NOT NULL)
+"""
+
+TICKET_LATENESS_SQL = """
+SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month,
+       CASE WHEN d < 0 THEN 'future' WHEN d <= 2 THEN '0-2' WHEN d <= 20 THEN '3-20'
+            WHEN d <= 90 THEN '21-90' ELSE '91+' END AS bucket,
+       count(*) AS tickets
+FROM (SELECT created_at, CAST(created_at AS DATE) - delivery_date AS d FROM tickets
+      WHERE created_at IS NOT NULL AND delivery_date IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -42,3 +42,21 @@ def rate_card_as_of_of(rates: DataFrame, as_of: dt.date | F.Column) -> DataFrame
 def rate_card_as_of(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Rates quoted on ``as_of`` for every lane and company contract (today when not given)."""
     return rate_card_as_of_of(load_table(spark, base_dir, "rates"), as_of if as_of else F.current_date())
+
+
+# Reference SQL (DuckDB dialect) of the rate reports.
+LANE_RATE_HISTORY_SQL = """
+SELECT rate_id, lower(pick_up) AS pick_up_key, lower(drop_off) AS drop_off_key, company_name, start_date,
+       end_date, rate_per_ton,
+       lag(rate_per_ton) OVER w AS prev_rate,
+       CAST(rate_per_ton - lag(rate_per_ton) OVER w AS DECIMAL(11,2)) AS change
+FROM rates
+WINDOW w AS (PARTITION BY lower(pick_up), lower(drop_off), company_name ORDER BY start_date, rate_id)
+"""
+
+RATE_CARD_TODAY_SQL = """
+SELECT lower(pick_up) AS pick_up_key, lower(drop_off) AS drop_off_key, company_name, rate_id, rate_per_ton,
+       rate_type, apply_fsc
+FROM rates WHERE start_date <= current_date AND current_date <= end_date
+QUALIFY row_number() OVER (PARTITION BY lower(pick_up), lower(drop_off), company_name ORDER BY rate_id) = 1
+"""
