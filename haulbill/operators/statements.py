@@ -140,3 +140,49 @@ def recipient_running_balance(st: DataFrame) -> DataFrame:
     w = Window.partitionBy("statement_recipient").orderBy("delivery_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return days.withColumn("running_total", F.sum("day_total").over(w).cast("decimal(38,2)"))
+
+
+# Reference SQL (DuckDB dialect) of the statement summaries over the plain SQL
+# statements relation, with no date bounds.
+def _over_statements(body: str) -> str:
+    from haulbill.operators.pricing import PRICED_LOADS_SQL
+
+    return f"WITH st AS ({PRICED_LOADS_SQL}) {body}"
+
+
+_TOTALS_SQL = """count(*) AS line_count,
+       CAST(coalesce(sum(subtotal), 0) AS DECIMAL(38,2)) AS subtotal_total,
+       CAST(coalesce(sum(fsc_amount), 0) AS DECIMAL(38,2)) AS fsc_total,
+       CAST(coalesce(sum(dispatch_fee_total), 0) AS DECIMAL(38,2)) AS dispatch_fee_total,
+       CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS final_total"""
+
+_PERIOD_SQL = "strftime(min(statement_date), '%m/%d/%Y') || ' to ' || strftime(max(statement_date), '%m/%d/%Y')"
+
+STATEMENT_HEADERS_SQL = _over_statements(f"""
+SELECT statement_recipient, upper(statement_recipient) AS header_name, {_PERIOD_SQL} AS period, {_TOTALS_SQL}
+FROM st WHERE statement_recipient IS NOT NULL GROUP BY 1
+""")
+
+RECIPIENT_MONTHLY_STATEMENTS_SQL = _over_statements(f"""
+SELECT statement_recipient, CAST(date_trunc('month', statement_date) AS DATE) AS month,
+       {_PERIOD_SQL} AS period, {_TOTALS_SQL}
+FROM st WHERE statement_recipient IS NOT NULL AND statement_date IS NOT NULL GROUP BY 1, 2
+""")
+
+RECIPIENT_RUNNING_BALANCE_SQL = _over_statements("""
+, days AS (
+    SELECT statement_recipient, delivery_date, CAST(sum(coalesce(final_total, 0)) AS DECIMAL(38,2)) AS day_total
+    FROM st WHERE statement_recipient IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, CAST(sum(day_total) OVER (PARTITION BY statement_recipient ORDER BY delivery_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
+          AS running_total
+FROM days
+""")
+
+# Statement lines without their number, whose order among equal rows is open.
+STATEMENT_LINE_VALUES_SQL = _over_statements("""
+SELECT statement_recipient, delivery_date, ticket_number, truck_number AS truck, material, pick_up, drop_off,
+       tons, rate, CAST(active_fsc_rate * 0.01 AS DECIMAL(7,4)) AS fsc_fraction, subtotal, fsc_amount
+FROM st WHERE statement_recipient IS NOT NULL
+""")

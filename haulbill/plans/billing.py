@@ -204,3 +204,31 @@ def approx_tons_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_heavy_lanes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lanes carrying at least one percent of all loads."""
     return sketches.approx_heavy_lanes(load_table(spark, base_dir, "loads"))
+
+
+# Reference SQL (DuckDB dialect) of the ledger reconciliation reports.
+def _over_statements(body: str) -> str:
+    return f"WITH st AS ({pricing.PRICED_LOADS_SQL}) {body}"
+
+
+UNPRICED_LOADS_SQL = _over_statements("""
+SELECT l.load_id, l.ticket_number,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM drivers d WHERE lower(d.driver_name) = lower(l.driver_name))
+            THEN 'no_driver' ELSE 'no_rate' END AS reason
+FROM loads l WHERE l.load_id NOT IN (SELECT load_id FROM st)
+""")
+
+LEDGER_PRICING_RECONCILIATION_SQL = _over_statements("""
+, ledger AS (
+    SELECT CAST(date_trunc('month', delivery_date) AS DATE) AS month, count(*) AS ledger_loads
+    FROM loads GROUP BY 1
+),
+view AS (
+    SELECT CAST(date_trunc('month', delivery_date) AS DATE) AS month, count(DISTINCT load_id) AS priced_loads,
+           count(*) AS view_rows
+    FROM st GROUP BY 1
+)
+SELECT l.month, l.ledger_loads, coalesce(v.priced_loads, 0) AS priced_loads,
+       l.ledger_loads - coalesce(v.priced_loads, 0) AS unpriced_loads, coalesce(v.view_rows, 0) AS view_rows
+FROM ledger l LEFT JOIN view v ON l.month = v.month
+""")

@@ -42,9 +42,20 @@ HEADERS_SCHEMA = T.StructType([
 ])
 
 
+# CSV keeps text exactly: no trimming, and empty text stays apart from NULL.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": '""',
+    "nullValue": "",
+    "escape": '"',
+}
+
+
 def _writer(df: DataFrame, fmt: str):
     w = df.write.mode("overwrite").partitionBy("statement_recipient").format(fmt)
-    return w.option("header", True) if fmt == "csv" else w
+    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
 
 
 def export_statements(lines: DataFrame, headers: DataFrame, path: str, fmt: str = "csv",
@@ -60,7 +71,7 @@ def export_statements(lines: DataFrame, headers: DataFrame, path: str, fmt: str
 
 def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
     r = spark.read.schema(schema).format(fmt)
-    return r.option("header", True) if fmt == "csv" else r
+    return r.options(**CSV_OPTIONS) if fmt == "csv" else r
 
 
 def read_statement_lines(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:

@@ -19,6 +19,17 @@ from haulbill.schemas import DEFAULTS, SCHEMAS
 FREIGHT_TABLES = ("drivers", "rates", "fsc_rates", "dispatch_rates", "loads")
 CAST_ERRORS = "cast_errors"
 
+# CSV read exactly: no trimming, and a quoted empty text stays apart from NULL.
+CSV_READ = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "",
+    "emptyValue": '""',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+}
+
 
 def table_path(base_dir: str, table: str) -> str:
     """Location of a table stored as ``<base_dir>/<table>.parquet``."""
@@ -80,9 +91,9 @@ def read_table(
             return spark.read.schema(schema).parquet(path)
         return conform_table(df, table, flag_errors)
     if fmt == "csv":
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+        header = spark.read.options(**CSV_READ).option("inferSchema", False).csv(path).columns
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-        df = spark.read.schema(as_text).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        df = spark.read.schema(as_text).options(**CSV_READ).csv(path)
         return conform_table(df, table, flag_errors)
     if fmt == "json":
         keys = spark.read.option("primitivesAsString", True).json(path).columns
