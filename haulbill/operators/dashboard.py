@@ -418,3 +418,13 @@ SELECT regexp_replace(truck_number, '^\\s+|\\s+$', '', 'g') AS truck_key, delive
        CAST(sum(tons) AS DECIMAL(38,2)) AS tons, count(DISTINCT driver_name) AS drivers
 FROM loads GROUP BY 1, 2
 """
+
+MONTH_LANE_METRICS_SQL = _over_statements("""
+SELECT CAST(date_trunc('month', delivery_date) AS DATE) AS month, lower(pick_up) AS pick_up_key,
+       lower(drop_off) AS drop_off_key, count(*) AS row_count, CAST(sum(tons) AS DECIMAL(38,2)) AS tons,
+       CAST(coalesce(sum(subtotal), 0) AS DECIMAL(38,2)) AS subtotal_total,
+       CAST(coalesce(sum(fsc_amount), 0) AS DECIMAL(38,2)) AS fsc_total,
+       CAST(coalesce(sum(dispatch_fee_total), 0) AS DECIMAL(38,2)) AS dispatch_fee_total,
+       CAST(coalesce(sum(final_total), 0) AS DECIMAL(38,2)) AS net_total
+FROM st GROUP BY 1, 2, 3
+""")

@@ -92,3 +92,23 @@ def billing_cycle_run(spark: SparkSession, base_dir: str, config: BillingConfig
     export.export_statements(lines, headers, f"{work}/statements", "parquet")
     dashboard.month_lane_metrics(st).write.mode("overwrite").parquet(f"{work}/dashboard")
     return export.read_statement_headers(spark, f"{work}/statements", "parquet").select(*statements.HEADER_COLUMNS)
+
+
+def _billing_cycle_headers_sql() -> str:
+    from haulbill.operators.cleaning import INTAKE_STATUS_SQL
+
+    ledger = f"""
+        SELECT * FROM loads
+        UNION ALL
+        SELECT (SELECT max(load_id) FROM loads) + row_number() OVER (ORDER BY t.arrival_seq) AS load_id,
+               t.created_at, s.company_name, s.driver_name, t.delivery_date, t.statement_date, t.truck_number,
+               t.ticket_number, t.material, t.pick_up, t.drop_off, t.tons, t.ticket_image_url
+        FROM tickets t JOIN ({INTAKE_STATUS_SQL}) s USING (arrival_seq)
+        WHERE s.status = 'accepted'"""
+    headers = statements.STATEMENT_HEADERS_SQL.replace("FROM loads l", "FROM ledger_all l")
+    return f"WITH ledger_all AS ({ledger}) SELECT * FROM ({headers})"
+
+
+# Reference SQL (DuckDB dialect): the headers after the ticket feed joins the
+# ledger. New loads get surrogate ids in arrival order, as the ingest does.
+BILLING_CYCLE_HEADERS_SQL = _billing_cycle_headers_sql()

@@ -67,3 +67,25 @@ def stream_intake_hourly(payloads: DataFrame, updates_path: str, checkpoint: str
 def intake_hourly(spark: SparkSession, updates_path: str) -> DataFrame:
     """Current hourly intake counts."""
     return latest_per_key(spark, updates_path, INTAKE_HOURLY, ["hour"])
+
+
+# Reference SQL (DuckDB dialect) of the final results of both streams, over
+# the stored webhook rows. A payload is well formed when it is a JSON object.
+_VALID = "(SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM ticket_payloads)"
+
+DUPLICATE_ALERTS_SQL = f"""
+SELECT ticket_number, count(DISTINCT delivery_id) AS deliveries, min(sent_at) AS first_sent_at,
+       max(sent_at) AS last_sent_at
+FROM (SELECT CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.ticket_number') = 'VARCHAR'
+                  THEN json_extract_string(j, '$.ticket_number') END AS ticket_number,
+             delivery_id, sent_at
+      FROM {_VALID})
+WHERE ticket_number IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT delivery_id) >= 2
+"""
+
+INTAKE_HOURLY_SQL = f"""
+SELECT date_trunc('hour', sent_at) AS hour, count(DISTINCT delivery_id) AS deliveries,
+       count(DISTINCT delivery_id) FILTER (WHERE j IS NULL OR json_type(j) <> 'OBJECT') AS malformed
+FROM {_VALID} GROUP BY 1
+"""

@@ -61,3 +61,20 @@ def test_export_reads_back_equal(spark, sf_small, fmt, tmp_path):
     back = statements.export_statement_files(spark, sf_small, out_dir=out, fmt=fmt).collect()
     _check_lines(back, expected)
     assert_same_rows(statements.statement_lines(spark, sf_small), [tuple(r) for r in back])
+
+
+def test_billing_cycle_headers_match_sql(spark, sf_medium):
+    from haulbill.operators.cleaning import INTAKE_STATUS_SQL
+
+    con = duck(sf_medium)
+    con.execute(f"""CREATE VIEW ledger_all AS
+        SELECT * FROM loads
+        UNION ALL
+        SELECT (SELECT max(load_id) FROM loads) + row_number() OVER (ORDER BY t.arrival_seq) AS load_id,
+               t.created_at, s.company_name, s.driver_name, t.delivery_date, t.statement_date, t.truck_number,
+               t.ticket_number, t.material, t.pick_up, t.drop_off, t.tons, t.ticket_image_url
+        FROM tickets t JOIN ({INTAKE_STATUS_SQL}) s USING (arrival_seq)
+        WHERE s.status = 'accepted'""")
+    sql = ops.STATEMENT_HEADERS_SQL.replace("FROM loads l", "FROM ledger_all l")
+    assert sql.count("ledger_all") == 2
+    assert_same_rows(statements.billing_cycle_run(spark, sf_medium), con.execute(sql).fetchall())

@@ -149,3 +149,18 @@ def test_payload_metric_streams(spark, sf_medium, tmp_path):
 def test_registered_stream_jobs_run(spark, sf_small):
     assert as_bag(streams.stream_review_queue(spark, sf_small).collect()) is not None
     assert streams.stream_dashboard_metrics(spark, sf_small).count() > 0
+
+
+def test_registered_streams_match_sql(spark, sf_medium):
+    from tests.conftest import duck
+
+    con = duck(sf_medium)
+    assert_same_rows(streams.stream_duplicate_alerts(spark, sf_medium),
+                     con.execute(payload_metrics.DUPLICATE_ALERTS_SQL).fetchall())
+    hourly = con.execute(payload_metrics.INTAKE_HOURLY_SQL).fetchall()
+    assert_same_rows(streams.stream_intake_hourly(spark, sf_medium),
+                     [(h.replace(tzinfo=None) if h.tzinfo is None else h, d, m) for h, d, m in hourly])
+    assert_same_rows(streams.stream_dashboard_metrics(spark, sf_medium),
+                     con.execute(dashboard.MONTH_LANE_METRICS_SQL).fetchall(),
+                     ["month", "pick_up_key", "drop_off_key", "row_count", "tons", "subtotal_total", "fsc_total",
+                      "dispatch_fee_total", "net_total"])
