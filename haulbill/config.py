@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT
+
 
 @dataclass(frozen=True)
 class BillingConfig:
@@ -18,4 +20,4 @@ class BillingConfig:
 
     exempt_companies: tuple[str, ...] = field(default_factory=tuple)
     truck_prefix: str = ""
-    broadcast_row_limit: int = 2_000_000
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
+
 
 def name_key(c: str) -> F.Column:
     """Lower-cased, outer white space removed, inner runs of white space made one space."""
     return F.regexp_replace(F.regexp_replace(F.lower(F.col(c)), r"^\s+|\s+$", ""), r"\s+", " ")
 
 
-def alias_components(tickets: DataFrame, max_rounds: int = 100) -> DataFrame:
+def alias_components(tickets: DataFrame, max_rounds: int = 100, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per spelling key: its component (smallest key of the cluster) and the cluster size."""
     keyed = tickets.select("ticket_number", name_key("driver_name").alias("name_key")).where(
         F.col("name_key").isNotNull() & (F.col("name_key") != ""))
@@ -28,7 +30,7 @@ def alias_components(tickets: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = keyed.where(F.col("ticket_number").isNotNull()).distinct().checkpoint()
     labels = keys.select("name_key", F.col("name_key").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        per_ticket = edges.join(labels, "name_key").groupBy("ticket_number").agg(F.min("label").alias("t_label"))
+        per_ticket = edges.join(sized(labels, max_rows), "name_key").groupBy("ticket_number").agg(F.min("label").alias("t_label"))
         proposed = edges.join(per_ticket, "ticket_number").groupBy("name_key").agg(F.min("t_label").alias("p"))
         updated = labels.join(proposed, "name_key", "left").select(
             "name_key", F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from haulbill.functions.names import grams, match_key
-from haulbill.operators.dimension import fits_broadcast, sized
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, fits_broadcast, sized
 
 UNKNOWN = "Unknown"
 INTAKE_REQUIRED = ("delivery_date", "truck_number", "ticket_number", "pick_up", "drop_off", "tons")
@@ -54,7 +54,7 @@ def typed_pairs(tickets: DataFrame) -> DataFrame:
     )
 
 
-def match_candidates(tickets: DataFrame, drivers: DataFrame, max_rows: int = 2_000_000,
+def match_candidates(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                      fold_registry: bool = False) -> DataFrame:
     """Every registry driver whose keys contain the typed keys, per distinct typed pair (C2).
 
@@ -75,7 +75,7 @@ def match_candidates(tickets: DataFrame, drivers: DataFrame, max_rows: int = 2_0
     )
 
 
-def resolve_pairs(tickets: DataFrame, drivers: DataFrame, max_rows: int = 2_000_000,
+def resolve_pairs(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                   fold_registry: bool = False) -> DataFrame:
     """The winning registry row per typed pair (C3).
 
@@ -95,7 +95,7 @@ def resolve_pairs(tickets: DataFrame, drivers: DataFrame, max_rows: int = 2_000_
     )
 
 
-def resolve_drivers(tickets: DataFrame, drivers: DataFrame, max_rows: int = 2_000_000,
+def resolve_drivers(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                     fold_registry: bool = False) -> DataFrame:
     """Tickets with registry spellings of both names, or Unknown for both (C3, C4).
 

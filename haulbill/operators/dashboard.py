@@ -217,8 +217,7 @@ def inactive_driver_loads(st: DataFrame, drivers: DataFrame, max_rows: int) -> D
         F.col("driver_id"), F.col("driver_name").alias("reg_driver_name"),
         F.lower("driver_name").alias("_key")), max_rows)
     joined = st.join(inactive, F.lower(F.col("driver_name")) == F.col("_key"))
-    return joined.groupBy("driver_id").agg(
-        F.first("reg_driver_name").alias("driver_name"),
+    return joined.groupBy("driver_id", F.col("reg_driver_name").alias("driver_name")).agg(
         F.count(F.lit(1)).alias("row_count"),
         money_sum("final_total").alias("final_total_sum"),
     )

@@ -12,6 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+# Largest dimension, in rows, that a join broadcasts by default.
+BROADCAST_ROW_LIMIT = 1_000_000
+
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""

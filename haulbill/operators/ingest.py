@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT
 from haulbill.operators.cleaning import classify_tickets, resolve_drivers
 from haulbill.operators.ids import assign_ids
 from haulbill.schemas import LEDGER_COLUMNS, TICKETS
@@ -30,12 +31,19 @@ def ingest_tickets(
     tickets: DataFrame,
     drivers: DataFrame,
     ledger: DataFrame,
-    max_rows: int = 2_000_000,
+    max_rows: int = BROADCAST_ROW_LIMIT,
     start_id: int | None = None,
+    with_ids: bool = True,
 ) -> DataFrame:
-    """Every ticket with its resolved names, status and (when accepted) new load_id."""
+    """Every ticket with its resolved names, status and (when accepted) new load_id.
+
+    With ``with_ids=False`` the load_id column is left NULL, for reports that
+    need statuses only.
+    """
     resolved = resolve_drivers(tickets, drivers, max_rows)
     classified = classify_tickets(resolved, ledger)
+    if not with_ids:
+        return classified.withColumn("load_id", F.lit(None).cast("bigint"))
     if start_id is None:
         start_id = ledger.agg(F.max("load_id")).first()[0] or 0
     accepted = assign_ids(classified.where(F.col("status") == "accepted"), "load_id", "arrival_seq", start_id)
@@ -59,7 +67,7 @@ def run_ingest_batch(
     base_loads: DataFrame,
     paths: IngestPaths,
     batch_id: int,
-    max_rows: int = 2_000_000,
+    max_rows: int = BROADCAST_ROW_LIMIT,
     extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Ingest one batch and persist it; rerunning the same batch changes nothing.

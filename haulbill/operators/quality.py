@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from haulbill.functions.names import strip_key
-from haulbill.operators.dimension import sized
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
 from haulbill.operators.pricing import lane_key
 from haulbill.schemas import ALLOWED_VALUES, REQUIRED, ROW_KEY
 
@@ -77,13 +77,13 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, max_rows: int = 2_000_000) -> DataFrame:
+def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Child rows whose non-NULL ``key`` equals no parent key exactly (Q4)."""
     keys = sized(parent.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
     return child.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
 
 
-def unregistered_driver_loads(loads: DataFrame, drivers: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def unregistered_driver_loads(loads: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Ledger loads whose driver name is not in the registry (case-sensitive)."""
     return check_foreign_key(loads, drivers, "driver_name", max_rows).select("load_id", "driver_name")
 
@@ -128,7 +128,7 @@ def registry_case_collisions(drivers: DataFrame) -> DataFrame:
     ).where(F.col("row_count") >= 2)
 
 
-def orphan_dispatch_overrides(dispatch_rates: DataFrame, drivers: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def orphan_dispatch_overrides(dispatch_rates: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Driver-level dispatch rows whose driver is not registered at that company."""
     reg = sized(drivers.select("driver_name", "company_name").where(
         F.col("driver_name").isNotNull() & F.col("company_name").isNotNull()).distinct(), max_rows)
@@ -142,7 +142,7 @@ def _loose_name(c: str) -> F.Column:
 
 
 def unmatched_company_names(rates: DataFrame, dispatch_rates: DataFrame, drivers: DataFrame,
-                            max_rows: int = 2_000_000) -> DataFrame:
+                            max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Price-table company names that equal no registry company exactly, with a likely match."""
     registry = drivers.select("company_name").where(F.col("company_name").isNotNull()).distinct()
     exact = sized(registry, max_rows)

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from haulbill.functions.names import trigrams
 from haulbill.operators.cleaning import UNKNOWN
-from haulbill.operators.dimension import sized
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
 
 
 def suggest_drivers(unmatched: DataFrame, drivers: DataFrame, threshold: float = 0.3, top: int = 3,
-                    max_rows: int = 2_000_000) -> DataFrame:
+                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per unmatched ticket (arrival_seq, typed_driver_name): up to ``top`` registry drivers."""
     names = unmatched.select("typed_driver_name").distinct().withColumn(
         "_t", trigrams(F.col("typed_driver_name")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from haulbill.functions.dates import month_start, period_text
 from haulbill.functions.money import fraction, money_total
-from haulbill.operators.dimension import sized
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
 
 LINE_COLUMNS = [
     "statement_recipient", "line_no", "delivery_date", "ticket_number", "truck", "material",
@@ -43,7 +43,7 @@ def select_statement(
     return rows
 
 
-def number_lines(rows: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+def number_lines(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``line_no``: 1.. per recipient by delivery date, then ticket number (NULLs last) (T4)."""
     keys = ["statement_recipient", "delivery_date"]
     per_day = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

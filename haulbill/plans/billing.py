@@ -145,14 +145,25 @@ def unpriced_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_pricing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per delivery month: ledger loads, priced loads, unpriced loads and view rows."""
+    """Per delivery month: ledger loads, priced loads, unpriced loads and view rows.
+
+    Priced loads are counted on the ledger side (a load is priced when it has a
+    rate and a registered driver), so no fact-sized distinct count is needed;
+    view rows are counted on the priced rows with map-side partial counts.
+    """
     tables = load_freight_tables(spark, base_dir)
-    st = pricing.statements(tables)
-    ledger = tables.loads.groupBy(month_start("delivery_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("ledger_loads"))
-    view = st.groupBy(month_start("delivery_date").alias("month")).agg(
-        F.countDistinct("load_id").alias("priced_loads"), F.count(F.lit(1)).alias("view_rows"))
-    out = ledger.join(view, "month", "left").fillna(0, subset=["priced_loads", "view_rows"])
+    dims = pricing.PricingDimensions.of(tables, DEFAULT.broadcast_row_limit)
+    names = dims.registry.select("_reg_key").distinct()
+    rated = pricing.lookup_rate(tables.loads, dims.own_rates, dims.fallback_rates, keep_unpriced=True)
+    flagged = rated.join(names.withColumn("_registered", F.lit(True)),
+                         F.lower(F.col("driver_name")) == F.col("_reg_key"), "left")
+    month = month_start("delivery_date").alias("month")
+    priced = F.col("rate_choice").isNotNull() & F.col("_registered").isNotNull()
+    ledger = flagged.groupBy(month).agg(
+        F.count(F.lit(1)).alias("ledger_loads"), F.count(F.when(priced, 1)).alias("priced_loads"))
+    view = pricing.price_rated_loads(rated.where(F.col("rate_choice").isNotNull()), dims, DEFAULT).groupBy(
+        month_start("delivery_date").alias("month")).agg(F.count(F.lit(1)).alias("view_rows"))
+    out = ledger.join(view, "month", "left").fillna(0, subset=["view_rows"])
     return out.select(
         "month", "ledger_loads", "priced_loads",
         (F.col("ledger_loads") - F.col("priced_loads")).alias("unpriced_loads"), "view_rows")

@@ -61,10 +61,10 @@ def assign_load_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return assign_ids(tickets, "load_id", "arrival_seq", start)
 
 
-def ingest_batch_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_batch_statuses(spark: SparkSession, base_dir: str, with_ids: bool = True) -> DataFrame:
     """Statuses of the whole ticket feed ingested as one batch against the ledger (nothing written)."""
     return ingest.ingest_tickets(_t(spark, base_dir, "tickets"), _t(spark, base_dir, "drivers"),
-                                 _t(spark, base_dir, "loads"))
+                                 _t(spark, base_dir, "loads"), with_ids=with_ids)
 
 
 def _run_batch(spark: SparkSession, base_dir: str, work: str, batch_id: int) -> DataFrame:
@@ -129,7 +129,7 @@ def ticket_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intake_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted, duplicate, rejected and unmatched tickets per day of arrival."""
-    s = ingest_batch_statuses(spark, base_dir)
+    s = ingest_batch_statuses(spark, base_dir, with_ids=False)
     status = F.col("status")
     return s.groupBy(F.to_date(F.col("created_at")).alias("day")).agg(
         F.count(F.when(status == "accepted", 1)).alias("accepted"),
