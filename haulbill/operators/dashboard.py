@@ -27,8 +27,8 @@ def trimmed(c: str) -> Column:
 
 def with_grand_total(groups: DataFrame, col: str, alias: str) -> DataFrame:
     """Add the sum of ``col`` over all rows of ``groups`` as ``alias``."""
-    total = groups.agg(F.sum(col).alias(alias)).withColumn("_all", F.lit(1))
-    return groups.withColumn("_all", F.lit(1)).join(F.broadcast(total), "_all").drop("_all")
+    total = groups.agg(F.sum(col).alias(alias)).withColumn("_grand_key", F.lit(1))
+    return groups.withColumn("_grand_key", F.lit(1)).join(F.broadcast(total), "_grand_key").drop("_grand_key")
 
 
 def _lane(df: DataFrame) -> DataFrame:
