@@ -47,10 +47,13 @@ def typed_pairs(tickets: DataFrame) -> DataFrame:
         F.col("driver_name").alias("typed_driver_name"),
         F.col("company_name").alias("typed_company_name"),
     ).where(F.col("typed_driver_name").isNotNull() & F.col("typed_company_name").isNotNull()).distinct()
+    # Both names are non-NULL here; keys made non-nullable keep the optimizer
+    # from pushing inferred NULL checks on them below the distinct, which would
+    # compute them once per ticket instead of once per pair.
     return pairs.select(
         "*",
-        match_key(F.col("typed_driver_name")).alias("typed_driver_key"),
-        match_key(F.col("typed_company_name")).alias("typed_company_key"),
+        F.coalesce(match_key(F.col("typed_driver_name")), F.lit("")).alias("typed_driver_key"),
+        F.coalesce(match_key(F.col("typed_company_name")), F.lit("")).alias("typed_company_key"),
     )
 
 
@@ -63,7 +66,7 @@ def match_candidates(tickets: DataFrame, drivers: DataFrame, max_rows: int = BRO
     """
     pairs = typed_pairs(tickets)
     low_t = F.lower(F.col("typed_driver_key"))
-    pairs = pairs.withColumn("_block", F.substring(low_t, 1, 3))
+    pairs = pairs.withColumn("_block", F.coalesce(F.substring(low_t, 1, 3), F.lit("")))
     reg = sized(registry_keys(drivers, fold_registry), max_rows)
     cand = pairs.join(reg, "_block").where(
         F.lower("reg_driver_key").contains(F.lower("typed_driver_key"))
@@ -102,7 +105,8 @@ def resolve_drivers(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROA
     Adds typed_driver_name and typed_company_name (the input as typed) and
     driver_id (NULL for Unknown), and overwrites driver_name and company_name.
     """
-    resolved = resolve_pairs(tickets, drivers, max_rows, fold_registry)
+    # One row per distinct typed pair: written once so the size check and the join read it.
+    resolved = resolve_pairs(tickets, drivers, max_rows, fold_registry).checkpoint(eager=True)
     keyed = tickets.withColumn("typed_driver_name", F.col("driver_name")).withColumn(
         "typed_company_name", F.col("company_name"))
     cond = ["typed_driver_name", "typed_company_name"]

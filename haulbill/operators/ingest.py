@@ -44,6 +44,8 @@ def ingest_tickets(
     classified = classify_tickets(resolved, ledger)
     if not with_ids:
         return classified.withColumn("load_id", F.lit(None).cast("bigint"))
+    # Numbering reads the batch several times (bounds, counts, rows): classify it once.
+    classified = classified.checkpoint(eager=True)
     if start_id is None:
         start_id = ledger.agg(F.max("load_id")).first()[0] or 0
     accepted = assign_ids(classified.where(F.col("status") == "accepted"), "load_id", "arrival_seq", start_id)
