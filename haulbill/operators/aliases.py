@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
+from haulbill.session import shared_dir
 
 
 def name_key(c: str) -> F.Column:
@@ -24,6 +25,7 @@ def name_key(c: str) -> F.Column:
 
 def alias_components(tickets: DataFrame, max_rounds: int = 100, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per spelling key: its component (smallest key of the cluster) and the cluster size."""
+    shared_dir(tickets.sparkSession)
     keyed = tickets.select("ticket_number", name_key("driver_name").alias("name_key")).where(
         F.col("name_key").isNotNull() & (F.col("name_key") != ""))
     keys = keyed.select("name_key").distinct()

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from haulbill.functions.names import grams, match_key
+from haulbill.session import shared_dir
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, fits_broadcast, sized
 
 UNKNOWN = "Unknown"
@@ -106,6 +107,7 @@ def resolve_drivers(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROA
     driver_id (NULL for Unknown), and overwrites driver_name and company_name.
     """
     # One row per distinct typed pair: written once so the size check and the join read it.
+    shared_dir(tickets.sparkSession)
     resolved = resolve_pairs(tickets, drivers, max_rows, fold_registry).checkpoint(eager=True)
     keyed = tickets.withColumn("typed_driver_name", F.col("driver_name")).withColumn(
         "typed_company_name", F.col("company_name"))
@@ -141,10 +143,10 @@ def ticket_key() -> F.Column:
     return F.coalesce(F.col("ticket_number"), F.concat(F.lit("\u0000"), F.col("arrival_seq").cast("string")))
 
 
-def drop_known_tickets(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def drop_known_tickets(batch: DataFrame, ledger: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Tickets whose number is NULL or not in the ledger, compared exactly (C6)."""
-    known = ledger.select(F.col("ticket_number").alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
-    return batch.withColumn("_tk", ticket_key()).join(known, "_tk", "left_anti").drop("_tk")
+    keyed = batch.withColumn("_tk", ticket_key())
+    return keyed.join(known_ticket_numbers(keyed, ledger, max_rows), "_tk", "left_anti").drop("_tk")
 
 
 def first_ticket_wins(batch: DataFrame) -> DataFrame:
@@ -158,7 +160,20 @@ def review_queue(loads: DataFrame) -> DataFrame:
     return loads.where(F.col("driver_name") == F.lit(UNKNOWN))
 
 
-def classify_tickets(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
+def known_ticket_numbers(batch_keys: DataFrame, ledger: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The distinct ``_tk`` values of ``batch_keys`` that the ledger holds.
+
+    When the batch's numbers fit a broadcast (a micro-batch against a long
+    history), the ledger is filtered map-side by them and never shuffled.
+    """
+    wanted = batch_keys.select("_tk").distinct()
+    held = ledger.select(F.col("ticket_number").alias("_tk")).where(F.col("_tk").isNotNull())
+    if fits_broadcast(wanted, max_rows):
+        return held.join(F.broadcast(wanted), "_tk", "left_semi").distinct()
+    return wanted.join(held.distinct(), "_tk", "left_semi")
+
+
+def classify_tickets(resolved: DataFrame, ledger: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add ``status``: rejected, duplicate or accepted.
 
     Rejected when a required value is missing. Otherwise duplicate when the
@@ -168,7 +183,7 @@ def classify_tickets(resolved: DataFrame, ledger: DataFrame) -> DataFrame:
     keyed = resolved.withColumn("_tk", ticket_key()).withColumn("_complete", complete(resolved))
     w = Window.partitionBy("_tk")
     keyed = keyed.withColumn("_first_ok", F.min(F.when(F.col("_complete"), F.col("arrival_seq"))).over(w))
-    known = ledger.select(F.col("ticket_number").alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
+    known = known_ticket_numbers(keyed.select("_tk"), ledger, max_rows)
     keyed = keyed.join(known.withColumn("_known", F.lit(True)), "_tk", "left")
     status = (
         F.when(~F.col("_complete"), F.lit("rejected"))

@@ -41,7 +41,7 @@ def ingest_tickets(
     need statuses only.
     """
     resolved = resolve_drivers(tickets, drivers, max_rows)
-    classified = classify_tickets(resolved, ledger)
+    classified = classify_tickets(resolved, ledger, max_rows)
     if not with_ids:
         return classified.withColumn("load_id", F.lit(None).cast("bigint"))
     # Numbering reads the batch several times (bounds, counts, rows): classify it once.

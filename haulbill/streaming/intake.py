@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbill.operators import ingest
 from haulbill.operators.cleaning import UNKNOWN
+from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
 from haulbill.sources import ledger as ledger_io
 from haulbill.sources.payloads import parse_ticket_payloads
 
@@ -74,8 +75,11 @@ def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ticket_payloads(batch).dropDuplicates(["delivery_id"])
-        seen = ledger_io.read_batches(spark, paths.ingest.status, _DELIVERY).where(
+        history = ledger_io.read_batches(spark, paths.ingest.status, _DELIVERY).where(
             F.col(ledger_io.BATCH_COLUMN) != batch_id).select("delivery_id")
+        # Only the deliveries of this batch are looked up in the history, map-side when they fit.
+        ids = parsed.select("delivery_id").distinct()
+        seen = history.join(sized(ids, BROADCAST_ROW_LIMIT), "delivery_id", "left_semi").distinct()
         fresh = parsed.join(seen, "delivery_id", "left_anti")
         ledger_io.write_batch(fresh.where(F.col("malformed")), paths.malformed, batch_id)
         tickets = fresh.where(~F.col("malformed")).withColumn("created_at", F.col("sent_at")).withColumn(
