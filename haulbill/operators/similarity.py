@@ -35,5 +35,5 @@ def suggest_drivers(unmatched: DataFrame, drivers: DataFrame, threshold: float =
     w = Window.partitionBy("typed_driver_name").orderBy(F.col("similarity").desc(), F.col("driver_id").asc())
     best = sim.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top).select(
         "typed_driver_name", "rank", "driver_id", "similarity")
-    return unmatched.select("arrival_seq", "typed_driver_name").join(best, "typed_driver_name").select(
+    return unmatched.select("arrival_seq", "typed_driver_name").join(sized(best, max_rows), "typed_driver_name").select(
         "arrival_seq", "rank", "driver_id", "similarity")

@@ -44,22 +44,25 @@ def select_statement(
 
 
 def number_lines(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Add ``line_no``: 1.. per recipient by delivery date, then ticket number (NULLs last) (T4)."""
+    """Add ``line_no``: 1.. per recipient by delivery date, then ticket number (NULLs last) (T4).
+
+    Rows are numbered within (recipient, delivery day). The day counts come
+    from a map-side partial count, whose shuffle carries one row per day and
+    task, and a running sum over that small day table gives each day's offset.
+    """
     keys = ["statement_recipient", "delivery_date"]
     per_day = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     by_date = Window.partitionBy("statement_recipient").orderBy(F.col("delivery_date").asc_nulls_last())
     offsets = per_day.select(
-        *keys, (F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
-    offsets = sized(offsets.fillna(0, subset=["_before"]), max_rows)
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.coalesce(F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    offsets = sized(offsets, max_rows)
     within = Window.partitionBy(*keys).orderBy(
         F.col("ticket_number").asc_nulls_last(), F.col("load_id").asc_nulls_last(),
         F.col("truck_number").asc_nulls_last())
     numbered = rows.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(offsets, [numbered[k].eqNullSafe(offsets[k]) for k in keys])
-    return joined.select(
-        *[numbered[c] for c in rows.columns],
-        (F.col("_before") + F.col("_rn")).cast("bigint").alias("line_no"),
-    )
+    joined = numbered.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys])
+    return joined.select(*rows.columns, (F.col("_before") + F.col("_rn")).cast("bigint").alias("line_no"))
 
 
 def statement_lines(
