@@ -42,13 +42,13 @@ HEADERS_SCHEMA = T.StructType([
 ])
 
 
-# CSV keeps text exactly: no trimming, and empty text stays apart from NULL.
+# CSV keeps text exactly: no trimming, and NULL is written as \N so that empty
+# text stays apart from it.
 CSV_OPTIONS = {
     "header": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": "\\N",
     "escape": '"',
 }
 

@@ -19,13 +19,13 @@ from haulbill.schemas import DEFAULTS, SCHEMAS
 FREIGHT_TABLES = ("drivers", "rates", "fsc_rates", "dispatch_rates", "loads")
 CAST_ERRORS = "cast_errors"
 
-# CSV read exactly: no trimming, and a quoted empty text stays apart from NULL.
+# CSV read exactly: no trimming. An empty field is NULL unless ``nullValue`` names
+# another token (such as \N), in which case empty text stays empty.
 CSV_READ = {
     "header": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
     "mode": "PERMISSIVE",
 }
@@ -81,8 +81,12 @@ def read_table(
     table: str,
     fmt: str = "parquet",
     flag_errors: bool = False,
+    csv_options: dict[str, object] | None = None,
 ) -> DataFrame:
-    """Read one freight table at ``path`` in ``fmt`` (parquet, csv or json)."""
+    """Read one freight table at ``path`` in ``fmt`` (parquet, csv or json).
+
+    ``csv_options`` override the CSV reader's settings (for example nullValue).
+    """
     schema = SCHEMAS[table]
     fmt = fmt.lower()
     if fmt == "parquet":
@@ -91,18 +95,43 @@ def read_table(
             return spark.read.schema(schema).parquet(path)
         return conform_table(df, table, flag_errors)
     if fmt == "csv":
-        header = spark.read.options(**CSV_READ).option("inferSchema", False).csv(path).columns
+        opts = {**CSV_READ, **(csv_options or {})}
+        header = spark.read.options(**opts).option("inferSchema", False).csv(path).columns
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-        df = spark.read.schema(as_text).options(**CSV_READ).csv(path)
+        df = spark.read.schema(as_text).options(**opts).csv(path)
         return conform_table(df, table, flag_errors)
     if fmt == "json":
-        keys = spark.read.option("primitivesAsString", True).json(path).columns
-        as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in keys if c in schema.fieldNames()])
-        df = spark.read.schema(as_text).option("primitivesAsString", True).json(path)
-        return conform_table(df, table, flag_errors)
+        return _read_json_lines(spark, path, table, flag_errors)
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def _read_json_lines(spark: SparkSession, path: str, table: str, flag_errors: bool) -> DataFrame:
+    """JSON lines, one object per line; a key missing from a row takes the column default.
+
+    Lines are parsed once into a VARIANT, which tells a missing key (default)
+    from an explicit null (stays NULL).
+    """
+    schema = SCHEMAS[table]
+    lines = spark.read.text(path).select(F.try_parse_json("value").alias("_v"))
+    subs = lines.select(*[F.try_variant_get("_v", f"$.{f.name}", "variant").alias(f"_s_{f.name}")
+                          for f in schema.fields])
+    cols: dict[str, Column] = {}
+    raw: dict[str, Column] = {}
+    for field in schema.fields:
+        sub = F.col(f"_s_{field.name}")
+        raw[field.name] = F.variant_get(sub, "$", "string")
+        cols[field.name] = raw[field.name].try_cast(field.dataType)
+    out = []
+    for field in schema.fields:
+        absent = F.col(f"_s_{field.name}").isNull()
+        out.append(F.when(absent, _default(table, field.name, field.dataType, cols)).otherwise(
+            cols[field.name]).alias(field.name))
+    if flag_errors:
+        failed = [F.when(raw[f.name].isNotNull() & cols[f.name].isNull(), F.lit(f.name)) for f in schema.fields]
+        out.append(F.array_compact(F.array(*failed)).alias(CAST_ERRORS))
+    return subs.select(*out)
+
+
 @dataclass(frozen=True)
 class FreightTables:
     """The five billing tables as DataFrames."""
