@@ -2,8 +2,8 @@
 
 import pytest
 
-from haulbill.operators import dashboard, quality
-from haulbill.plans import billing, quality as quality_jobs, rates as rate_jobs
+from haulbill.operators import dashboard
+from haulbill.plans import billing
 
 from tests.conftest import assert_same_rows, duck
 

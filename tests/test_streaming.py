@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from haulbill.operators import dashboard, ingest, pricing
