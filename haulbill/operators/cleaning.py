@@ -24,7 +24,7 @@ INTAKE_REQUIRED = ("delivery_date", "truck_number", "ticket_number", "pick_up",
 
 
 def normalize_names(df: DataFrame, cols: dict[str, str], fold_accents: bool = True) -> DataFrame:
-    """Add a match key column per ``{source column: key column}`` (C1)."""
+    """Add a match key column per ``{source column: key column}``."""
     for src, dst in cols.items():
         df = df.withColumn(dst, match_key(F.col(src), fold=fold_accents))
     return df
@@ -60,7 +60,7 @@ def typed_pairs(tickets: DataFrame) -> DataFrame:
 
 def match_candidates(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                      fold_registry: bool = False) -> DataFrame:
-    """Every registry driver whose keys contain the typed keys, per distinct typed pair (C2).
+    """Every registry driver whose keys contain the typed keys, per distinct typed pair.
 
     Columns: typed_driver_name, typed_company_name, driver_id, driver_name,
     company_name, exact (driver keys equal, case-sensitive).
@@ -81,7 +81,7 @@ def match_candidates(tickets: DataFrame, drivers: DataFrame, max_rows: int = BRO
 
 def resolve_pairs(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                   fold_registry: bool = False) -> DataFrame:
-    """The winning registry row per typed pair (C3).
+    """The winning registry row per typed pair.
 
     Winner: equal driver keys (case-sensitive) first, then the shortest raw
     registry driver name, then the lowest driver_id.
@@ -101,7 +101,7 @@ def resolve_pairs(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADC
 
 def resolve_drivers(tickets: DataFrame, drivers: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                     fold_registry: bool = False) -> DataFrame:
-    """Tickets with registry spellings of both names, or Unknown for both (C3, C4).
+    """Tickets with registry spellings of both names, or Unknown for both.
 
     Adds typed_driver_name and typed_company_name (the input as typed) and
     driver_id (NULL for Unknown), and overwrites driver_name and company_name.
@@ -144,19 +144,19 @@ def ticket_key() -> F.Column:
 
 
 def drop_known_tickets(batch: DataFrame, ledger: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Tickets whose number is NULL or not in the ledger, compared exactly (C6)."""
+    """Tickets whose number is NULL or not in the ledger, compared exactly."""
     keyed = batch.withColumn("_tk", ticket_key())
     return keyed.join(known_ticket_numbers(keyed, ledger, max_rows), "_tk", "left_anti").drop("_tk")
 
 
 def first_ticket_wins(batch: DataFrame) -> DataFrame:
-    """Per ticket number (exact), the earliest complete submission's arrival_seq (C7)."""
+    """Per ticket number (exact), the earliest complete submission's arrival_seq."""
     return batch.where(complete(batch)).groupBy("ticket_number").agg(
         F.min("arrival_seq").alias("arrival_seq"))
 
 
 def review_queue(loads: DataFrame) -> DataFrame:
-    """Loads billed to the Unknown placeholder (C5)."""
+    """Loads billed to the Unknown placeholder."""
     return loads.where(F.col("driver_name") == F.lit(UNKNOWN))
 
 

@@ -37,7 +37,7 @@ def _lane(df: DataFrame) -> DataFrame:
 
 
 def dashboard_scorecard(st: DataFrame) -> DataFrame:
-    """Loads and money over all priced rows (A1)."""
+    """Loads and money over all priced rows."""
     return st.agg(
         F.count(F.lit(1)).alias("loads"),
         money_total("subtotal").alias("subtotal_total"),
@@ -48,7 +48,7 @@ def dashboard_scorecard(st: DataFrame) -> DataFrame:
 
 
 def monthly_trend(st: DataFrame) -> DataFrame:
-    """Trips and money per delivery month, gaps filled, with month-over-month change (A2)."""
+    """Trips and money per delivery month, gaps filled, with month-over-month change."""
     by_month = st.groupBy(month_start("delivery_date").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
         money_sum("subtotal").alias("subtotal_total"),
@@ -74,7 +74,7 @@ def monthly_trend(st: DataFrame) -> DataFrame:
 
 
 def route_performance(st: DataFrame, top_k: int = 10) -> DataFrame:
-    """The ``top_k`` lanes by priced tonnage, heaviest first (A3)."""
+    """The ``top_k`` lanes by priced tonnage, heaviest first."""
     lanes = _lane(st).groupBy("pick_up_key", "drop_off_key").agg(
         F.count(F.lit(1)).alias("loads"),
         F.sum("tons").cast(SUM_MONEY).alias("tons"),
@@ -87,7 +87,7 @@ def route_performance(st: DataFrame, top_k: int = 10) -> DataFrame:
 
 
 def margin_distribution(st: DataFrame, by: str = "company_name") -> DataFrame:
-    """Dispatcher margin and revenue share per company or recipient (A5)."""
+    """Dispatcher margin and revenue share per company or recipient."""
     if by not in ("company_name", "statement_recipient"):
         raise ValueError("by must be company_name or statement_recipient")
     both = F.col("subtotal").isNotNull() & F.col("fsc_amount").isNotNull()
@@ -230,7 +230,7 @@ def filter_dashboard(
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> DataFrame:
-    """Statement rows passing the dashboard filters (A4); shares the statement selection."""
+    """Statement rows passing the dashboard filters; shares the statement selection."""
     from haulbill.operators.statements import select_statement
 
     rows = select_statement(st, recipient, start, end)

@@ -1,4 +1,4 @@
-"""Surrogate keys that increase in arrival order, without a global sort (S4).
+"""Surrogate keys that increase in arrival order, without a global sort.
 
 Rows are cut into buckets at approximate quantiles of the order column, so
 every bucket holds a similar number of rows whatever the distribution. Rows are

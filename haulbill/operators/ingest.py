@@ -1,4 +1,4 @@
-"""The insert path: from typed tickets to accepted ledger loads (C8).
+"""The insert path: from typed tickets to accepted ledger loads.
 
 ``ingest_tickets`` is a pure DataFrame function: it resolves typed names
 against the registry, classifies every ticket as accepted, duplicate or

@@ -16,7 +16,7 @@ from haulbill.schemas import ALLOWED_VALUES, REQUIRED, ROW_KEY
 
 
 def check_not_null(df: DataFrame, table: str, cols: tuple[str, ...] | None = None) -> DataFrame:
-    """One row per (row, required column) whose value is NULL (Q1)."""
+    """One row per (row, required column) whose value is NULL."""
     cols = cols or REQUIRED[table]
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
     return df.select(
@@ -36,7 +36,7 @@ def null_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_allowed_values(df: DataFrame, table: str, col: str, values: tuple[str, ...]) -> DataFrame:
-    """Rows whose ``col`` is outside ``values``; exact comparison, NULL passes (Q2)."""
+    """Rows whose ``col`` is outside ``values``; exact comparison, NULL passes."""
     return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values))).select(
         F.lit(table).alias("table_name"),
         F.col(ROW_KEY[table]).cast("bigint").alias("row_key"),
@@ -55,7 +55,7 @@ def allowed_value_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_unique(df: DataFrame, table: str, col: str) -> DataFrame:
-    """Values of ``col`` occurring more than once, compared exactly; NULLs ignored (Q3)."""
+    """Values of ``col`` occurring more than once, compared exactly; NULLs ignored."""
     return df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("occurrences")
     ).where(F.col("occurrences") > 1).select(
@@ -78,7 +78,7 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Child rows whose non-NULL ``key`` equals no parent key exactly (Q4)."""
+    """Child rows whose non-NULL ``key`` equals no parent key exactly."""
     keys = sized(parent.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
     return child.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
 

@@ -34,7 +34,7 @@ def select_statement(
     start: dt.date | None = None,
     end: dt.date | None = None,
 ) -> DataFrame:
-    """Rows of one recipient (exact) or all; the date range applies only when both ends are given (T1)."""
+    """Rows of one recipient (exact) or all; the date range applies only when both ends are given."""
     rows = st
     if recipient is not None:
         rows = rows.where(F.col("statement_recipient") == F.lit(recipient))
@@ -44,7 +44,7 @@ def select_statement(
 
 
 def number_lines(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Add ``line_no``: 1.. per recipient by delivery date, then ticket number (NULLs last) (T4).
+    """Add ``line_no``: 1.. per recipient by delivery date, then ticket number (NULLs last).
 
     Rows are numbered within (recipient, delivery day). The day counts come
     from a map-side partial count, whose shuffle carries one row per day and
@@ -72,7 +72,7 @@ def statement_lines(
     end: dt.date | None = None,
     recipient: str | None = None,
 ) -> DataFrame:
-    """Numbered statement lines of every selected recipient (T3, T4)."""
+    """Numbered statement lines of every selected recipient."""
     rows = select_statement(st, recipient, start, end).where(F.col("statement_recipient").isNotNull())
     numbered = number_lines(rows)
     return numbered.select(
@@ -100,7 +100,7 @@ def statement_headers(
     end: dt.date | None = None,
     recipient: str | None = None,
 ) -> DataFrame:
-    """Per recipient: upper-cased name, period of the selected rows, line count and totals (T2, T5, T6)."""
+    """Per recipient: upper-cased name, period of the selected rows, line count and totals."""
     rows = select_statement(st, recipient, start, end).where(F.col("statement_recipient").isNotNull())
     agg = rows.groupBy("statement_recipient").agg(
         F.min("statement_date").alias("_first"), F.max("statement_date").alias("_last"), *_totals())
@@ -119,7 +119,7 @@ def build_statements(
     end: dt.date | None = None,
     truck_prefix: str = "",
 ) -> tuple[DataFrame, DataFrame]:
-    """Lines and headers of the requested statements (T7)."""
+    """Lines and headers of the requested statements."""
     return (statement_lines(st, truck_prefix, start, end, recipient),
             statement_headers(st, start, end, recipient))
 

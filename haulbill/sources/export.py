@@ -1,4 +1,4 @@
-"""Statement files: one folder per recipient with its ordered lines and header (S7).
+"""Statement files: one folder per recipient with its ordered lines and header.
 
 Lines are range-partitioned by (recipient, line_no) and sorted within each
 partition before a ``partitionBy`` write, so every file holds the lines of one

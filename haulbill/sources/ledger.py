@@ -55,5 +55,5 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
 
 
 def append_loads(batch: DataFrame, ledger_path: str, batch_id: int) -> None:
-    """Persist accepted loads as ledger batch ``batch_id``; a replay changes nothing (S5)."""
+    """Persist accepted loads as ledger batch ``batch_id``; a replay changes nothing."""
     write_batch(batch.select(*LEDGER_COLUMNS), ledger_path, batch_id)

@@ -1,4 +1,4 @@
-"""Publishing the tables and a live ``statements`` view to SQL users (S6).
+"""Publishing the tables and a live ``statements`` view to SQL users.
 
 Table views are SQL text over their storage paths, and ``statements`` is SQL
 text over those views, so every query re-reads the tables: new ledger files or

@@ -51,7 +51,7 @@ class StreamPaths:
 
 def stream_ingest_tickets(tickets: DataFrame, drivers: DataFrame, base_loads: DataFrame, paths: StreamPaths,
                           available_now: bool = True) -> StreamingQuery:
-    """Run the insert path over a streaming ticket feed (R1)."""
+    """Run the insert path over a streaming ticket feed."""
     spark = tickets.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +70,7 @@ def payload_arrival_seq() -> F.Column:
 
 def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads: DataFrame, paths: StreamPaths,
                            available_now: bool = True) -> StreamingQuery:
-    """Parse, clean, deduplicate and append webhook payloads as they arrive (R1 over S2)."""
+    """Parse, clean, deduplicate and append webhook payloads as they arrive."""
     spark = payloads.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:

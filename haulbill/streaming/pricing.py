@@ -1,4 +1,4 @@
-"""Live pricing of the growing ledger (R2).
+"""Live pricing of the growing ledger.
 
 Loads are read as a stream; the registry and the rate tables are read fresh
 for every micro-batch. Each micro-batch ``n`` stores its loads, its priced
