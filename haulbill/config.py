@@ -16,8 +16,12 @@ class BillingConfig:
     truck_prefix: text put before every truck number on statement lines.
     broadcast_row_limit: largest dimension table, in rows, that a join may
         broadcast; larger ones are joined with a shuffle instead.
+    fold_registry: fold accents of registry names too when matching typed
+        names. Off by default: registry accents are then deleted, not folded,
+        so a registry name with accents only matches typed text without them.
     """
 
     exempt_companies: tuple[str, ...] = field(default_factory=tuple)
     truck_prefix: str = ""
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT
+    fold_registry: bool = False

@@ -34,13 +34,14 @@ def ingest_tickets(
     max_rows: int = BROADCAST_ROW_LIMIT,
     start_id: int | None = None,
     with_ids: bool = True,
+    fold_registry: bool = False,
 ) -> DataFrame:
     """Every ticket with its resolved names, status and (when accepted) new load_id.
 
     With ``with_ids=False`` the load_id column is left NULL, for reports that
     need statuses only.
     """
-    resolved = resolve_drivers(tickets, drivers, max_rows)
+    resolved = resolve_drivers(tickets, drivers, max_rows, fold_registry)
     classified = classify_tickets(resolved, ledger, max_rows)
     if not with_ids:
         return classified.withColumn("load_id", F.lit(None).cast("bigint"))

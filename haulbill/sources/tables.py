@@ -91,8 +91,9 @@ def read_table(
     fmt = fmt.lower()
     if fmt == "parquet":
         df = spark.read.parquet(path)
-        if set(df.columns) >= set(schema.fieldNames()) and not flag_errors:
-            return spark.read.schema(schema).parquet(path)
+        stored = {f.name: f.dataType for f in df.schema.fields}
+        if not flag_errors and all(stored.get(f.name) == f.dataType for f in schema.fields):
+            return df.select(*schema.fieldNames())
         return conform_table(df, table, flag_errors)
     if fmt == "csv":
         opts = {**CSV_READ, **(csv_options or {})}

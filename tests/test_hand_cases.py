@@ -187,3 +187,10 @@ def test_statement_selection_and_period(spark):
     # A single bound is ignored.
     (h,) = statements.statement_headers(st, D(2025, 3, 1), None).collect()
     assert h["line_count"] == 3
+
+
+def test_registry_folding_is_opt_in(spark):
+    rows = [(0, "N0", "José Ruiz", "Delta", Decimal("10.00"), D(2025, 3, 1))]
+    plain = cleaning.resolve_drivers(_tickets(spark, rows), _registry(spark)).first()
+    folded = cleaning.resolve_drivers(_tickets(spark, rows), _registry(spark), fold_registry=True).first()
+    assert plain["driver_id"] is None and folded["driver_id"] == 3
