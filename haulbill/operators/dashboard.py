@@ -26,9 +26,13 @@ def trimmed(c: str) -> Column:
 
 
 def with_grand_total(groups: DataFrame, col: str, alias: str) -> DataFrame:
-    """Add the sum of ``col`` over all rows of ``groups`` as ``alias``."""
-    total = groups.agg(F.sum(col).alias(alias)).withColumn("_grand_key", F.lit(1))
-    return groups.withColumn("_grand_key", F.lit(1)).join(F.broadcast(total), "_grand_key").drop("_grand_key")
+    """Add the sum of ``col`` over all rows of ``groups`` as ``alias``.
+
+    The total is an uncorrelated scalar subquery: computed once from the
+    per-group rows and read by every task, with no join.
+    """
+    total = groups.agg(F.sum(col))
+    return groups.withColumn(alias, total.scalar())
 
 
 def _lane(df: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def monthly_trend(st: DataFrame) -> DataFrame:
     span = by_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     zero = F.lit(0).cast(SUM_MONEY)
-    filled = months.join(by_month, "month", "left").select(
+    # One row per calendar month on both sides: bounded by the date range, so broadcast.
+    filled = months.join(F.broadcast(by_month), "month", "left").select(
         "month",
         F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips"),
         *[F.coalesce(c, zero).alias(c) for c in ("subtotal_total", "fsc_total", "dispatch_fee_total", "net_total")],

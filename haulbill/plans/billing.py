@@ -163,7 +163,8 @@ def ledger_pricing_reconciliation(spark: SparkSession, base_dir: str) -> DataFra
         F.count(F.lit(1)).alias("ledger_loads"), F.count(F.when(priced, 1)).alias("priced_loads"))
     view = pricing.price_rated_loads(rated.where(F.col("rate_choice").isNotNull()), dims, DEFAULT).groupBy(
         month_start("delivery_date").alias("month")).agg(F.count(F.lit(1)).alias("view_rows"))
-    out = ledger.join(view, "month", "left").fillna(0, subset=["view_rows"])
+    # One row per delivery month on each side: bounded by the date range, so broadcast.
+    out = ledger.join(F.broadcast(view), "month", "left").fillna(0, subset=["view_rows"])
     return out.select(
         "month", "ledger_loads", "priced_loads",
         (F.col("ledger_loads") - F.col("priced_loads")).alias("unpriced_loads"), "view_rows")

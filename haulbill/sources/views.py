@@ -4,7 +4,9 @@ Table views are SQL text over their storage paths, and ``statements`` is SQL
 text over those views, so every query re-reads the tables: new ledger files or
 edited rates show up without registering anything again. The view text uses
 the same plan as the DataFrame pricing: a rate card resolved on the rate table
-and month-keyed fuel windows, so it prices without a shuffle of the loads.
+and month-keyed fuel windows. Registration checks the size of each dimension
+side once and hints those that fit as broadcasts, so the loads are priced
+without a shuffle; registering again re-checks them.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbill.config import BillingConfig
-from haulbill.sources.tables import FREIGHT_TABLES, table_path
+from haulbill.operators.dimension import fits_all
+from haulbill.operators.pricing import fsc_by_month, rate_card
+from haulbill.sources.tables import FREIGHT_TABLES, FreightTables, table_path
 
 STATEMENTS_VIEW_SQL = """
 WITH r AS (
@@ -50,7 +54,7 @@ card AS (
     GROUP BY s.pk, s.dk, s.group_company, s.seg_start, s.seg_end
 ),
 rated AS (
-    SELECT l.*, coalesce(o.rate, f.rate) AS rc
+    SELECT {rate_hint} l.*, coalesce(o.rate, f.rate) AS rc
     FROM loads l
     LEFT JOIN card o
       ON lower(l.pick_up) = o.pk AND lower(l.drop_off) = o.dk AND l.company_name = o.group_company
@@ -65,7 +69,7 @@ fsc AS (
     FROM fsc_rates WHERE start_date <= end_date
 ),
 joined AS (
-    SELECT x.*, d.statement_type, fsc.fsc_percentage,
+    SELECT {dim_hint} x.*, d.statement_type, fsc.fsc_percentage,
            dd.fee_percentage AS driver_fee, dc.fee_percentage AS company_fee
     FROM rated x
     JOIN drivers d ON lower(x.driver_name) = lower(d.driver_name)
@@ -117,13 +121,34 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def statements_sql(config: BillingConfig = BillingConfig()) -> str:
-    """SQL text of the statements view for ``config``."""
+def statements_sql(config: BillingConfig = BillingConfig(), broadcast: frozenset[str] = frozenset()) -> str:
+    """SQL text of the statements view for ``config``.
+
+    ``broadcast`` names the dimension sides (card, drivers, fsc, dispatch) to
+    hint as broadcasts; the others are left to the planner.
+    """
     if config.exempt_companies:
         exempt = "company_name IN (" + ", ".join(_sql_text(c) for c in config.exempt_companies) + ")"
     else:
         exempt = "FALSE"
-    return STATEMENTS_VIEW_SQL.replace("{exempt}", exempt)
+    rate_aliases = ["o", "f"] if "card" in broadcast else []
+    dim_aliases = [a for name, a in (("drivers", "d"), ("fsc", "fsc"), ("dispatch", "dd"), ("dispatch", "dc"))
+                   if name in broadcast]
+    rate_hint = f"/*+ BROADCAST({', '.join(rate_aliases)}) */" if rate_aliases else ""
+    dim_hint = f"/*+ BROADCAST({', '.join(dim_aliases)}) */" if dim_aliases else ""
+    return (STATEMENTS_VIEW_SQL.replace("{exempt}", exempt).replace("{rate_hint}", rate_hint)
+            .replace("{dim_hint}", dim_hint))
+
+
+def checked_broadcasts(tables: FreightTables, max_rows: int) -> frozenset[str]:
+    """Dimension sides of the view small enough to broadcast, checked in one job."""
+    fits = fits_all({
+        "card": rate_card(tables.rates),
+        "drivers": tables.drivers,
+        "fsc": fsc_by_month(tables.fsc_rates),
+        "dispatch": tables.dispatch_rates,
+    }, max_rows)
+    return frozenset(name for name, ok in fits.items() if ok)
 
 
 def register_views(
@@ -145,4 +170,6 @@ def register_views(
             spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM parquet.`{path}`")
         else:
             raise ValueError(f"no source for table {name}")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW statements AS {statements_sql(config)}")
+    current = FreightTables(*(spark.table(name) for name in FREIGHT_TABLES))
+    broadcast = checked_broadcasts(current, config.broadcast_row_limit)
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW statements AS {statements_sql(config, broadcast)}")
