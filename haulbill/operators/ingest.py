@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT
 from haulbill.operators.cleaning import classify_tickets, resolve_drivers
 from haulbill.operators.ids import assign_ids
-from haulbill.schemas import LEDGER_COLUMNS, TICKETS
+from haulbill.schemas import LEDGER_COLUMNS, LOADS, TICKETS
 from haulbill.sources import ledger as ledger_io
 
 STATUS_COLUMNS = [
@@ -72,14 +72,22 @@ def run_ingest_batch(
     batch_id: int,
     max_rows: int = BROADCAST_ROW_LIMIT,
     extra_columns: tuple[str, ...] = (),
+    base_max_id: int | None = None,
 ) -> DataFrame:
     """Ingest one batch and persist it; rerunning the same batch changes nothing.
 
     Returns the stored statuses of the batch (ticket columns plus typed names,
-    status, load_id and any ``extra_columns`` of ``tickets``).
+    status, load_id and any ``extra_columns`` of ``tickets``). ``base_max_id``
+    is the largest load_id of ``base_loads`` when the caller already knows it
+    (a stream computes it once), so only appended batches are scanned for ids.
     """
     ledger = ledger_io.read_ledger(spark, base_loads, paths.ledger, exclude_batch=batch_id)
-    result = ingest_tickets(tickets, drivers, ledger, max_rows)
+    start_id = None
+    if base_max_id is not None:
+        appended = ledger_io.read_batches(spark, paths.ledger, LOADS).where(
+            F.col(ledger_io.BATCH_COLUMN) != batch_id).agg(F.max("load_id")).first()[0]
+        start_id = max(base_max_id, appended or 0)
+    result = ingest_tickets(tickets, drivers, ledger, max_rows, start_id=start_id)
     keep = [f.name for f in TICKETS.fields] + ["typed_driver_name", "typed_company_name",
                                                "driver_id", "status", "load_id", *extra_columns]
     ledger_io.write_batch(result.select(*keep), paths.status, batch_id)

@@ -3,7 +3,9 @@
 Each micro-batch runs the same insert path as a batch ingest inside
 ``foreachBatch``. The ledger is the deduplication state: a micro-batch is
 checked against the base ledger plus every earlier micro-batch's accepted
-loads, so a redelivered ticket is dropped however late it comes. Every output
+loads, so a redelivered ticket is dropped however late it comes. The base
+ledger's largest load_id is read once per stream; each micro-batch scans only
+the appended batches for newer ids. Every output
 of micro-batch ``n`` goes to a ``batch_id=n`` folder that a replay of the same
 batch replaces, and the checkpoint records progress, so stops and restarts
 neither lose nor repeat rows.
@@ -53,9 +55,10 @@ def stream_ingest_tickets(tickets: DataFrame, drivers: DataFrame, base_loads: Da
                           available_now: bool = True) -> StreamingQuery:
     """Run the insert path over a streaming ticket feed."""
     spark = tickets.sparkSession
+    base_max = base_loads.agg(F.max("load_id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest.run_ingest_batch(spark, batch, drivers, base_loads, paths.ingest, batch_id)
+        ingest.run_ingest_batch(spark, batch, drivers, base_loads, paths.ingest, batch_id, base_max_id=base_max)
 
     writer = tickets.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -72,6 +75,7 @@ def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads:
                            available_now: bool = True) -> StreamingQuery:
     """Parse, clean, deduplicate and append webhook payloads as they arrive."""
     spark = payloads.sparkSession
+    base_max = base_loads.agg(F.max("load_id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ticket_payloads(batch).dropDuplicates(["delivery_id"])
@@ -85,7 +89,7 @@ def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads:
         tickets = fresh.where(~F.col("malformed")).withColumn("created_at", F.col("sent_at")).withColumn(
             "arrival_seq", payload_arrival_seq())
         stored = ingest.run_ingest_batch(spark, tickets, drivers, base_loads, paths.ingest, batch_id,
-                                         extra_columns=("delivery_id", "sent_at"))
+                                         extra_columns=("delivery_id", "sent_at"), base_max_id=base_max)
         review = stored.where((F.col("status") == "accepted") & (F.col("driver_name") == F.lit(UNKNOWN)))
         ledger_io.write_batch(review.select("delivery_id", "ticket_number", "typed_driver_name",
                                             "typed_company_name", "sent_at"), paths.review, batch_id)
