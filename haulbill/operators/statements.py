@@ -57,9 +57,11 @@ def number_lines(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFr
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.coalesce(F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
     offsets = sized(offsets, max_rows)
-    within = Window.partitionBy(*keys).orderBy(
-        F.col("ticket_number").asc_nulls_last(), F.col("load_id").asc_nulls_last(),
-        F.col("truck_number").asc_nulls_last())
+    # Ticket number first, then every other column, so only identical rows can swap places
+    # when a task is recomputed.
+    first = ["ticket_number", "load_id", "truck_number"]
+    rest = [c for c in rows.columns if c not in keys and c not in first]
+    within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in first + rest])
     numbered = rows.withColumn("_rn", F.row_number().over(within))
     joined = numbered.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys])
     return joined.select(*rows.columns, (F.col("_before") + F.col("_rn")).cast("bigint").alias("line_no"))
