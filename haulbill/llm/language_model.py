@@ -36,11 +36,13 @@ RESULT = (
 )
 
 
-def _pack(values: np.ndarray) -> bytes:
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes."""
     return len(values).to_bytes(8, "little") + pa.compress(values.astype(np.uint64).tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
+    """Undo :func:`pack`."""
     size = 8 * int.from_bytes(packed[:8], "little")
     return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint64)
 
@@ -114,25 +116,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
         keys, counts = distinct(one, two)
         counts[np.searchsorted(keys, END)] -= 1
         part = keys % np.uint64(n_blocks)
-        rows = [(int(p), at, _pack(keys[part == p]), _pack(counts[part == p])) for p in np.unique(part)]
+        rows = [(int(p), at, pack(keys[part == p]), pack(counts[part == p])) for p in np.unique(part)]
         return pa.table(dict(zip(("part", "block", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
     def total(part: pa.Table) -> pa.Table:
         blocks = part.column("block").to_pylist()
-        sent = [_unpack(k) for k in part.column("keys").to_pylist()]
+        sent = [unpack(k) for k in part.column("keys").to_pylist()]
         keys, place = np.unique(np.concatenate(sent), return_inverse=True)
         learned, tuning = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint64)
         ends = np.cumsum([len(s) for s in sent])
         places = np.split(place, ends[:-1])
         for block, at, counts in zip(blocks, places, part.column("counts").to_pylist(), strict=True):
             if block % 3 < 2:
-                learned[at] += _unpack(counts)
+                learned[at] += unpack(counts)
             if block % 3 == 1:
-                tuning[at] += _unpack(counts)
+                tuning[at] += unpack(counts)
         words = (keys & _ONE) == 0
         kept = lambda counts: (int((counts[words] > 0).sum()), int(counts[words].sum()))
         (v, n), (tv, tn) = kept(learned), kept(learned - tuning)
-        rows = [(b, part.column("part")[0].as_py(), _pack(learned[at]), _pack(tuning[at]) if b % 3 == 1 else None, 0, 0, 0, 0) for b, at in zip(blocks, places, strict=True)]
+        rows = [(b, part.column("part")[0].as_py(), pack(learned[at]), pack(tuning[at]) if b % 3 == 1 else None, 0, 0, 0, 0) for b, at in zip(blocks, places, strict=True)]
         rows.append((-1, 0, None, None, v, n, tv, tn))
         names = ("block", "part", "learned", "tuning", "v", "n", "tv", "tn")
         return pa.table({k: pa.array(c, t) for k, c, t in zip(names, zip(*rows, strict=True), [pa.int64()] * 2 + [pa.binary()] * 2 + [pa.int64()] * 4, strict=True)})
@@ -146,7 +148,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def counted(keys: np.ndarray, told: pa.Table, column: str) -> np.ndarray:
         counts, part = np.zeros(len(keys), np.int64), keys % np.uint64(n_blocks)
         for p, packed in zip(told.column("part").to_pylist(), told.column(column).to_pylist(), strict=True):
-            counts[part == p] = _unpack(packed)
+            counts[part == p] = unpack(packed)
         return counts
 
     def tune(block: pa.Table, told: pa.Table) -> pa.Table:
