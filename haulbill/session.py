@@ -9,7 +9,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,11 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared folder."""
-    path = f"{shared_dir(spark)}/haulbill/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The name of a new folder for one run of ``job`` under the shared folder."""
+    return f"{shared_dir(spark)}/haulbill/{job}/{uuid.uuid4().hex}"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
