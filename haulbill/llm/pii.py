@@ -4,7 +4,7 @@ Six kinds are searched, each from left to right without overlaps: e-mail
 addresses, IPv4 addresses, payment cards (Luhn), phone numbers, bank accounts
 (IBAN, mod-97) and social security numbers. A match that fails its check is
 dropped. The score starts at 0.5; a passed checksum adds 0.4 and a context word
-in the 40 characters before the span adds 0.3. Bank accounts and social security
+in the 40 characters before the span, back to the last match at most, adds 0.3. Bank accounts and social security
 numbers count from a score of 0.8 on, so the latter need a context word.
 
 Each pattern starts only where a match can start and never gives characters
