@@ -18,3 +18,13 @@ def us_date(d: Column) -> Column:
 def period_text(first: Column, last: Column) -> Column:
     """'MM/DD/YYYY to MM/DD/YYYY'; NULL when either end is NULL."""
     return F.concat(us_date(first), F.lit(" to "), us_date(last))
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
+def utc_hour(instant: Column | str) -> Column:
+    """A timestamp cut to its UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)

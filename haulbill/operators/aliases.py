@@ -1,21 +1,15 @@
 """Alias clusters of typed driver spellings, by transitive linking.
 
 Two spellings are linked when they appear on tickets with the same ticket
-number. Clusters are the connected components of the bipartite graph of
-spellings and ticket numbers, found by min-label propagation: each ticket
-takes the smallest label of its spellings, each spelling the smallest label of
-its tickets, until nothing changes. Every round is a pair of joins and
-map-side aggregations over the distinct (ticket, spelling) edges, and the
-labels are checkpointed to the shared folder each round so the plan stays
-short and a lost executor recomputes one round only.
+number. Each ticket links its spellings to the smallest of them, so a number on
+many tickets adds one link a spelling, and clusters are the connected components.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
-from haulbill.session import shared_dir
+from haulbill.operators.components import connected_components
 
 
 def name_key(c: str) -> F.Column:
@@ -23,23 +17,14 @@ def name_key(c: str) -> F.Column:
     return F.regexp_replace(F.regexp_replace(F.lower(F.col(c)), r"^\s+|\s+$", ""), r"\s+", " ")
 
 
-def alias_components(tickets: DataFrame, max_rounds: int = 100, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def alias_components(tickets: DataFrame) -> DataFrame:
     """One row per spelling key: its component (smallest key of the cluster) and the cluster size."""
-    shared_dir(tickets.sparkSession)
     keyed = tickets.select("ticket_number", name_key("driver_name").alias("name_key")).where(
-        F.col("name_key").isNotNull() & (F.col("name_key") != ""))
-    keys = keyed.select("name_key").distinct()
-    edges = keyed.where(F.col("ticket_number").isNotNull()).distinct().checkpoint()
-    labels = keys.select("name_key", F.col("name_key").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_ticket = edges.join(sized(labels, max_rows), "name_key").groupBy("ticket_number").agg(F.min("label").alias("t_label"))
-        proposed = edges.join(per_ticket, "ticket_number").groupBy("name_key").agg(F.min("t_label").alias("p"))
-        updated = labels.join(proposed, "name_key", "left").select(
-            "name_key", F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"),
-            (F.col("p") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("name_key", F.col("label").alias("component"), "size")
+        F.col("name_key").isNotNull() & (F.col("name_key") != "")).distinct()
+    numbered = keyed.where(F.col("ticket_number").isNotNull())
+    least = numbered.groupBy("ticket_number").agg(F.min("name_key").alias("least"))
+    found = connected_components(numbered.join(least, "ticket_number").select("least", "name_key"))
+    labels = keyed.select("name_key").distinct().join(found.withColumnRenamed("node", "name_key"), "name_key", "left")
+    labels = labels.select("name_key", F.coalesce("component", "name_key").alias("component"))
+    return labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select(
+        "name_key", "component", "size")

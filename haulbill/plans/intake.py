@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from haulbill.functions.dates import month_start
+from haulbill.functions.dates import month_start, utc_date
 from haulbill.functions.names import match_key
 from haulbill.operators import cleaning, ingest
 from haulbill.operators.aliases import alias_components as cluster_aliases
@@ -120,10 +120,10 @@ def duplicate_ticket_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def ticket_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many days after delivery tickets arrive, per submission month."""
     t = _t(spark, base_dir, "tickets").where(F.col("created_at").isNotNull() & F.col("delivery_date").isNotNull())
-    days = F.datediff(F.to_date(F.col("created_at")), F.col("delivery_date"))
+    days = F.datediff(utc_date("created_at"), F.col("delivery_date"))
     bucket = (F.when(days < 0, "future").when(days <= 2, "0-2").when(days <= 20, "3-20")
               .when(days <= 90, "21-90").otherwise("91+"))
-    return t.groupBy(month_start(F.to_date(F.col("created_at"))).alias("month"), bucket.alias("bucket")).agg(
+    return t.groupBy(month_start(utc_date("created_at")).alias("month"), bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("tickets"))
 
 
@@ -131,7 +131,7 @@ def intake_status_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted, duplicate, rejected and unmatched tickets per day of arrival."""
     s = ingest_batch_statuses(spark, base_dir, with_ids=False)
     status = F.col("status")
-    return s.groupBy(F.to_date(F.col("created_at")).alias("day")).agg(
+    return s.groupBy(utc_date("created_at").alias("day")).agg(
         F.count(F.when(status == "accepted", 1)).alias("accepted"),
         F.count(F.when(status == "duplicate", 1)).alias("duplicate"),
         F.count(F.when(status == "rejected", 1)).alias("rejected"),

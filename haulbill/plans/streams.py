@@ -19,7 +19,8 @@ from haulbill.streaming.common import file_stream, run_to_end
 
 
 def _stream(spark: SparkSession, base_dir: str, table: str, schema) -> DataFrame:
-    return file_stream(spark, base_dir, schema, f"{table}.parquet", max_files_per_trigger=1)
+    """The table as a stream, whether it is one file or a folder of part files."""
+    return file_stream(spark, f"{base_dir}/{table}.parquet*", schema, max_files_per_trigger=1)
 
 
 def stream_ingest_tickets(spark: SparkSession, base_dir: str) -> DataFrame:

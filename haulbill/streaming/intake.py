@@ -65,10 +65,18 @@ def stream_ingest_tickets(tickets: DataFrame, drivers: DataFrame, base_loads: Da
     return writer.start()
 
 
-def payload_arrival_seq() -> F.Column:
-    """Arrival order of payloads, (sent_at, delivery_id), as a unique bigint."""
-    rank = F.dense_rank().over(Window.partitionBy("sent_at").orderBy("delivery_id"))
-    return F.unix_micros(F.col("sent_at")) * F.lit(1024) + rank
+def with_arrival_order(payloads: DataFrame) -> DataFrame:
+    """Add ``arrival_seq``: each payload's position by (sent_at, delivery_id), from 1.
+
+    Payloads are numbered within their minute and shifted by the minutes before.
+    """
+    cut = payloads.withColumn("_minute", F.floor(F.unix_seconds("sent_at") / 60))
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per minute: the ordered window over them is small.
+    starts = cut.groupBy("_minute").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_minute", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_minute").orderBy("sent_at", "delivery_id"))
+    return cut.join(starts, "_minute").withColumn("arrival_seq", F.col("_start") + inside).drop("_minute", "_start")
 
 
 def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads: DataFrame, paths: StreamPaths,
@@ -79,15 +87,14 @@ def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ticket_payloads(batch).dropDuplicates(["delivery_id"])
-        history = ledger_io.read_batches(spark, paths.ingest.status, _DELIVERY).where(
-            F.col(ledger_io.BATCH_COLUMN) != batch_id).select("delivery_id")
+        stored = [ledger_io.read_batches(spark, path, _DELIVERY) for path in (paths.ingest.status, paths.malformed)]
+        history = stored[0].union(stored[1]).where(F.col(ledger_io.BATCH_COLUMN) != batch_id).select("delivery_id")
         # Only the deliveries of this batch are looked up in the history, map-side when they fit.
         ids = parsed.select("delivery_id").distinct()
         seen = history.join(sized(ids, BROADCAST_ROW_LIMIT), "delivery_id", "left_semi").distinct()
         fresh = parsed.join(seen, "delivery_id", "left_anti")
         ledger_io.write_batch(fresh.where(F.col("malformed")), paths.malformed, batch_id)
-        tickets = fresh.where(~F.col("malformed")).withColumn("created_at", F.col("sent_at")).withColumn(
-            "arrival_seq", payload_arrival_seq())
+        tickets = with_arrival_order(fresh.where(~F.col("malformed"))).withColumn("created_at", F.col("sent_at"))
         stored = ingest.run_ingest_batch(spark, tickets, drivers, base_loads, paths.ingest, batch_id,
                                          extra_columns=("delivery_id", "sent_at"), base_max_id=base_max)
         review = stored.where((F.col("status") == "accepted") & (F.col("driver_name") == F.lit(UNKNOWN)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbill.functions.dates import utc_hour
 from haulbill.sources.ledger import write_batch
 from haulbill.sources.payloads import parse_ticket_payloads
 from haulbill.streaming.common import latest_per_key
@@ -59,7 +60,7 @@ def stream_intake_hourly(payloads: DataFrame, updates_path: str, checkpoint: str
     """Per UTC hour of sending: distinct deliveries and how many were malformed."""
     parsed = parse_ticket_payloads(payloads).select("delivery_id", "sent_at", "malformed")
     once = parsed.dropDuplicates(["delivery_id"])
-    agg = once.groupBy(F.date_trunc("hour", F.col("sent_at")).alias("hour")).agg(
+    agg = once.groupBy(utc_hour("sent_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("deliveries"), F.count(F.when(F.col("malformed"), 1)).alias("malformed"))
     return _start(agg, updates_path, checkpoint, available_now)
 

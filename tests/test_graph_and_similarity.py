@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import regex
 
+from haulbill.operators.aliases import alias_components
 from haulbill.plans import intake
 from haulbill.sources.tables import load_table
 
@@ -79,3 +80,11 @@ def test_similar_driver_suggestions_match_brute_force(spark, sf_medium):
     got = {(r["arrival_seq"], r["rank"], r["driver_id"], round(r["similarity"], 9))
            for r in intake.similar_driver_suggestions(spark, sf_medium).collect()}
     assert got == expected
+
+
+def test_a_long_chain_of_spellings_is_one_cluster(spark):
+    # Made-up tickets: each links two neighbours of a chain, in shuffled name order.
+    names = [f"driver {i * 37 % 300:03d}" for i in range(300)]
+    rows = [(f"T{i}", name) for i in range(299) for name in names[i : i + 2]] + [("T-x", "alone"), (None, "unnumbered")]
+    got = alias_components(spark.createDataFrame(rows, "ticket_number string, driver_name string")).collect()
+    assert {(r["component"], r["size"]) for r in got} == {("driver 000", 300), ("alone", 1), ("unnumbered", 1)}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import duckdb
 from pyspark.sql import functions as F
 
 from haulbill.operators import dashboard, ingest, pricing
 from haulbill.plans import intake, streams
+from haulbill.plans import streams
 from haulbill.schemas import LOADS, TICKET_PAYLOADS, TICKETS
 from haulbill.sources.payloads import parse_ticket_payloads
 from haulbill.sources.tables import load_freight_tables, load_table
@@ -41,7 +43,7 @@ def _stage(paths: list[str], staged: str, upto: int) -> None:
     for p in paths[:upto]:
         target = f"{staged}/{os.path.basename(p)}"
         if not os.path.exists(target):
-            os.link(p, target)
+            shutil.copyfile(p, target)
 
 
 def test_ticket_stream_equals_batch_after_restart_and_replay(spark, sf_medium, tmp_path):
@@ -86,8 +88,7 @@ def test_payload_stream_equals_batch_over_parsed_payloads(spark, sf_medium, tmp_
     got = spark.read.parquet(paths.ingest.status).where("status = 'accepted'")
 
     parsed = parse_ticket_payloads(load_table(spark, sf_medium, "ticket_payloads")).dropDuplicates(["delivery_id"])
-    feed = parsed.where(~F.col("malformed")).withColumn("created_at", F.col("sent_at")).withColumn(
-        "arrival_seq", live_intake.payload_arrival_seq())
+    feed = live_intake.with_arrival_order(parsed.where(~F.col("malformed"))).withColumn("created_at", F.col("sent_at"))
     batch = ingest.ingest_tickets(feed, tables.drivers, tables.loads).where("status = 'accepted'")
     cols = ["delivery_id", "ticket_number", "driver_name", "company_name", "delivery_date", "tons"]
     assert_same_rows(got, batch.select(*cols).collect(), cols)
@@ -101,7 +102,7 @@ def test_priced_stream_equals_view_and_reprices_on_rate_edit(spark, sf_small, tm
     rates_dir = str(tmp_path / "dims")
     os.makedirs(rates_dir)
     for t in ("drivers", "fsc_rates", "dispatch_rates", "rates", "loads"):
-        os.link(f"{sf_small}/{t}.parquet", f"{rates_dir}/{t}.parquet")
+        shutil.copyfile(f"{sf_small}/{t}.parquet", f"{rates_dir}/{t}.parquet")
     loads = load_table(spark, sf_small, "loads")
 
     def dimensions():
@@ -163,3 +164,19 @@ def test_registered_streams_match_sql(spark, sf_medium):
                      con.execute(dashboard.MONTH_LANE_METRICS_SQL).fetchall(),
                      ["month", "pick_up_key", "drop_off_key", "row_count", "tons", "subtotal_total", "fsc_total",
                       "dispatch_fee_total", "net_total"])
+
+
+def test_arrival_order_has_no_limit_per_instant(spark):
+    # Made-up deliveries: 2,000 in one instant and more in the next microsecond.
+    rows = spark.range(2_100).select(
+        F.format_string("%05d", "id").alias("delivery_id"),
+        F.timestamp_micros(F.lit(1_775_000_000_000_000) + F.when(F.col("id") < 2_000, 0).otherwise(1)).alias("sent_at"))
+    got = live_intake.with_arrival_order(rows).orderBy("arrival_seq").collect()
+    assert [r["arrival_seq"] for r in got] == list(range(1, 2_101))
+    assert [r["delivery_id"] for r in got] == [f"{i:05d}" for i in range(2_100)]
+
+
+def test_hourly_counts_are_the_same_for_one_file_and_for_a_folder(spark, sf_small, tmp_path):
+    folder = str(tmp_path / "tables")
+    load_table(spark, sf_small, "ticket_payloads").repartition(3).write.parquet(f"{folder}/ticket_payloads.parquet")
+    assert_same_rows(streams.stream_intake_hourly(spark, folder), streams.stream_intake_hourly(spark, sf_small).collect())
