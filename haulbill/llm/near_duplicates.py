@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from haulbill.llm.text import broadcast_if_small
 from haulbill.operators.components import connected_components
-from haulbill.session import shared_dir
+from haulbill.session import stored
 
 #: Random orders and rows a band: for all sets, and for sets in buckets of many dissimilar ones.
 COARSE, FINE = (48, 4), (3360, 16)
@@ -135,7 +135,7 @@ def _still_apart(slots: DataFrame, groups: DataFrame, cheap: int | None) -> tupl
         )
         .filter("groups > 1")
     )
-    rest = grouped.join(open_, "band").checkpoint()
+    rest = stored(grouped.join(open_, "band"), "near_duplicates")
     few = rest.filter("cheap").select("band", "node", "own", "main")
     outside = few.filter("own <> main").select("band", F.col("node").alias("other"), F.col("own").alias("other_own"))
     pairs = few.join(outside, "band").filter("own <> other_own")
@@ -164,28 +164,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``kept`` marks the one document of each group that stands for it. Rows without
     an id have no ``component_id`` and are kept.
     """
-    shared_dir(docs.sparkSession)
-    signed = _signatures(docs, width).checkpoint()
+    signed = stored(_signatures(docs, width), "near_duplicates")
     known = signed.filter("n_shingles > 0 and doc_id is not null")
     nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     copies = known.select("digest", "doc_id").join(nodes.select("digest", "node"), "digest").filter("doc_id <> node")
     slots = nodes.select("node", F.explode("bands").alias("band")).distinct()
     buckets = slots.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).filter("size > 1")
-    members = slots.join(buckets, "band").filter("node <> hub").select("band", "hub", "node").checkpoint()
-    pairs = members.select("hub", "node").distinct().checkpoint()
-    sets = _sets(docs, pairs.select("node").union(pairs.select("hub")).distinct(), width).checkpoint()
-    links = _linked(pairs, sets, percent).checkpoint()
+    members = stored(slots.join(buckets, "band").filter("node <> hub").select("band", "hub", "node"), "near_duplicates")
+    pairs = stored(members.select("hub", "node").distinct(), "near_duplicates")
+    sets = stored(_sets(docs, pairs.select("node").union(pairs.select("hub")).distinct(), width), "near_duplicates")
+    links = stored(_linked(pairs, sets, percent), "near_duplicates")
     groups = connected_components(links)
     many, few = _still_apart(members, groups, CHEAP)
-    links = links.union(_linked(few.distinct(), sets, percent)).checkpoint()
+    links = stored(links.union(_linked(few.distinct(), sets, percent)), "near_duplicates")
     groups = connected_components(links)
-    fine = _fine_slots(sets, many.select("node").distinct()).checkpoint()
-    many, few = _still_apart(fine, groups, CHEAP)
-    met = many.filter("apart").select("hub", "node").union(few).distinct()
-    links = links.union(_linked(met, sets, percent)).checkpoint()
-    groups = connected_components(links)
-    _, rest = _still_apart(many, groups, None)
-    links = links.union(_linked(rest.distinct(), sets, percent)).checkpoint()
+    if not many.isEmpty():
+        fine = stored(_fine_slots(sets, many.select("node").distinct()), "near_duplicates")
+        many, few = _still_apart(fine, groups, CHEAP)
+        met = many.filter("apart").select("hub", "node").union(few).distinct()
+        links = stored(links.union(_linked(met, sets, percent)), "near_duplicates")
+        groups = connected_components(links)
+        _, rest = _still_apart(many, groups, None)
+        links = stored(links.union(_linked(rest.distinct(), sets, percent)), "near_duplicates")
     groups = connected_components(links.union(copies.select("node", "doc_id")))
     component = F.coalesce("component", "doc_id")
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
