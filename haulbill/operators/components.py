@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbill.session import shared_dir
+from haulbill.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     joins two of them, which takes a number of them logarithmic in the size of
     the largest component.
     """
-    shared_dir(links.sparkSession)
     a, b = links.columns
     ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b")
-    edges = ends.unionAll(ends.select("b", "a")).distinct().checkpoint()
+    edges = stored(ends.unionAll(ends.select("b", "a")).distinct(), "components")
     found = None
     while True:
         roots = _follow(edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root")))
@@ -32,28 +31,29 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "node", F.coalesce("root", "component").alias("component")
             )
         left, right = roots.toDF("a", "root_a"), roots.toDF("b", "root_b")
-        edges = (
+        edges = stored(
             edges.join(left, "a")
             .join(right, "b")
             .filter("root_a <> root_b")
             .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-            .distinct()
-            .checkpoint()
+            .distinct(),
+            "components",
         )
         if edges.isEmpty():
             return found
-        found = found.checkpoint()
+        found = stored(found, "components")
 
 
 def _follow(pointers: DataFrame) -> DataFrame:
     """Replace each ``root`` by the end of its chain of pointers."""
-    pointers = pointers.checkpoint()
+    pointers = stored(pointers, "components")
     while True:
         further = pointers.toDF("root", "further")
-        pointers = (
-            pointers.join(further, "root")
-            .select("a", F.col("further").alias("root"), (F.col("further") != F.col("root")).alias("moved"))
-            .checkpoint()
+        pointers = stored(
+            pointers.join(further, "root").select(
+                "a", F.col("further").alias("root"), (F.col("further") != F.col("root")).alias("moved")
+            ),
+            "components",
         )
         if pointers.filter("moved").isEmpty():
             return pointers.drop("moved")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,6 +34,17 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/haulbill/{job}/{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written to a new folder under the shared folder and read back.
+
+    Unlike a checkpoint, the result starts a plan of its own, without the
+    constraints that loops of joins would otherwise pile up in the planner.
+    """
+    path = job_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects (UTC, adaptive execution)."""
     return (
