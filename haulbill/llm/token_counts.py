@@ -14,8 +14,6 @@ tokens.
 
 from __future__ import annotations
 
-import re
-import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -63,24 +61,25 @@ def load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def unassigned() -> str:
-    """A pattern for characters that Python's Unicode table lacks; newer tables may not agree on them."""
-    free = [unicodedata.category(chr(c)) == "Cn" for c in range(sys.maxunicode + 1)]
-    edges = [c for c in range(1, len(free)) if free[c] != free[c - 1]] + [len(free)]
-    return "[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2], edges[1::2], strict=False)) + "]"
+class Recent(dict):
+    """Whether Python's Unicode table lacks a character, so that newer tables may not agree on it; looked up once."""
+
+    def __missing__(self, char: str) -> bool:
+        self[char] = unicodedata.category(char) == "Cn"
+        return self[char]
 
 
 def counter(definition: str, known: dict[str, int]):
     """A function from a text to its number of tokens."""
     tokenizer = load(definition)
-    odd = re.compile(unassigned()).search
+    recent = Recent().__getitem__
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     lengths = Lengths(tokenizer, known).__getitem__
 
     def count(text: str | None) -> int:
         if not text:
             return 0
-        if any(s in text for s in special) or not text.isascii() and odd(text):
+        if any(s in text for s in special) or not text.isascii() and any(map(recent, set(text))):
             return len(tokenizer.encode(text, add_special_tokens=False).ids)
         return sum(map(lengths, PRE_TOKEN.findall(text)))
 
