@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbill.config import BillingConfig
 from haulbill.operators import cleaning, dashboard, ingest, pricing, statements
 from haulbill.schemas import LEDGER_COLUMNS
-from haulbill.session import job_dir
+from haulbill.session import job_dir, stored
 from haulbill.sources import export, ledger as ledger_io
 from haulbill.sources.tables import load_freight_tables, load_table
 from haulbill.sources.views import register_views
@@ -59,7 +59,7 @@ def export_statement_files(spark: SparkSession, base_dir: str, out_dir: str | No
                            start: dt.date | None = None, end: dt.date | None = None,
                            truck_prefix: str = "") -> DataFrame:
     """Write every recipient's statement files and return the lines read back from them."""
-    st = _st(spark, base_dir)
+    st = stored(_st(spark, base_dir), "priced_loads")
     lines, headers = statements.build_statements(st, None, start, end, truck_prefix)
     out = out_dir or job_dir(spark, "export_statement_files")
     export.export_statements(lines, headers, out, fmt)
@@ -86,7 +86,7 @@ def billing_cycle_run(spark: SparkSession, base_dir: str, config: BillingConfig
     ingest.run_ingest_batch(spark, load_table(spark, base_dir, "tickets"), tables.drivers, tables.loads, paths, 1)
     ledger = ledger_io.read_ledger(spark, tables.loads, paths.ledger).select(*LEDGER_COLUMNS)
     priced_tables = tables.replace(loads=ledger)
-    st = pricing.statements(priced_tables, config)
+    st = stored(pricing.statements(priced_tables, config), "priced_loads")
     cleaning.review_queue(ledger).write.mode("overwrite").parquet(f"{work}/review_queue")
     lines, headers = statements.build_statements(st, truck_prefix=config.truck_prefix)
     export.export_statements(lines, headers, f"{work}/statements", "parquet")
@@ -105,7 +105,7 @@ def _billing_cycle_headers_sql() -> str:
                t.ticket_number, t.material, t.pick_up, t.drop_off, t.tons, t.ticket_image_url
         FROM tickets t JOIN ({INTAKE_STATUS_SQL}) s USING (arrival_seq)
         WHERE s.status = 'accepted'"""
-    headers = statements.STATEMENT_HEADERS_SQL.replace("FROM loads l", "FROM ledger_all l")
+    headers = statements.STATEMENT_HEADERS_SQL.replace(" loads l", " ledger_all l")
     return f"WITH ledger_all AS ({ledger}) SELECT * FROM ({headers})"
 
 

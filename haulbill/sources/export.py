@@ -4,15 +4,17 @@ Lines are range-partitioned by (recipient, line_no) and sorted within each
 partition before a ``partitionBy`` write, so every file holds the lines of one
 recipient in line order, and a recipient with many lines is spread over
 several files instead of one task. Headers go to a sibling tree with the same
-folder per recipient. Spark escapes characters such as '/' in folder names,
-and reading back with an explicit schema keeps numeric-looking names as text.
+folder per recipient. Spark escapes characters such as '/' in folder names. The
+names themselves are read from a column of the files, so empty ones stay exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from haulbill.schemas import FRACTION, MONEY, SUM_MONEY, TONS
+from haulbill.session import stored
+from haulbill.sources.text_files import CSV_OPTIONS, escape_text, restore_text
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
@@ -42,43 +44,48 @@ HEADERS_SCHEMA = T.StructType([
 ])
 
 
-# CSV keeps text exactly: no trimming, and NULL is written as \N so that empty
-# text stays apart from it.
-CSV_OPTIONS = {
-    "header": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "nullValue": "\\N",
-    "escape": '"',
-}
+# The folder of a recipient. Its fixed start keeps the folder of an empty name apart from that of NULL.
+FOLDER = "recipient_folder"
 
 
-def _writer(df: DataFrame, fmt: str):
-    w = df.write.mode("overwrite").partitionBy("statement_recipient").format(fmt)
-    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
+def _ready(df: DataFrame, schema: T.StructType, fmt: str) -> DataFrame:
+    """The columns of ``schema`` as they stand in the files, and the folder of each row."""
+    rows = df.select(*schema.fieldNames())
+    folder = F.concat(F.lit("for "), F.col("statement_recipient")).alias(FOLDER)
+    rows = rows.select("*", folder)
+    return escape_text(rows) if fmt == "csv" else rows
+
+
+def _write(df: DataFrame, path: str, fmt: str) -> None:
+    writer = df.write.mode("overwrite").partitionBy(FOLDER).format(fmt)
+    (writer.options(**CSV_OPTIONS) if fmt == "csv" else writer).save(path)
 
 
 def export_statements(lines: DataFrame, headers: DataFrame, path: str, fmt: str = "csv",
                       partitions: int | None = None) -> None:
-    """Write ``<path>/lines/statement_recipient=<r>/`` and ``<path>/headers/...`` in ``fmt``."""
+    """Write ``<path>/lines/recipient_folder=for <r>/`` and ``<path>/headers/...`` in ``fmt``.
+
+    The numbered lines are stored first, as range partitioning reads its input twice.
+    """
     fmt = fmt.lower()
     n = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    ordered = lines.repartitionByRange(n, "statement_recipient", "line_no").sortWithinPartitions(
-        "statement_recipient", "line_no")
-    _writer(ordered, fmt).save(f"{path}/lines")
-    _writer(headers.coalesce(max(1, n // 4)), fmt).save(f"{path}/headers")
+    numbered = _ready(stored(lines, "statement_lines"), LINES_SCHEMA, fmt)
+    _write(numbered.repartitionByRange(n, FOLDER, "line_no").sortWithinPartitions(FOLDER, "line_no"), f"{path}/lines", fmt)
+    _write(_ready(headers, HEADERS_SCHEMA, fmt), f"{path}/headers", fmt)
 
 
-def _reader(spark: SparkSession, schema: T.StructType, fmt: str):
-    r = spark.read.schema(schema).format(fmt)
-    return r.options(**CSV_OPTIONS) if fmt == "csv" else r
+def _read(spark: SparkSession, schema: T.StructType, path: str, fmt: str) -> DataFrame:
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        return restore_text(reader.options(**CSV_OPTIONS).load(path).select(*schema.fieldNames()))
+    return reader.load(path).select(*schema.fieldNames())
 
 
 def read_statement_lines(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Lines read back from an export, with their declared types."""
-    return _reader(spark, LINES_SCHEMA, fmt.lower()).load(f"{path}/lines")
+    return _read(spark, LINES_SCHEMA, f"{path}/lines", fmt.lower())
 
 
 def read_statement_headers(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Headers read back from an export, with their declared types."""
-    return _reader(spark, HEADERS_SCHEMA, fmt.lower()).load(f"{path}/headers")
+    return _read(spark, HEADERS_SCHEMA, f"{path}/headers", fmt.lower())

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from haulbill.schemas import DEFAULTS, SCHEMAS
+from haulbill.sources.text_files import restore_text
 
 FREIGHT_TABLES = ("drivers", "rates", "fsc_rates", "dispatch_rates", "loads")
 CAST_ERRORS = "cast_errors"
@@ -82,10 +83,12 @@ def read_table(
     fmt: str = "parquet",
     flag_errors: bool = False,
     csv_options: dict[str, object] | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
     """Read one freight table at ``path`` in ``fmt`` (parquet, csv or json).
 
-    ``csv_options`` override the CSV reader's settings (for example nullValue).
+    ``csv_options`` override the CSV reader's settings (for example nullValue, or
+    multiLine for quoted line breaks). ``escaped`` undoes ``text_files.escape_text``.
     """
     schema = SCHEMAS[table]
     fmt = fmt.lower()
@@ -100,7 +103,7 @@ def read_table(
         header = spark.read.options(**opts).option("inferSchema", False).csv(path).columns
         as_text = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         df = spark.read.schema(as_text).options(**opts).csv(path)
-        return conform_table(df, table, flag_errors)
+        return conform_table(restore_text(df) if escaped else df, table, flag_errors)
     if fmt == "json":
         return _read_json_lines(spark, path, table, flag_errors)
     raise ValueError(f"unsupported format: {fmt}")

@@ -103,26 +103,54 @@ def price_batches(loads: DataFrame, tables: FreightTables, fingerprint: str, pat
 
 
 def stream_priced_loads(loads: DataFrame, dimensions: Dimensions, paths: PricedPaths,
-                        config: BillingConfig = BillingConfig(), available_now: bool = True) -> StreamingQuery:
-    """Price every micro-batch of new ledger loads against the current tables."""
+                        config: BillingConfig = BillingConfig(), available_now: bool = True,
+                        ledger: str | None = None) -> StreamingQuery:
+    """Price every micro-batch of new loads against the current tables.
+
+    With ``ledger``, the folder of an append-only ledger, ``loads`` is that ledger's
+    stream with its ``batch_id``. Outputs then go by ledger batch: a batch of which
+    files arrive is read again as it stands and replaces what it gave before.
+    """
     spark = loads.sparkSession
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*LEDGER_COLUMNS), paths.loads, batch_id)
-        stored = spark.read.schema(LOADS).parquet(f"{paths.loads}/{BATCH_COLUMN}={batch_id}").withColumn(
-            BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        tables = dimensions()
-        price_batches(stored, tables, tables_fingerprint(tables), paths, [batch_id], config)
+    def process(batch: DataFrame, micro_batch: int) -> None:
+        if ledger is None:
+            changed = [micro_batch]
+            write_batch(batch.select(*LEDGER_COLUMNS), paths.loads, micro_batch)
+        else:
+            changed = [int(r[0]) for r in batch.select(BATCH_COLUMN).distinct().collect()]
+            _copy_batches(spark, ledger, paths, changed)
+        if changed:
+            tables = dimensions()
+            arrived = read_batches(spark, paths.loads, LOADS).where(F.col(BATCH_COLUMN).isin(changed))
+            price_batches(arrived, tables, tables_fingerprint(tables), paths, changed, config)
 
     writer = loads.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _copy_batches(spark: SparkSession, ledger: str, paths: PricedPaths, batch_ids: list[int]) -> None:
+    """Store the loads of some ledger batches as they stand now."""
+    now = read_batches(spark, ledger, LOADS).where(F.col(BATCH_COLUMN).isin(batch_ids))
+    now.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(paths.loads)
+
+
+def _drop_emptied(spark: SparkSession, ledger: str, paths: PricedPaths) -> None:
+    """Empty the outputs of ledger batches that were rewritten without rows, which no stream reports."""
+    held = read_batches(spark, ledger, LOADS).select(BATCH_COLUMN).distinct()
+    priced = spark.read.parquet(paths.versions).select(F.col(BATCH_COLUMN).cast("bigint").alias(BATCH_COLUMN))
+    for row in priced.join(held, BATCH_COLUMN, "left_anti").collect():
+        for path in (paths.loads, paths.priced, paths.metrics):
+            write_batch(spark.read.parquet(path).drop(BATCH_COLUMN).limit(0), path, row[0])
+
+
 def refresh(spark: SparkSession, dimensions: Dimensions, paths: PricedPaths,
-            config: BillingConfig = BillingConfig()) -> list[int]:
+            config: BillingConfig = BillingConfig(), ledger: str | None = None) -> list[int]:
     """Reprice the batches priced under other tables than the current ones; return their ids."""
     if not path_exists(spark, paths.versions):
         return []
+    if ledger is not None:
+        _drop_emptied(spark, ledger, paths)
     tables = dimensions()
     current = tables_fingerprint(tables)
     versions = spark.read.parquet(paths.versions)

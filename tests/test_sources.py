@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from haulbill.plans import statements
+from haulbill.sources import export
 from haulbill.sources.tables import conform_table, read_table
 
 from haulbill.operators.pricing import PRICED_LOADS_SQL
@@ -68,3 +69,18 @@ def test_views_follow_table_changes(spark, sf_small, tmp_path):
     after = spark.sql("SELECT sum(subtotal) FROM statements").first()[0]
     assert after != before
     assert_same_rows(spark.sql("SELECT * FROM statements"), duck(str(folder)).execute(PRICED_LOADS_SQL).fetchall())
+
+
+def test_statement_files_keep_every_text(spark, tmp_path):
+    # Made-up statements: an empty name, a path, digits, and text with line breaks and backslashes.
+    names = ["", "a/b", "007", " x ", "N\\A"]
+    texts = ["two\nlines", "\\N", None, "", 'back\\nslash "\r\\\n']
+    rows = [(i + 1, n, t) for n in names for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line_no long, statement_recipient string, material string")
+    headers = spark.createDataFrame([(n, n) for n in names], "statement_recipient string, header_name string")
+    fill = lambda df, schema: df.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in df.columns])
+    for fmt in ("csv", "json", "parquet"):
+        out = str(tmp_path / fmt)
+        export.export_statements(fill(lines, export.LINES_SCHEMA), fill(headers, export.HEADERS_SCHEMA), out, fmt)
+        assert_same_rows(export.read_statement_lines(spark, out, fmt).select(*lines.columns), rows)
+        assert_same_rows(export.read_statement_headers(spark, out, fmt).select(*headers.columns), [(n, n) for n in names])

@@ -75,6 +75,6 @@ def test_billing_cycle_headers_match_sql(spark, sf_medium):
                t.ticket_number, t.material, t.pick_up, t.drop_off, t.tons, t.ticket_image_url
         FROM tickets t JOIN ({INTAKE_STATUS_SQL}) s USING (arrival_seq)
         WHERE s.status = 'accepted'""")
-    sql = ops.STATEMENT_HEADERS_SQL.replace("FROM loads l", "FROM ledger_all l")
-    assert sql.count("ledger_all") == 2
+    sql = ops.STATEMENT_HEADERS_SQL.replace(" loads l", " ledger_all l")
+    assert sql.count("ledger_all") == 3
     assert_same_rows(statements.billing_cycle_run(spark, sf_medium), con.execute(sql).fetchall())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from haulbill.operators import dashboard, ingest, pricing
 from haulbill.plans import intake, streams
-from haulbill.plans import streams
-from haulbill.schemas import LOADS, TICKET_PAYLOADS, TICKETS
+from haulbill.schemas import LEDGER_COLUMNS, LOADS, TICKET_PAYLOADS, TICKETS
+from haulbill.sources.ledger import append_loads, batch_schema, read_batches
 from haulbill.sources.payloads import parse_ticket_payloads
 from haulbill.sources.tables import load_freight_tables, load_table
 from haulbill.streaming import intake as live_intake, payload_metrics
@@ -180,3 +180,26 @@ def test_hourly_counts_are_the_same_for_one_file_and_for_a_folder(spark, sf_smal
     folder = str(tmp_path / "tables")
     load_table(spark, sf_small, "ticket_payloads").repartition(3).write.parquet(f"{folder}/ticket_payloads.parquet")
     assert_same_rows(streams.stream_intake_hourly(spark, folder), streams.stream_intake_hourly(spark, sf_small).collect())
+
+
+def test_a_rewritten_ledger_batch_replaces_its_earlier_sums(spark, sf_small, tmp_path):
+    tables = load_freight_tables(spark, sf_small)
+    ledger, paths = str(tmp_path / "ledger"), live_pricing.PricedPaths(str(tmp_path / "run"))
+
+    def run():
+        stream = file_stream(spark, ledger, batch_schema(LOADS))
+        run_to_end(live_pricing.stream_priced_loads(stream, lambda: tables, paths, ledger=ledger))
+        live_pricing.refresh(spark, lambda: tables, paths, ledger=ledger)
+        view = pricing.statements(tables.replace(loads=read_batches(spark, ledger, LOADS).select(*LEDGER_COLUMNS)))
+        assert_same_rows(live_pricing.priced_rows(spark, paths), view.collect())
+        columns = live_pricing.METRIC_KEYS + live_pricing.METRIC_SUMS
+        sums = live_pricing.dashboard_metrics(spark, paths)
+        assert_same_rows(sums, dashboard.month_lane_metrics(view).select(*columns).collect(), columns)
+
+    append_loads(tables.loads.where("load_id % 2 = 0"), ledger, 1)
+    append_loads(tables.loads.where("load_id % 2 = 1"), ledger, 2)
+    run()
+    append_loads(tables.loads.where("load_id % 4 = 0"), ledger, 1)
+    run()
+    append_loads(tables.loads.limit(0), ledger, 2)
+    run()
