@@ -35,10 +35,23 @@ def symbols(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit("[#*$%&|<>]")), F.lit(0)).cast("long")
 
 
+def _lines(text: Column) -> Column:
+    """Lines with a word."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+    return bind(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+
+
+def _made_of_repeats(lines: Column) -> Column:
+    """More than 30 % of the characters are in lines that equal an earlier line.
+
+    Lines count by their length, so a short line that comes twice doesn't weigh against a long text.
+    """
+    chars = lambda x: F.length(F.array_join(x, ""))
+    return 10 * (chars(lines) - chars(F.array_distinct(lines))) > 3 * chars(lines)
 
 
 def repeated_words(text: Column) -> Column:
@@ -76,7 +89,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "few_words": lambda t: F.size(words(t)) < MIN_WORDS,
     "repeated_words": lambda t: bind(words(t), lambda w: 100 * _repeated(w) > 20 * F.size(w)),
     "symbols": lambda t: 5 * symbols(t) > F.size(words(t)),
-    "repeated_lines": lambda t: 10 * repeated_lines(t) > 3 * F.size(F.split(t, "\n")),
+    "repeated_lines": lambda t: bind(_lines(t), _made_of_repeats),
     "long_words": lambda t: word_chars(t) > 15 * F.size(words(t)),
     "shouted": _shouted,
 }

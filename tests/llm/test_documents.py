@@ -198,3 +198,14 @@ def test_quality_measures_and_verdicts(docs, empty):
     good = quality.keep_good(docs)
     assert good.columns == docs.columns and {r.doc_id for r in good.collect()} >= {10, None}
     assert quality.quality_report(empty).count() == 0
+
+
+def test_a_short_line_that_comes_twice_does_not_reject_a_long_text(spark):
+    # Made-up texts: the second consists of one short line over and over.
+    prose = " ".join(f"load{i} left" for i in range(60))
+    rows = [(1, f"Haul notes\n{prose}\nHaul notes"), (2, "\n".join(["Haul notes"] * 9 + [prose[:60]]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    broken = {r.doc_id: r.broken for r in texts.select("doc_id", quality.RULES["repeated_lines"](F.col("text")).alias("broken")).collect()}
+    assert broken == {1: False, 2: True}
+    assert [r.doc_id for r in quality.keep_good(texts).collect()] == [1]
+    assert {r.doc_id: r.kept for r in quality.quality_report(texts).collect()} == {1: True, 2: False}
