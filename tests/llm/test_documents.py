@@ -209,3 +209,16 @@ def test_a_short_line_that_comes_twice_does_not_reject_a_long_text(spark):
     assert broken == {1: False, 2: True}
     assert [r.doc_id for r in quality.keep_good(texts).collect()] == [1]
     assert {r.doc_id: r.kept for r in quality.quality_report(texts).collect()} == {1: True, 2: False}
+
+
+def test_accounts_are_found_whatever_follows_them(spark):
+    # Well-known example accounts in made-up sentences.
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "FR1420041010050500013M02606"]
+    texts = [f"{a}{after}" for a in accounts for after in (" BIC: COBADEFF", " 2500 EUR", " " + accounts[0], ".", "")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in pii.find_personal_data(rows).collect():
+        account = accounts[r.doc_id // 5]
+        want = [f"iban:0:{len(account)}"] + [f"iban:{len(account) + 1}:{len(account) + 23}"] * (r.doc_id % 5 == 2)
+        assert [s for s in r.spans.split(",") if s.startswith("iban")] == want
+    clean = {r.doc_id: r.text for r in pii.redact_documents(rows.filter("doc_id < 3")).collect()}
+    assert clean == {0: "[IBAN] BIC: COBADEFF", 1: "[IBAN] 2500 EUR", 2: "[IBAN] [IBAN]"}
