@@ -4,8 +4,9 @@ Six kinds are searched, each from left to right without overlaps: e-mail
 addresses, IPv4 addresses, payment cards (Luhn), phone numbers, bank accounts
 (IBAN, mod-97) and social security numbers. A match that fails its check is
 dropped. The score starts at 0.5; a passed checksum adds 0.4 and a context word
-in the 40 characters before the span, back to the last match at most, adds 0.3. Bank accounts and social security
-numbers count from a score of 0.8 on, so the latter need a context word.
+in the 40 characters before the span adds 0.3, also if other matches stand
+between them, as in a list. Bank accounts and social security numbers count from
+a score of 0.8 on, so the latter need a context word.
 
 Each pattern starts only where a match can start and never gives characters
 back, so the time is linear in the text even for long runs of digits or letters.
@@ -143,8 +144,21 @@ def _pieces(text: Column, kind: Kind) -> Column:
     return F.split(F.regexp_replace(free, kind.pattern, f"{MARK}$0{MARK}"), MARK)
 
 
+def _tail(text: Column) -> Column:
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
+def _before(tails: Column, i: Column) -> Column:
+    """The text before piece ``i``, as far as context counts, from the tails of all pieces.
+
+    A match has two characters at least, so ``CONTEXT_CHARS`` pieces always reach far enough.
+    """
+    first = F.greatest(i - CONTEXT_CHARS + 1, F.lit(1))
+    return _tail(F.array_join(F.slice(tails, first, F.least(i, F.lit(CONTEXT_CHARS))), ""))
+
+
 def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
+    near = F.lower(before).rlike(kind.context)
     return F.lit(0.9 if kind.checksum else 0.5) + F.when(near, 0.3).otherwise(0.0)
 
 
@@ -179,19 +193,22 @@ def spans(text: Column, kind: Kind) -> Column:
     """Array of (start, end, score) of one kind, in code points, the end exclusive."""
 
     def found(pieces: Column) -> Column:
-        def listed(starts: Column) -> Column:
+        def listed(starts: Column, tails: Column) -> Column:
             one = lambda i: F.when(
-                _holds(kind, F.get(pieces, i), F.get(pieces, i - 1)),
+                _holds(kind, F.get(pieces, i), _before(tails, i)),
                 F.struct(
                     F.get(starts, i).alias("start"),
                     (F.get(starts, i) + F.length(F.get(pieces, i))).alias("end"),
-                    _score(kind, F.get(pieces, i - 1)).alias("score"),
+                    _score(kind, _before(tails, i)).alias("score"),
                 ),
             )
             return F.filter(F.transform(F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)), one), lambda s: s.isNotNull())
 
         none = F.array().cast("array<struct<start:int,end:int,score:double>>")
-        return F.when(F.size(pieces) < 3, none).otherwise(bind(bind(F.transform(pieces, F.length), _starts), listed))
+        starts = bind(F.transform(pieces, F.length), _starts)
+        return F.when(F.size(pieces) < 3, none).otherwise(
+            bind(F.transform(pieces, _tail), lambda tails: bind(starts, lambda s: listed(s, tails)))
+        )
 
     return bind(_pieces(text, kind), found)
 
@@ -218,8 +235,11 @@ def _redactor(kind: Kind) -> Callable[[Column], Column]:
     """What replaces the spans of one kind in a text."""
 
     def hide(pieces: Column) -> Column:
-        counts = lambda p, i: (i % 2 == 1) & _holds(kind, p, F.get(pieces, i - 1))
-        return F.transform(pieces, lambda p, i: F.when(counts(p, i), F.lit(f"[{kind.name.upper()}]")).otherwise(p))
+        def hidden(tails: Column) -> Column:
+            counts = lambda p, i: (i % 2 == 1) & _holds(kind, p, _before(tails, i))
+            return F.transform(pieces, lambda p, i: F.when(counts(p, i), F.lit(f"[{kind.name.upper()}]")).otherwise(p))
+
+        return bind(F.transform(pieces, _tail), hidden)
 
     def replaced(text: Column) -> Column:
         joined = F.array_join(bind(_pieces(text, kind), hide), "")

@@ -164,7 +164,7 @@ def test_personal_data_is_confirmed_and_redacted(spark, empty):
     found = [s.split(":") for s in one.spans.split(",")]
     said = [(k, text[int(a) : int(b)]) for k, a, b in found]
     assert said == [("email", "a@b.com"), ("email", "_x@y.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"),
-                    ("phone", "+1 (555) 123-4567"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789")]
+                    ("phone", "+1 (555) 123-4567"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789"), ("ssn", "123-45-6789")]
     assert one.base_sha256 == hashlib.sha256(",".join(one.spans.split(",")[:5]).encode()).hexdigest()
     assert len(one.scores) == len(found) and all(got[i].spans == "" for i in (2, 3, 4))
     clean = {r.doc_id: r.text for r in pii.redact_documents(rows).collect()}
@@ -222,3 +222,13 @@ def test_accounts_are_found_whatever_follows_them(spark):
         assert [s for s in r.spans.split(",") if s.startswith("iban")] == want
     clean = {r.doc_id: r.text for r in pii.redact_documents(rows.filter("doc_id < 3")).collect()}
     assert clean == {0: "[IBAN] BIC: COBADEFF", 1: "[IBAN] 2500 EUR", 2: "[IBAN] [IBAN]"}
+
+
+def test_context_reaches_across_earlier_matches(spark):
+    # Made-up numbers. The last one stands too far from the word that gives the context.
+    text = "ssn 123-45-6789, 987-65-4321,555-44-3333; " + "x" * 20 + " 222-33-4444"
+    rows = spark.createDataFrame([(1, text), (2, "987-65-4321, 123-45-6789")], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in pii.find_personal_data(rows).collect()}
+    assert got == {1: "ssn:4:15,ssn:17:28,ssn:29:40", 2: ""}
+    clean = {r.doc_id: r.text for r in pii.redact_documents(rows).collect()}
+    assert clean == {1: "ssn [SSN], [SSN],[SSN]; " + "x" * 20 + " 222-33-4444", 2: "987-65-4321, 123-45-6789"}
