@@ -66,7 +66,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """Every document as the piece ids of one sampled segmentation."""
-    return segmentation.sample_segmentations(docs, tokenizer_file("piece_bpe_32k.model"), k=1).select(
-        "doc_id", F.col("ids").alias("piece_ids"), "exact"
+    """Every document as the piece ids of its sampled segmentations, with what is needed to weight them."""
+    return segmentation.sample_segmentations(docs, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", "sample", F.col("ids").alias("piece_ids"), "log_inclusion", "exact"
     )

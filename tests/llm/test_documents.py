@@ -19,6 +19,7 @@ from haulbill.llm import (
     near_duplicates,
     pii,
     quality,
+    queries,
     repeats,
     segmentation,
     sharding,
@@ -232,3 +233,9 @@ def test_context_reaches_across_earlier_matches(spark):
     assert got == {1: "ssn:4:15,ssn:17:28,ssn:29:40", 2: ""}
     clean = {r.doc_id: r.text for r in pii.redact_documents(rows).collect()}
     assert clean == {1: "ssn [SSN], [SSN],[SSN]; " + "x" * 20 + " 222-33-4444", 2: "987-65-4321, 123-45-6789"}
+
+
+def test_encoding_gives_several_weighted_samples(docs):
+    rows = queries.encode_documents(docs.filter("doc_id in (1, 10)")).collect()
+    assert sorted((r.doc_id, r.sample) for r in rows) == [(1, 1), (1, 2), (10, 1), (10, 2)]
+    assert len({r.piece_ids for r in rows}) == 4 and all(r.exact and r.log_inclusion <= 0 for r in rows)
