@@ -1,7 +1,9 @@
 """Benchmark decontamination: short test items found inside long documents.
 
 Texts are lower-cased and cut into shingles of five words. An item counts as
-leaked into a document that holds at least 80 % of its distinct shingles.
+leaked into a document that holds at least 80 % of its distinct shingles. An item
+of one to four words is a single shingle, looked up among the document's windows
+of the same width.
 
 The search compares the long side with small sketches of the short side. Items
 are partitioned by size. Those of up to ``SKETCH`` shingles keep all of them;
@@ -11,9 +13,8 @@ become a candidate, so that an item held to 80 % is missed with a probability
 under one in a million. Candidates are then verified on the whole shingle sets.
 
 Containment doesn't depend on the length of a document, so books are searched
-as reliably as notes. Items of fewer than five words have no shingle and match
-nothing. NULL and empty texts hold nothing. Documents are told apart by id and
-text, so rows without an id are judged too.
+as reliably as notes. NULL and empty texts hold nothing and match nothing.
+Documents are told apart by id and text, so rows without an id are judged too.
 """
 
 from __future__ import annotations
@@ -29,9 +30,22 @@ SKETCH = 16
 LARGE_ITEM_HITS = 4
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of a text's five-word windows, repeats included."""
-    return bind(words(F.lower(text)), lambda w: window_hashes(w, WIDTH))
+def _shingles(text: Column, widths: list[int]) -> Column:
+    """Hashes of a text's windows of each width, repeats included."""
+    return bind(words(F.lower(text)), lambda w: F.concat(*[window_hashes(w, n) for n in widths]))
+
+
+def _item_shingles(text: Column, widths: list[int]) -> Column:
+    """Hashes of an item's five-word windows, or of the whole item if it is shorter."""
+
+    def cut(words_: Column) -> Column:
+        hashes = window_hashes(words_, WIDTH)
+        for n in widths:
+            if n < WIDTH:
+                hashes = F.when(F.size(words_) == n, window_hashes(words_, n)).otherwise(hashes)
+        return hashes
+
+    return bind(words(F.lower(text)), cut)
 
 
 def _needed(size: Column) -> Column:
@@ -42,8 +56,10 @@ def _needed(size: Column) -> Column:
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and an item leaked into it: ``doc_id``, ``text_hash``, ``item_id``,
     ``n_item_shingles`` and ``n_shared``."""
+    sizes = benchmark.select(F.size(words(F.lower(F.col("text")))).alias("n")).filter(F.col("n").between(1, WIDTH - 1))
+    widths = [WIDTH, *sorted(r.n for r in sizes.distinct().collect())]
     items = (
-        benchmark.select("item_id", F.array_distinct(_shingles(F.col("text"))).alias("all"))
+        benchmark.select("item_id", F.array_distinct(_item_shingles(F.col("text"), widths)).alias("all"))
         .filter(F.size("all") > 0)
         .select("item_id", "all", F.size("all").alias("n_item_shingles"))
         .distinct()
@@ -55,7 +71,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.explode(F.slice(F.sort_array("all"), 1, SKETCH)).alias("shingle"),
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    held = texts.select("doc_id", "text_hash", F.explode(F.array_distinct(_shingles(F.col("text")))).alias("shingle"))
+    held = texts.select("doc_id", "text_hash", F.explode(F.array_distinct(_shingles(F.col("text"), widths))).alias("shingle"))
     suspects = (
         held.join(broadcast_if_small(sketches), "shingle")
         .groupBy("doc_id", "text_hash", "item_id")
@@ -67,7 +83,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same = texts["doc_id"].eqNullSafe(F.col("_doc")) & (texts["text_hash"] == F.col("_hash"))
     again = texts.join(suspects, same, "left_semi")
     return (
-        again.select("doc_id", "text_hash", F.explode(F.array_distinct(_shingles(F.col("text")))).alias("shingle"))
+        again.select("doc_id", "text_hash", F.explode(F.array_distinct(_shingles(F.col("text"), widths))).alias("shingle"))
         .join(broadcast_if_small(whole), "shingle")
         .groupBy("doc_id", "text_hash", "item_id", "n_item_shingles")
         .agg(F.count_distinct("shingle").alias("n_shared"))

@@ -123,9 +123,9 @@ def test_language_model_counts_and_beats_its_base_on_held_out_text(spark, docs,
 def test_short_items_are_found_inside_long_documents(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE), (2, "not in any of these documents at all"), (3, "two words"), (4, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()}
-    assert got == {(10, 1), (12, 1), (None, 1)}
+    assert got == {(10, 1), (12, 1), (None, 1), (8, 3), (14, 3)}
     clean = decontaminate.drop_leaked(docs, items)
-    assert clean.columns == docs.columns and clean.count() == len(ROWS) - 3
+    assert clean.columns == docs.columns and clean.count() == len(ROWS) - 6
     assert decontaminate.leaks(empty, items).count() == 0 and decontaminate.leaks(docs, items.limit(0)).count() == 0
 
 
@@ -239,3 +239,12 @@ def test_encoding_gives_several_weighted_samples(docs):
     rows = queries.encode_documents(docs.filter("doc_id in (1, 10)")).collect()
     assert sorted((r.doc_id, r.sample) for r in rows) == [(1, 1), (1, 2), (10, 1), (10, 2)]
     assert len({r.piece_ids for r in rows}) == 4 and all(r.exact and r.log_inclusion <= 0 for r in rows)
+
+
+def test_items_of_one_to_four_words_are_found(spark):
+    texts = spark.createDataFrame([(1, "the scale house opens at six"), (2, "The house scale"), (3, "Scale"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame(
+        [(1, "scale"), (2, "Scale house"), (3, "the scale house"), (4, "house opens at six"), (5, "opens at seven"), (6, "")], "item_id long, text string"
+    )
+    got = sorted((r.doc_id, r.item_id, r.n_item_shingles, r.n_shared) for r in decontaminate.leaks(texts, items).collect())
+    assert got == [(1, 1, 1, 1), (1, 2, 1, 1), (1, 3, 1, 1), (1, 4, 1, 1), (2, 1, 1, 1), (3, 1, 1, 1)]
