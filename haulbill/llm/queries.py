@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbill.llm import decontaminate, language_model, near_duplicates, pii, quality, repeats, segmentation, sharding, token_counts
+from haulbill.llm import (
+    decontaminate,
+    fill_middle,
+    language_model,
+    near_duplicates,
+    page_text,
+    pii,
+    quality,
+    repeats,
+    segmentation,
+    sharding,
+    token_counts,
+    whitening,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +78,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(_documents(spark, folder))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight strongest uncorrelated components."""
+    return whitening.whitening_report(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.page_text_report(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """A fill-in-the-middle example of every document."""
+    return fill_middle.fill_in_middle_report(_documents(spark, folder))
+
+
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Every document as the piece ids of its sampled segmentations, with what is needed to weight them."""
     return segmentation.sample_segmentations(docs, tokenizer_file("piece_bpe_32k.model")).select(
