@@ -11,10 +11,10 @@ all but three of a million cases, and is then compared on its full sets.
 Copies are grouped first, by a digest of the set, and are one node from then on.
 Within a band's bucket every node is compared with the least one only, which joins
 a group of thousands at one comparison a node. Buckets that this leaves in several
-groups are compared across them if that takes few pairs. Nodes of the others, such
-as documents that share a long passage, get finer bands of sixteen values, which only
-very similar sets share; there, what the least node leaves in several groups is
-compared across them in full. So no link is lost.
+groups are compared across them, but only where a pair can still reach the threshold:
+how many shingles few or no others have bounds the similarity before any two sets are
+read. Documents that share a long passage, or copies that drifted too far from the rest
+of their group, drop out there. No link is lost.
 
 Words are split at ASCII white space and A-Z are lower-cased. A text with fewer
 words than a shingle is one shingle. NULL and empty texts, and rows without an
@@ -35,11 +35,14 @@ from haulbill.llm.text import broadcast_if_small
 from haulbill.operators.components import connected_components
 from haulbill.session import stored
 
-#: Random orders and rows a band: for all sets, and for sets in buckets of many dissimilar ones.
-COARSE, FINE = (48, 4), (3360, 16)
-CHEAP = 8
+#: Random orders, and values a band.
+ORDERS, ROWS = 48, 4
+#: Comparisons with one hub that a task takes at a time.
+HUB_SHARE = 256
+#: Sets that have a rare shingle at most, and cells in which frequent ones are counted.
+RARE, CELLS = 8, 32
 _RANDOM = np.random.Generator(np.random.PCG64(2024))
-MULTIPLIERS = _RANDOM.integers(0, 2**31, max(COARSE[0], FINE[0]), np.uint32) * np.uint32(2) + np.uint32(1)
+MULTIPLIERS = _RANDOM.integers(0, 2**31, ORDERS, np.uint32) * np.uint32(2) + np.uint32(1)
 WEIGHTS = _RANDOM.integers(0, 2**63, 32, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,17 +64,17 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(_mix(joined))
 
 
-def band_keys(hashes: np.ndarray, orders: int, rows: int) -> np.ndarray:
+def band_keys(hashes: np.ndarray) -> np.ndarray:
     """The bands of a set's min-max signature, one 64-bit key each."""
     high = (hashes >> np.uint64(32)).astype(np.uint32)
-    least, greatest = np.full(orders, 2**32 - 1, np.uint32), np.zeros(orders, np.uint32)
+    least, greatest = np.full(ORDERS, 2**32 - 1, np.uint32), np.zeros(ORDERS, np.uint32)
     for at in range(0, len(high), 1024):
-        drawn = MULTIPLIERS[:orders, None] * high[at : at + 1024]
+        drawn = MULTIPLIERS[:, None] * high[at : at + 1024]
         np.minimum(least, drawn.min(axis=1), out=least)
         np.maximum(greatest, drawn.max(axis=1), out=greatest)
-    values = np.concatenate((least, greatest)).reshape(-1, rows).astype(np.uint64)
+    values = np.concatenate((least, greatest)).reshape(-1, ROWS).astype(np.uint64)
     place = np.arange(1, len(values) + 1, dtype=np.uint64) * WEIGHTS[-1]
-    return _mix((values * WEIGHTS[:rows]).sum(axis=1, dtype=np.uint64) + place)
+    return _mix((values * WEIGHTS[:ROWS]).sum(axis=1, dtype=np.uint64) + place)
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -80,7 +83,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (shingles(t.as_py(), width) for t in batch.column(1))
-            rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s, *COARSE).view(np.int64)) if len(s) else (0, None, None) for s in sets]
+            rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), band_keys(s).view(np.int64)) if len(s) else (0, None, None) for s in sets]
             sizes, digests, bands = zip(*rows, strict=True) if rows else ((), (), ())
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "bands"])
@@ -104,58 +107,61 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``hub``, ``node``) whose full sets are similar enough."""
-    other = sets.toDF("hub", "hub_hashes")
+    """The pairs (``hub``, ``node``) whose full sets are similar enough.
+
+    A hub that meets many nodes gets one copy of its set for every ``HUB_SHARE`` of them.
+    """
+    share = F.pmod(F.xxhash64("node"), F.col("shares")).alias("share")
+    hubs = stored(pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / HUB_SHARE).alias("shares")), "near_duplicates")
+    copies = sets.toDF("hub", "hub_hashes").join(hubs, "hub").select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "hub_hashes")
     shared = F.size(F.array_intersect("hashes", "hub_hashes"))
-    compared = pairs.join(sets, "node").join(other, "hub").select(
-        "hub", "node", shared.alias("shared"), (F.size("hashes") + F.size("hub_hashes")).alias("both")
-    )
+    met = pairs.join(hubs, "hub").select("hub", "node", share).join(sets, "node").join(copies, ["hub", "share"])
+    compared = met.select("hub", "node", shared.alias("shared"), (F.size("hashes") + F.size("hub_hashes")).alias("both"))
     return compared.filter(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("hub", "node")
 
 
-def _still_apart(slots: DataFrame, groups: DataFrame, cheap: int | None) -> tuple[DataFrame, DataFrame]:
-    """What is left to compare in buckets (``band``, ``node``) that hold several groups.
+def _still_apart(slots: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``hub``, ``node``) of different groups that could be similar enough.
 
-    Where comparing all nodes across groups takes at most ``cheap`` pairs a node
-    (None: always), these pairs come second. Other buckets come first, each node with
-    the least one as ``hub``; ``apart`` marks the nodes outside the hub's group.
+    Only nodes in buckets (``band``, ``node``) of several groups are looked at. A pair
+    needs (100 + percent) * shared >= percent * (sum of both sizes). Either its sets share
+    a rare shingle, one that at most ``RARE`` of the nodes have; these pairs meet on it.
+    Or all that they share is frequent. Then they meet in their bucket, where frequent
+    shingles counted in ``CELLS`` cells tell how many they share at most.
     """
     own = groups.select("node", F.col("component").alias("own"))
     grouped = slots.select("band", "node").join(own, "node", "left").withColumn("own", F.coalesce("own", "node"))
-    size, same = F.sum("n"), F.sum(F.col("n") * F.col("n"))
-    open_ = (
-        grouped.groupBy("band", "own")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"))
-        .groupBy("band")
-        .agg(
-            (F.lit(True) if cheap is None else size * size - same <= 2 * cheap * size).alias("cheap"),
-            F.count(F.lit(1)).alias("groups"),
-            F.max_by("own", F.struct("n", "own")).alias("main"),
-            F.min(F.struct("least", "own")).alias("hub"),
-        )
-        .filter("groups > 1")
-    )
-    rest = stored(grouped.join(open_, "band"), "near_duplicates")
-    few = rest.filter("cheap").select("band", "node", "own", "main")
-    outside = few.filter("own <> main").select("band", F.col("node").alias("other"), F.col("own").alias("other_own"))
-    pairs = few.join(outside, "band").filter("own <> other_own")
-    many = rest.filter(~F.col("cheap"))
-    return (
-        many.select("band", F.col("hub.least").alias("hub"), "node", (F.col("own") != F.col("hub.own")).alias("apart")),
-        pairs.select(F.least("node", "other").alias("hub"), F.greatest("node", "other").alias("node")),
+    several = grouped.groupBy("band").agg(F.min("own").alias("a"), F.max("own").alias("b")).filter("a < b").select("band")
+    apart = stored(grouped.join(several, "band"), "near_duplicates")
+    held = sets.join(apart.select("node", "own").distinct(), "node").select("node", "own", F.size("hashes").alias("size"), F.explode("hashes").alias("hash"))
+    holders = held.groupBy("hash").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    held = stored(held.join(holders, "hash"), "near_duplicates")
+
+    room = lambda shared: F.floor((100 + percent) * shared / percent) - F.col("size")
+    frequent, cell = F.col("holders") > RARE, F.pmod("hash", F.lit(CELLS))
+    nodes = stored(
+        held.groupBy("node", "own", "size").agg(
+            room(F.count(F.lit(1))).alias("room"),
+            room(F.count_if(frequent)).alias("frequent_room"),
+            F.array(*[F.count_if(frequent & (cell == i)).cast("int") for i in range(CELLS)]).alias("cells"),
+        ),
+        "near_duplicates",
     )
 
+    def met(rows: DataFrame, key: str, room: str) -> DataFrame:
+        other = rows.select(*[F.col(c).alias(c if c == key else f"other_{c}") for c in rows.columns])
+        fits = (F.col("own") < F.col("other_own")) & (F.col(room) >= F.col("other_size")) & (F.col(f"other_{room}") >= F.col("size"))
+        if "cells" in rows.columns:
+            shared = F.aggregate(F.zip_with("cells", "other_cells", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+            fits = fits & ((100 + percent) * shared >= percent * (F.col("size") + F.col("other_size")))
+        pairs = rows.join(other, (rows[key] == other[key]) & fits)
+        return pairs.select(F.least("node", "other_node").alias("hub"), F.greatest("node", "other_node").alias("node"))
 
-def _fine_slots(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``band`` by the finer bands."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bands = [band_keys(np.array(h.as_py(), np.int64).view(np.uint64), *FINE).view(np.int64) for h in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bands, pa.list_(pa.int64()))], ["node", "bands"])
-
-    signed = sets.join(nodes, "node", "left_semi").mapInArrow(sign, "node long, bands array<long>")
-    return signed.select("node", F.explode("bands").alias("band")).distinct()
+    rare = held.filter(~frequent).select("hash", "node").join(nodes.select("node", "own", "size", "room"), "node")
+    in_bucket = apart.select("band", "node").join(nodes.drop("room"), "node")
+    least = nodes.join(apart.select("band", "node"), "node").groupBy("band").agg(F.min("size").alias("least"))
+    able = in_bucket.join(least, "band").filter("frequent_room >= least").drop("least")
+    return met(rare, "hash", "room").union(met(able, "band", "frequent_room")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,26 +172,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = stored(_signatures(docs, width), "near_duplicates")
     known = signed.filter("n_shingles > 0 and doc_id is not null")
-    nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    copies = known.select("digest", "doc_id").join(nodes.select("digest", "node"), "digest").filter("doc_id <> node")
+    nodes = known.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies"))
+    copied = broadcast_if_small(nodes.filter("copies > 1").select("digest", "node"))
+    copies = known.select("digest", "doc_id").join(copied, "digest").filter("doc_id <> node")
     slots = nodes.select("node", F.explode("bands").alias("band")).distinct()
     buckets = slots.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).filter("size > 1")
     members = stored(slots.join(buckets, "band").filter("node <> hub").select("band", "hub", "node"), "near_duplicates")
     pairs = stored(members.select("hub", "node").distinct(), "near_duplicates")
     sets = stored(_sets(docs, pairs.select("node").union(pairs.select("hub")).distinct(), width), "near_duplicates")
     links = stored(_linked(pairs, sets, percent), "near_duplicates")
-    groups = connected_components(links)
-    many, few = _still_apart(members, groups, CHEAP)
-    links = stored(links.union(_linked(few.distinct(), sets, percent)), "near_duplicates")
-    groups = connected_components(links)
-    if not many.isEmpty():
-        fine = stored(_fine_slots(sets, many.select("node").distinct()), "near_duplicates")
-        many, few = _still_apart(fine, groups, CHEAP)
-        met = many.filter("apart").select("hub", "node").union(few).distinct()
-        links = stored(links.union(_linked(met, sets, percent)), "near_duplicates")
-        groups = connected_components(links)
-        _, rest = _still_apart(many, groups, None)
-        links = stored(links.union(_linked(rest.distinct(), sets, percent)), "near_duplicates")
+    more = stored(_still_apart(members, connected_components(links), sets, percent), "near_duplicates")
+    links = links.union(_linked(more, sets, percent))
     groups = connected_components(links.union(copies.select("node", "doc_id")))
     component = F.coalesce("component", "doc_id")
     return signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -196,4 +193,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, with all its columns; repeated rows count once."""
     dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(F.col("doc_id").alias("_again"))
+    if ids.isEmpty():
+        return kept
+    # Only rows that share their id are compared by text.
+    again = kept["doc_id"].eqNullSafe(ids["_again"])
+    return kept.join(ids, again, "left_anti").unionByName(kept.join(ids, again, "left_semi").dropDuplicates(["doc_id", "text"]))
