@@ -27,6 +27,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,9 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Probabilities are whole multiples of 1 / GRID, which keeps every draw exact.
 GRID = 1 << 24
-CHUNK_CHARS = 2_000_000
+#: So are log probabilities of 1 / LOG_GRID, so that their sums don't depend on what is summed with them.
+LOG_GRID = 1 << 26
+CHUNK_CHARS, KEPT_STATES = 2_000_000, 3_000_000
 ROW_TYPE = "doc_id long, sample int, ids binary, log_prob double, log_inclusion double, exact boolean"
 
 
@@ -59,11 +63,19 @@ class Model:
         self.written = [t.encode() for t in text]
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
-        by_length: dict[int, list[tuple[int, int, float]]] = {}
-        for i, score in zip(usable, scores, strict=True):
-            by_length.setdefault(len(text[i]), []).append((_hashed(text[i]), i, score))
-        #: By length: sorted hashes of the pieces, their ids and log probabilities.
-        self.tables = {n: tuple(map(np.array, zip(*sorted(rows), strict=True))) for n, rows in sorted(by_length.items())}
+        by_length: dict[int, dict[int, tuple[int, float]]] = {}
+        for i, score in zip(usable, scores.tolist(), strict=True):
+            value = 0
+            for n, c in enumerate(text[i], 1):
+                value = (value * int(FACTOR) + ord(c)) % 2**64
+                by_length.setdefault(n, {}).setdefault(value, (-1, 0.0))
+            by_length[len(text[i])][value] = (i, score)
+        #: By length: sorted hashes of the pieces' beginnings, with id and log probability of those that are pieces.
+        self.tables = []
+        for _, found in sorted(by_length.items()):
+            keys = np.array(sorted(found), np.uint64)
+            ids, log_p = zip(*map(found.__getitem__, keys.tolist()), strict=True)
+            self.tables.append((keys, np.array(ids), np.array(log_p)))
 
     def matches(self, chars: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every piece found in ``chars``, long ones first: position, length, id and log probability.
@@ -71,143 +83,243 @@ class Model:
         ``room`` has the characters left in the word at each position.
         """
         found, at, hashes = [], np.arange(len(chars)), np.zeros(len(chars), np.uint64)
-        for n in range(1, max(self.tables) + 1):
-            fits = room[at] >= n
-            at, hashes = at[fits], hashes[fits]
+        for n, (keys, ids, scores) in enumerate(self.tables, 1):
             hashes = hashes * FACTOR + chars[at + n - 1]
-            if n in self.tables:
-                keys, ids, scores = self.tables[n]
-                slot = np.searchsorted(keys, hashes).clip(0, len(keys) - 1)
-                hit = keys[slot] == hashes
-                found.append((at[hit], np.full(int(hit.sum()), n), ids[slot[hit]], scores[slot[hit]]))
+            slot = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            begun = keys[slot] == hashes
+            piece = np.flatnonzero(begun & (ids[slot] >= 0))
+            found.append((at[piece], np.full(len(piece), n), ids[slot[piece]], scores[slot[piece]]))
             if n == 1:
-                lacking = np.setdiff1d(at, found[0][0] if found else at[:0], assume_unique=True)
+                lacking = np.setdiff1d(at, at[piece], assume_unique=True)
                 found.append((lacking, np.ones(len(lacking), int), self.size + chars[lacking].astype(int), np.full(len(lacking), self.fallback)))
+            on = np.flatnonzero(begun & (room[at] > n))
+            at, hashes = at[on], hashes[on]
         return tuple(map(np.concatenate, zip(*found[::-1], strict=True)))
 
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Odd numbers that keep the draws of steps, words and rounds apart.
+STEP, WORD, ROUND, ONE = (np.uint64(n) for n in (0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 1))
 
 
-def _hashed(piece: str) -> np.uint64:
-    value = 0
-    for c in piece:
-        value = (value * int(FACTOR) + ord(c)) % 2**64
-    return np.uint64(value)
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of whole numbers below 2**32, by halves, which NumPy sorts in linear time."""
+    low = np.argsort(numbers.astype(np.uint16), kind="stable")
+    return low[np.argsort((numbers >> 16).astype(np.uint16)[low], kind="stable")]
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A number in (0, 1) for each 64-bit key, an odd multiple of half a grid step."""
+    keys = (keys ^ (keys >> np.uint64(32))) * FACTOR
+    keys = (keys ^ (keys >> np.uint64(29))) * FACTOR
+    return ((keys >> np.uint64(40)) + 0.5) / GRID
+
+
+def _noise(keys: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(_uniform(keys)))
+
+
+class Paths:
+    """One segmentation of each text, and the siblings that the search passed on its way.
+
+    Arrays hold all texts one after the other, text ``d`` from ``bounds[d]`` on: the options
+    taken, their words, the log probability ``before`` each, and the noisy value of what lies
+    ``beside`` it.
+    """
+
+    def __init__(self, lattice: Lattice, word: np.ndarray, option: np.ndarray, sizes: np.ndarray, new: np.ndarray, values: np.ndarray, keys: np.ndarray) -> None:
+        self.word, self.option = word, option
+        self.bounds = np.concatenate(([0], np.cumsum(sizes)))
+        text, taken = np.repeat(np.arange(len(sizes)), sizes), lattice.log_p[option]
+        whole = np.concatenate(([0.0], np.cumsum(taken)))
+        self.log_p = np.diff(whole[self.bounds])
+        self.before = whole[:-1] - whole[self.bounds[:-1]][text]
+        rest, place = 1.0 - lattice.share[option], np.arange(len(option)) - self.bounds[text]
+        open_ = np.flatnonzero((rest > 0) & (place >= new[text]))
+        free = self.before[open_] + np.log(rest[open_]) + _noise(keys[text[open_]] + place[open_].astype(np.uint64) * STEP)
+        self.beside = np.full(len(option), -np.inf)
+        self.beside[open_] = -np.logaddexp(-values[text[open_]], -free)
+
+    def best(self, text: int) -> float:
+        """The greatest value beside a text's path."""
+        low, high = self.bounds[text], self.bounds[text + 1]
+        return float(self.beside[low:high].max()) if low < high else -math.inf
 
 
 class Lattice:
-    """All segmentations of some words, as states with options.
+    """All segmentations of the words seen so far, as states with options.
 
     A state is the rest of a word. An option is a piece that it can go on with: its
     share of the state's probability, the piece and the state that follows (-1:
     the word ends). Pieces from the model's size on are characters written as bytes.
-    States are numbered by the length of the rest, so each follows those it leads to.
+    Words stay for later texts until there are ``KEPT_STATES`` states; draws don't depend on it.
     """
 
-    def __init__(self, words: list[str], model: Model) -> None:
+    def __init__(self, model: Model) -> None:
+        self.model, self.states = model, {}
+        self.first, self.next, self.piece = np.zeros(1, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.edge, self.log_p, self.share = np.zeros(0), np.zeros(0), np.zeros(0, np.float32)
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The states of ``words``, which are learned where they are new."""
+        found = np.fromiter(map(self.states.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(found < 0)
+        new = list({words[i]: None for i in unknown.tolist()})
+        if len(self.first) + sum(map(len, new)) > KEPT_STATES and self.states:
+            self.__init__(self.model)
+            return self.find(words)
+        if new:
+            self._add(new)
+            found[unknown] = [self.states[words[i]] for i in unknown.tolist()]
+        return found
+
+    def _add(self, words: list[str]) -> None:
+        """New states are numbered by the length of the rest, so each follows those it leads to."""
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths)
         room = np.repeat(ends, lengths) - np.arange(len(chars))
-        order = np.argsort(room, kind="stable")
+        order = _order(room)
         rank = np.empty(len(chars), np.int64)
         rank[order] = np.arange(len(chars))
-        self.states = dict(zip(words, rank[ends - lengths].tolist(), strict=True))
-        at, size, piece, score = model.matches(chars, room)
-        by = np.argsort(rank[at], kind="stable")
-        at, size, self.piece, score = at[by], size[by], piece[by], score[by]
+        at, size, piece, score = self.model.matches(chars, room)
+        by = _order(rank[at])
+        at, size, piece, score = at[by], size[by], piece[by], score[by]
         state = rank[at]
-        self.next = np.where(room[at] > size, rank[np.minimum(at + size, len(chars) - 1)], -1) if len(at) else at
-        self.first = np.searchsorted(state, np.arange(len(chars) + 1))
+        after = np.where(room[at] > size, rank[np.minimum(at + size, len(chars) - 1)], -1)
+        first = np.searchsorted(state, np.arange(len(chars) + 1))
         mass, share = np.zeros(len(chars) + 1), np.zeros(len(at))
-        stops = np.searchsorted(room[order], np.arange(1, (room.max() if len(room) else 0) + 2))
+        stops = np.searchsorted(room[order], np.arange(1, room.max() + 2))
         for low, high in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True):
             if low == high:
                 continue
-            a, b = self.first[low], self.first[high]
-            starts = self.first[low:high] - a
-            total = score[a:b] + mass[self.next[a:b]]
+            a, b = first[low], first[high]
+            starts = first[low:high] - a
+            total = score[a:b] + mass[after[a:b]]
             top = np.maximum.reduceat(total, starts)
             weight = np.exp(total - top[state[a:b] - low])
             whole = np.add.reduceat(weight, starts)
             mass[low:high] = top + np.log(whole)
             share[a:b] = weight / whole[state[a:b] - low]
         grid = np.floor(share * GRID).astype(np.int64)
-        if len(grid):
-            grid[self.first[:-1]] += GRID - np.add.reduceat(grid, self.first[:-1])
-        self.edge = np.cumsum(grid) / GRID
+        grid[first[:-1]] += GRID - np.add.reduceat(grid, first[:-1])
+        known, options = len(self.first) - 1, len(self.piece)
+        self.states.update(zip(words, (known + rank[ends - lengths]).tolist(), strict=True))
+        self.first = np.concatenate((self.first, options + first[1:]), dtype=np.int32)
+        self.next = np.concatenate((self.next, np.where(after < 0, -1, known + after)), dtype=np.int32)
+        self.piece = np.concatenate((self.piece, piece), dtype=np.int32)
+        self.edge = np.concatenate((self.edge, known + np.cumsum(grid) / GRID))
+        share = (grid / GRID).astype(np.float32)
+        self.share = np.concatenate((self.share, share))
         with np.errstate(divide="ignore"):
-            self.log_p = np.log(grid / GRID)
+            self.log_p = np.concatenate((self.log_p, np.round(np.log(share, dtype=float) * LOG_GRID) / LOG_GRID))
 
-    def walk(self, states: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw every word to its end: the word and the option of each step, in order."""
-        word, at, words, options = np.arange(len(states)), states, [], []
+        word, at, taken = np.arange(len(states)), states, []
         while len(at):
-            option, drawn = self.first[at], at + (rng.integers(0, GRID, len(at)) + 0.5) / GRID
+            option, drawn = self.first[at], at + _uniform(keys)
             behind = np.flatnonzero(self.edge[option] < drawn)
             while len(behind):
                 option[behind] += 1
                 behind = behind[self.edge[option[behind]] < drawn[behind]]
-            words.append(word)
-            options.append(option)
+            taken.append((word, option))
             at = self.next[option]
-            going = at >= 0
-            word, at = word[going], at[going]
-        if not words:
-            return word, word
-        word = np.concatenate(words)
-        order = np.argsort(word, kind="stable")
-        return word[order], np.concatenate(options)[order]
-
-    def top(self, states: np.ndarray, k: int, rng: np.random.Generator) -> tuple[list[tuple[np.ndarray, float]], float]:
-        """``k`` distinct segmentations (options, log probability), and the bar that they passed."""
-        paths: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        passed: dict[tuple[int, int], list[int]] = {}
-        noise = lambda n: -np.log(-np.log(rng.random(n)))
-
-        def add(word: np.ndarray, option: np.ndarray, new: int, value: float) -> None:
-            log_p = self.log_p[option]
-            before = np.cumsum(log_p) - log_p
-            rest = -np.expm1(log_p[new:])
-            beside = np.full(len(option), -np.inf)
-            some = rest > 0
-            free = before[new:][some] + np.log(rest[some]) + noise(int(some.sum()))
-            beside[new:][some] = -np.logaddexp(-value, -free)
-            paths.append((word, option, before, beside))
-
-        add(*self.walk(states, rng), 0, float(noise(1)[0]))
-        best = lambda: max(((float(p[3].max()), i) for i, p in enumerate(paths) if len(p[3])), default=(-np.inf, 0))
-        while len(paths) < k and (top := best())[0] > -np.inf:
-            value, i = top
-            word, option, before, beside = paths[i]
-            j = int(beside.argmax())
-            taken = passed.setdefault((i, j), [int(option[j])])
-            state = int(np.searchsorted(self.first, option[j], side="right")) - 1
-            free = [o for o in range(*self.first[state : state + 2]) if o not in taken and self.log_p[o] > -np.inf]
-            shares = np.exp(self.log_p[free])
-            chosen = free[int(np.searchsorted(np.cumsum(shares), rng.random() * shares.sum()).clip(0, len(free) - 1))]
-            taken.append(chosen)
-            left = shares.sum() - math.exp(self.log_p[chosen])
-            beside[j] = -np.logaddexp(-value, -(before[j] + math.log(left) + noise(1)[0])) if len(free) > 1 else -np.inf
-            to, later = int(self.next[chosen]), states[word[j] + 1 :]
-            more_word, more = self.walk(later if to < 0 else np.concatenate(([to], later)), rng)
-            shift = word[j] + (to < 0)
-            add(np.concatenate((word[: j + 1], more_word + shift)), np.concatenate((option[:j], [chosen], more)), j + 1, value)
-        return [(p[1], float(self.log_p[p[1]].sum())) for p in paths], best()[0]
-
-
-def _ids(pieces: np.ndarray, model: Model) -> np.ndarray:
-    """Piece ids, with characters that the model lacks as bytes."""
+            going = np.flatnonzero(at >= 0)
+            word, at, keys = word[going], at[going], keys[going] + STEP
+        sizes = np.zeros(len(states), np.int64)
+        for n, (word, _) in enumerate(taken, 1):
+            sizes[word] = n
+        starts, options = np.cumsum(sizes) - sizes, np.empty(int(sizes.sum()), np.int64)
+        for n, (word, option) in enumerate(taken):
+            options[starts[word] + n] = option
+        return np.repeat(np.arange(len(states)), sizes), options
+
+    def top(self, states: np.ndarray, sizes: np.ndarray, seeds: np.ndarray, k: int) -> tuple[list[tuple[np.ndarray, Paths]], np.ndarray]:
+        """``k`` distinct segmentations of each text, and the bar that they passed.
+
+        ``states`` are the words of all texts and ``sizes`` their number in each. A round
+        gives one more segmentation to each text that has another: the texts' places, and paths.
+        """
+        ends = np.cumsum(sizes)
+        texts, values = np.arange(len(sizes)), _noise(seeds)
+        inner = np.arange(len(states)) - np.repeat(ends - sizes, sizes)
+        word, option = self.walk(states, np.repeat(seeds, sizes) + (inner.astype(np.uint64) + ONE) * WORD)
+        taken = np.bincount(np.repeat(texts, sizes)[word], minlength=len(sizes)) if len(word) else np.zeros(len(sizes), np.int64)
+        rounds = [(texts, Paths(self, word, option, taken, np.zeros(len(sizes), np.int64), values, seeds + ROUND))]
+        # For each text: its paths as (round, place there), and options already taken at a step of one.
+        own: list[list[tuple[Paths, int]]] = [[(rounds[0][1], d)] for d in range(len(sizes))]
+        passed: dict[tuple[int, int, int], list[int]] = {}
+        for n in range(1, k):
+            keys = seeds + np.array([2 * n], np.uint64) * ROUND
+            going = [d for d in range(len(sizes)) if max(p.best(i) for p, i in own[d]) > -math.inf]
+            split = [(d, *self._split(d, own[d], passed, keys[d : d + 1])) for d in going]
+            if not split:
+                break
+            # The words after the split are drawn anew, and the one split too unless it ends there.
+            later, heads = [], []
+            for d, _, head_word, _, to in split:
+                start = head_word[-1] + 1
+                later.append(np.concatenate(([to], states[start : ends[d]])) if to >= 0 else states[start : ends[d]])
+                heads.append(start - (to >= 0))
+            counts = np.fromiter(map(len, later), np.int64, len(later))
+            which = np.repeat(np.arange(len(later)), counts)
+            texts = np.array(going)
+            keys = keys[texts] + ROUND
+            inner = np.arange(len(which)) - (np.cumsum(counts) - counts)[which]
+            word, option = self.walk(np.concatenate(later).astype(np.int64), keys[which] + (inner.astype(np.uint64) + ONE) * WORD)
+            bounds = np.searchsorted(which[word], np.arange(len(later) + 1)).tolist()
+            word = inner[word] + np.array(heads)[which[word]]
+            words, options = [], []
+            for (_, _, head_word, head, _), a, b in zip(split, bounds[:-1], bounds[1:], strict=True):
+                words += [head_word, word[a:b]]
+                options += [head, option[a:b]]
+            new = np.array([len(s[3]) for s in split])
+            paths = Paths(self, np.concatenate(words), np.concatenate(options), new + np.diff(bounds), new, np.array([s[1] for s in split]), keys + STEP)
+            rounds.append((texts, paths))
+            for i, d in enumerate(texts.tolist()):
+                own[d].append((paths, i))
+        return rounds, np.array([max(p.best(i) for p, i in paths) for paths in own])
+
+    def _split(self, text: int, paths: list[tuple[Paths, int]], passed: dict, key: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, int]:
+        """Leave the frontier at its greatest value: that value, words and options up to the new one, and what follows it."""
+        at = max(range(len(paths)), key=lambda i: paths[i][0].best(paths[i][1]))
+        path, i = paths[at]
+        low, high = path.bounds[i], path.bounds[i + 1]
+        j = low + int(path.beside[low:high].argmax())
+        value = float(path.beside[j])
+        taken = passed.setdefault((text, at, int(j)), [int(path.option[j])])
+        state = int(self.first.searchsorted(np.int32(path.option[j]), side="right")) - 1
+        free = [o for o in range(*self.first[state : state + 2]) if o not in taken and self.share[o] > 0]
+        shares = self.share[free].astype(float)
+        draws = _uniform(key + np.arange(2, dtype=np.uint64) * STEP)
+        chosen = free[int(np.searchsorted(np.cumsum(shares), draws[0] * shares.sum()).clip(0, len(free) - 1))]
+        taken.append(chosen)
+        if len(free) > 1:
+            left = path.before[j] + math.log(shares.sum() - float(self.share[chosen])) - math.log(-math.log(draws[1]))
+            path.beside[j] = -np.logaddexp(-value, -left)
+        else:
+            path.beside[j] = -np.inf
+        return value, path.word[low : j + 1], np.append(path.option[low:j], chosen), int(self.next[chosen])
+
+
+@lru_cache(maxsize=1)
+def load_lattice(proto: bytes) -> Lattice:
+    """The model and lattice of a worker, kept between its tasks."""
+    return Lattice(Model(proto))
+
+
+def _ids(pieces: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids and the bounds of the texts in them, with characters that the model lacks as bytes."""
     spelled = np.flatnonzero(pieces >= model.size)
     if not len(spelled):
-        return pieces.astype("<i4")
+        return pieces.astype("<i4"), bounds
     written = [[model.bytes[b] for b in chr(c).encode()] for c in (pieces[spelled] - model.size).tolist()]
     lengths = np.ones(len(pieces), np.int64)
     lengths[spelled] = list(map(len, written))
     ids = np.repeat(pieces, lengths)
     ids[np.repeat(pieces >= model.size, lengths)] = [i for w in written for i in w]
-    return ids.astype("<i4")
+    return ids.astype("<i4"), np.concatenate(([0], np.cumsum(lengths)))[bounds]
 
 
 def decode(ids: bytes, written: list[bytes]) -> str:
@@ -245,22 +357,26 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
         + [("log_prob", pa.float64()), ("log_inclusion", pa.float64()), ("exact", pa.bool_())]
     )
 
-    def one(key: int | None, text: str, words: list[str], model: Model, lattice: Lattice) -> Iterator[tuple]:
-        states = np.fromiter(map(lattice.states.__getitem__, words), np.int64, len(words))
-        found, bar = lattice.top(states, k, np.random.Generator(np.random.PCG64([seed, (key or 0) % 2**64])))
-        for n, (options, log_p) in enumerate(found, 1):
-            ids = _ids(lattice.piece[options], model).tobytes()
-            gap = log_p - bar
-            kept = gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 50.0))))
-            yield key, n, ids, log_p, kept, decode(ids, model.written) == text
+    def cut(rows: list[tuple[int | None, str]], lattice: Lattice) -> Iterator[tuple]:
+        model = lattice.model
+        words = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for _, text in rows]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        states = lattice.find(list(chain.from_iterable(words)))
+        keys = np.array([(key or 0) % 2**64 for key, _ in rows], np.uint64) * WORD + np.uint64(seed)
+        rounds, bars = lattice.top(states, sizes, (keys ^ (keys >> np.uint64(31))) * FACTOR, k)
+        for n, (texts, paths) in enumerate(rounds, 1):
+            ids, bounds = _ids(lattice.piece[paths.option], paths.bounds, model)
+            for i, d in enumerate(texts.tolist()):
+                packed, log_p = ids[bounds[i] : bounds[i + 1]].tobytes(), float(paths.log_p[i])
+                gap = log_p - bars[d]
+                kept = gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 50.0))))
+                yield rows[d][0], n, packed, log_p, kept, decode(packed, model.written) == rows[d][1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(proto.value)
+        lattice = load_lattice(proto.value)
         for rows in _chunks(batches):
-            cut = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for _, text in rows]
-            lattice = Lattice(list({w: None for words in cut for w in words}), model)
-            out = [r for (key, text), words in zip(rows, cut, strict=True) for r in one(key, text, words, model, lattice)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
+            columns = zip(*cut(rows, lattice), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ROW_TYPE)
 
