@@ -9,7 +9,6 @@ import datetime as dt
 import decimal
 import math
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
@@ -18,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from haulbill.sources.tables import table_path
 
-TABLES = ("drivers", "rates", "fsc_rates", "dispatch_rates", "loads", "tickets", "ticket_payloads")
+TABLES = ("drivers", "rates", "fsc_rates", "dispatch_rates", "loads", "tickets", "ticket_payloads", "statement_requests")
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +34,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="haulbill-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
