@@ -2,15 +2,20 @@
 
 Loads are read as a stream; the registry and the rate tables are read fresh
 for every micro-batch. Each micro-batch ``n`` stores its loads, its priced
-rows, its month-and-lane metrics and the fingerprint of the tables it was
-priced with, each in a ``batch_id=n`` folder that a replay replaces. Because
-the statements relation is live, an edit of a rate table reprices past loads:
-``refresh`` finds the batches priced under another fingerprint and reprices
-them from their stored loads in one job that overwrites only their folders.
+rows, its month-and-lane metrics, an index of the lanes, companies and months in
+it, and the fingerprint of the tables it was priced with, each in a
+``batch_id=n`` folder that a replay replaces. A copy of those tables is kept once
+for each fingerprint.
+
+Because the statements relation is live, an edit of a rate table reprices past
+loads. ``refresh`` compares the current tables with those that a batch was priced
+with, finds through the index which batches hold loads that the difference can
+affect, and prices only these loads again. Other batches aren't opened.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,13 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulbill.config import BillingConfig
 from haulbill.functions.money import money_total
-from haulbill.operators import pricing
+from haulbill.operators import edits, pricing
 from haulbill.schemas import DISPATCH_RATES, DRIVERS, FSC_RATES, LEDGER_COLUMNS, LOADS, RATES, SUM_MONEY
+from haulbill.session import stored
 from haulbill.sources.ledger import BATCH_COLUMN, path_exists, read_batches, write_batch
 from haulbill.sources.tables import FreightTables
 
 Dimensions = Callable[[], FreightTables]
 
+PRICE_TABLES = ("drivers", "rates", "fsc_rates", "dispatch_rates")
 METRIC_KEYS = ["month", "pick_up_key", "drop_off_key"]
 METRIC_SUMS = ["row_count", "tons", "subtotal_total", "fsc_total", "dispatch_fee_total", "net_total"]
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -49,6 +56,14 @@ class PricedPaths:
     def metrics(self) -> str:
         return f"{self.root}/metrics"
 
+    @property
+    def index(self) -> str:
+        return f"{self.root}/index"
+
+    @property
+    def tables(self) -> str:
+        return f"{self.root}/tables"
+
     @property
     def versions(self) -> str:
         return f"{self.root}/versions"
@@ -61,11 +76,26 @@ class PricedPaths:
 def tables_fingerprint(tables: FreightTables) -> str:
     """Order-independent digest of the registry and rate tables."""
     parts = []
-    for name in ("drivers", "rates", "fsc_rates", "dispatch_rates"):
+    for name in PRICE_TABLES:
         df = getattr(tables, name)
         row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
         parts.append(f"{name}:{row[0]}:{row[1]}")
-    return "|".join(parts)
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()
+
+
+def _keep_tables(tables: FreightTables, fingerprint: str, paths: PricedPaths) -> None:
+    """Store the registry and rate tables under their fingerprint, unless they are there."""
+    folder = f"{paths.tables}/{fingerprint}"
+    spark = tables.rates.sparkSession
+    for name in PRICE_TABLES:
+        if not path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            getattr(tables, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
+def _kept_tables(tables: FreightTables, fingerprint: str, paths: PricedPaths) -> FreightTables:
+    read = tables.rates.sparkSession.read
+    return tables.replace(**{name: read.schema(getattr(tables, name).schema).parquet(f"{paths.tables}/{fingerprint}/{name}")
+                             for name in PRICE_TABLES})
 
 
 def metrics_by_batch(rows: DataFrame) -> DataFrame:
@@ -82,24 +112,56 @@ def metrics_by_batch(rows: DataFrame) -> DataFrame:
     )
 
 
-def price_batches(loads: DataFrame, tables: FreightTables, fingerprint: str, paths: PricedPaths,
-                  batch_ids: list[int], config: BillingConfig) -> None:
-    """Price the stored loads of ``batch_ids`` and replace only those batches' outputs."""
-    spark = loads.sparkSession
+def _replace(rows: DataFrame, path: str, batches: DataFrame) -> None:
+    """Write ``rows`` over what ``batches`` held under ``path``; batches without rows become empty."""
+    rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(path)
+    # Dynamic overwrite leaves the folders of batches without rows untouched.
+    held = rows.select(F.col(BATCH_COLUMN).cast("long").alias(BATCH_COLUMN)).distinct()
+    for row in batches.join(held, BATCH_COLUMN, "left_anti").collect():
+        write_batch(rows.limit(0).drop(BATCH_COLUMN), path, row[0])
+
+
+def _save(priced: DataFrame, paths: PricedPaths, batches: DataFrame) -> None:
+    """Replace the priced rows and metrics of ``batches``."""
+    rows = stored(priced, "priced_batches")
+    _replace(rows, paths.priced, batches)
+    _replace(stored(metrics_by_batch(rows), "priced_batches"), paths.metrics, batches)
+
+
+def _mark(batches: DataFrame, fingerprint: str, paths: PricedPaths) -> None:
+    """Note which tables the batches are now priced with."""
+    versions = stored(batches.select(F.lit(fingerprint).alias("fingerprint"), BATCH_COLUMN), "priced_batches")
+    versions.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(paths.versions)
+
+
+def price_batches(loads: DataFrame, tables: FreightTables, paths: PricedPaths, batches: DataFrame,
+                  config: BillingConfig = BillingConfig()) -> None:
+    """Price the stored ``loads`` of ``batches`` and replace only those batches' outputs."""
+    fingerprint = tables_fingerprint(tables)
+    _keep_tables(tables, fingerprint, paths)
     rows = pricing.statements(tables.replace(loads=loads.select(*LEDGER_COLUMNS, BATCH_COLUMN)), config,
                               carry=(BATCH_COLUMN,))
-    rows.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(paths.priced)
-    stored = spark.read.parquet(paths.priced).where(F.col(BATCH_COLUMN).isin(batch_ids))
-    # Dynamic overwrite leaves untouched the folders of batches that now price to no rows.
-    written = {int(r[0]) for r in stored.select(BATCH_COLUMN).distinct().collect()}
-    for b in sorted(set(batch_ids) - written):
-        write_batch(rows.limit(0).drop(BATCH_COLUMN), paths.priced, b)
-    stored = spark.read.parquet(paths.priced).where(F.col(BATCH_COLUMN).isin(batch_ids))
-    metrics_by_batch(stored).write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(
-        paths.metrics)
-    schema = "fingerprint string, batch_id bigint"
-    versions = spark.createDataFrame([(fingerprint, int(b)) for b in batch_ids], schema)
-    versions.write.mode("overwrite").options(**_DYNAMIC).partitionBy(BATCH_COLUMN).parquet(paths.versions)
+    _save(rows, paths, batches)
+    _replace(stored(edits.batch_index(loads, BATCH_COLUMN), "priced_batches"), paths.index, batches)
+    _mark(batches, fingerprint, paths)
+
+
+def store_batches(loads: DataFrame, tables: FreightTables, paths: PricedPaths,
+                  config: BillingConfig = BillingConfig()) -> None:
+    """Take in and price ledger batches: ``loads`` with their ``batch_id``."""
+    arrived = stored(loads.select(*LEDGER_COLUMNS, BATCH_COLUMN), "priced_batches")
+    batches = stored(arrived.select(BATCH_COLUMN).distinct(), "priced_batches")
+    _replace(arrived, paths.loads, batches)
+    price_batches(arrived, tables, paths, batches, config)
+
+
+def replace_batch(loads: DataFrame, batch_id: int, tables: FreightTables, paths: PricedPaths,
+                  config: BillingConfig = BillingConfig()) -> None:
+    """Take in a batch that is sent again: ``loads``, maybe none, replace all that it held."""
+    arrived = stored(loads.select(*LEDGER_COLUMNS, F.lit(batch_id).cast("long").alias(BATCH_COLUMN)), "priced_batches")
+    batches = loads.sparkSession.createDataFrame([(batch_id,)], f"{BATCH_COLUMN} long")
+    _replace(arrived, paths.loads, batches)
+    price_batches(arrived, tables, paths, batches, config)
 
 
 def stream_priced_loads(loads: DataFrame, dimensions: Dimensions, paths: PricedPaths,
@@ -121,9 +183,9 @@ def stream_priced_loads(loads: DataFrame, dimensions: Dimensions, paths: PricedP
             changed = [int(r[0]) for r in batch.select(BATCH_COLUMN).distinct().collect()]
             _copy_batches(spark, ledger, paths, changed)
         if changed:
-            tables = dimensions()
             arrived = read_batches(spark, paths.loads, LOADS).where(F.col(BATCH_COLUMN).isin(changed))
-            price_batches(arrived, tables, tables_fingerprint(tables), paths, changed, config)
+            batches = spark.createDataFrame([(b,) for b in changed], f"{BATCH_COLUMN} long")
+            price_batches(arrived, dimensions(), paths, batches, config)
 
     writer = loads.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -145,20 +207,47 @@ def _drop_emptied(spark: SparkSession, ledger: str, paths: PricedPaths) -> None:
 
 
 def refresh(spark: SparkSession, dimensions: Dimensions, paths: PricedPaths,
-            config: BillingConfig = BillingConfig(), ledger: str | None = None) -> list[int]:
-    """Reprice the batches priced under other tables than the current ones; return their ids."""
+            config: BillingConfig = BillingConfig(), ledger: str | None = None) -> int:
+    """Price the loads again that an edit of the tables can affect; return how many there were.
+
+    A stop before the end leaves batches marked with their old tables, so the next
+    call does their part again.
+    """
     if not path_exists(spark, paths.versions):
-        return []
+        return 0
     if ledger is not None:
         _drop_emptied(spark, ledger, paths)
     tables = dimensions()
     current = tables_fingerprint(tables)
-    versions = spark.read.parquet(paths.versions)
-    stale = [int(r[0]) for r in versions.where(F.col("fingerprint") != current).select(BATCH_COLUMN).collect()]
-    if stale:
-        loads = read_batches(spark, paths.loads, LOADS).where(F.col(BATCH_COLUMN).isin(stale))
-        price_batches(loads, tables, current, paths, stale, config)
-    return stale
+    versions = spark.read.schema(f"fingerprint string, {BATCH_COLUMN} long").parquet(paths.versions)
+    stale = versions.where(F.col("fingerprint") != current)
+    repriced = 0
+    for row in stale.select("fingerprint").distinct().collect():
+        batches = stored(stale.where(F.col("fingerprint") == row[0]).select(BATCH_COLUMN), "priced_batches")
+        repriced += _reprice(spark, _kept_tables(tables, row[0], paths), tables, paths, batches, config)
+        _keep_tables(tables, current, paths)
+        _mark(batches, current, paths)
+    return repriced
+
+
+def _reprice(spark: SparkSession, before: FreightTables, after: FreightTables, paths: PricedPaths,
+             batches: DataFrame, config: BillingConfig) -> int:
+    """Price the loads of ``batches`` again that the change of tables can affect; return their number."""
+    limit = config.broadcast_row_limit
+    index = spark.read.schema(f"{', '.join(f'{k} string' for k in edits.INDEX_KEYS[:3])}, month date, {BATCH_COLUMN} long")
+    held = index.parquet(paths.index).join(F.broadcast(batches), BATCH_COLUMN, "left_semi")
+    opened = stored(edits.affected(held, before, after, [BATCH_COLUMN], limit), "priced_batches")
+    loads = read_batches(spark, paths.loads, LOADS).join(F.broadcast(opened), BATCH_COLUMN, "left_semi")
+    keys = stored(edits.affected(loads, before, after, [BATCH_COLUMN, "load_id"], limit), "priced_batches")
+    count = keys.count()
+    if count:
+        opened = stored(keys.select(BATCH_COLUMN).distinct(), "priced_batches")
+        again = loads.join(keys, [BATCH_COLUMN, "load_id"], "left_semi").select(*LEDGER_COLUMNS, BATCH_COLUMN)
+        priced = pricing.statements(after.replace(loads=again), config, carry=(BATCH_COLUMN,))
+        kept = spark.read.schema(priced.schema).parquet(paths.priced).join(
+            F.broadcast(opened), BATCH_COLUMN, "left_semi").join(keys, [BATCH_COLUMN, "load_id"], "left_anti")
+        _save(kept.unionByName(priced), paths, opened)
+    return count
 
 
 def priced_rows(spark: SparkSession, paths: PricedPaths) -> DataFrame:
