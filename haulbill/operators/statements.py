@@ -1,22 +1,21 @@
 """Earning statements: selection, numbered lines, headers and totals.
 
-One job builds the statements of every recipient at once. Line numbers are
-assigned without putting a whole recipient into one task: rows are counted per
-recipient and delivery day, a small running sum over those counts gives each
-day's first line number, and rows are numbered within their day only. A
-recipient that hauls a large share of all loads is therefore spread over as
-many tasks as it has delivery days.
+One job builds the statements of every recipient at once. The rows are priced and
+stored once, then cut into sorted ranges. A small table of how many rows of each
+statement stand in which range tells where its numbers go on from one range to the
+next. So no task needs a whole statement, or even a whole delivery day of one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from haulbill.functions.dates import month_start, period_text
 from haulbill.functions.money import fraction, money_total
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
+from haulbill.session import stored
 
 LINE_COLUMNS = [
     "statement_recipient", "line_no", "delivery_date", "ticket_number", "truck", "material",
@@ -43,28 +42,32 @@ def select_statement(
     return rows
 
 
-def number_lines(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Add ``line_no``: 1.. per recipient by delivery date, then ticket number (NULLs last).
-
-    Rows are numbered within (recipient, delivery day). The day counts come
-    from a map-side partial count, whose shuffle carries one row per day and
-    task, and a running sum over that small day table gives each day's offset.
-    """
-    keys = ["statement_recipient", "delivery_date"]
-    per_day = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    by_date = Window.partitionBy("statement_recipient").orderBy(F.col("delivery_date").asc_nulls_last())
-    offsets = per_day.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.coalesce(F.sum("_n").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    offsets = sized(offsets, max_rows)
-    # Ticket number first, then every other column, so only identical rows can swap places
-    # when a task is recomputed.
-    first = ["ticket_number", "load_id", "truck_number"]
-    rest = [c for c in rows.columns if c not in keys and c not in first]
-    within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in first + rest])
-    numbered = rows.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(offsets, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys])
-    return joined.select(*rows.columns, (F.col("_before") + F.col("_rn")).cast("bigint").alias("line_no"))
+def number_lines(rows: DataFrame, key: str = "statement_recipient", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Add ``line_no``: 1.. per ``key`` by delivery date, then ticket number (NULLs last)."""
+    # Cutting into ranges reads the rows twice, so they are stored before.
+    rows = stored(rows, "statement_rows")
+    # After the ticket number every other column, so that only identical rows can swap places.
+    first = [key, "delivery_date", "ticket_number", "load_id"]
+    order = [F.col(c).asc_nulls_last() for c in first + [c for c in rows.columns if c not in first]]
+    # An id holds the number of the range above, and the place in it in the lower 33 bits.
+    cut = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    cut = stored(cut, "statement_rows").withColumn("_range", F.shiftright("_id", 33))
+    parts = cut.groupBy("_range", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(F.col("_range").alias("_r"), F.col(key).alias("_key"), "_first",
+                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    joined = cut.join(sized(starts, max_rows), (F.col("_range") == F.col("_r")) & F.col(key).eqNullSafe(F.col("_key")))
+    return joined.select(*rows.columns, (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"))
+
+
+def line_columns(truck_prefix: str = "") -> list[Column]:
+    """What a statement line shows of a priced load."""
+    return [
+        F.col("delivery_date"), F.col("ticket_number"),
+        F.concat(F.lit(truck_prefix), F.col("truck_number")).alias("truck"),
+        *[F.col(c) for c in ("material", "pick_up", "drop_off", "tons", "rate")],
+        fraction(F.col("active_fsc_rate")).alias("fsc_fraction"), F.col("subtotal"), F.col("fsc_amount"),
+    ]
 
 
 def statement_lines(
@@ -76,14 +79,7 @@ def statement_lines(
 ) -> DataFrame:
     """Numbered statement lines of every selected recipient."""
     rows = select_statement(st, recipient, start, end).where(F.col("statement_recipient").isNotNull())
-    numbered = number_lines(rows)
-    return numbered.select(
-        "statement_recipient", "line_no", "delivery_date", "ticket_number",
-        F.concat(F.lit(truck_prefix), F.col("truck_number")).alias("truck"),
-        "material", "pick_up", "drop_off", "tons", "rate",
-        fraction(F.col("active_fsc_rate")).alias("fsc_fraction"),
-        "subtotal", "fsc_amount",
-    )
+    return number_lines(rows).select("statement_recipient", "line_no", *line_columns(truck_prefix))
 
 
 def _totals() -> list:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbill.config import BillingConfig
-from haulbill.operators import cleaning, dashboard, ingest, pricing, statements
+from haulbill.operators import cleaning, dashboard, ingest, pricing, requests, statements
 from haulbill.schemas import LEDGER_COLUMNS
 from haulbill.session import job_dir, stored
 from haulbill.sources import export, ledger as ledger_io
@@ -67,6 +67,21 @@ def export_statement_files(spark: SparkSession, base_dir: str, out_dir: str | No
     return back.select(*statements.LINE_COLUMNS)
 
 
+def answer_statement_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              truck_prefix: str = "") -> DataFrame:
+    """Answer every stored statement request: write its statement, and return one row of totals for each."""
+    asked, st = load_table(spark, base_dir, "statement_requests"), stored(_st(spark, base_dir), "priced_loads")
+    answers = stored(requests.answer_requests(asked, st), "statement_answers")
+    export.export_answers(requests.requested_lines(asked, st, truck_prefix), answers,
+                          out_dir or job_dir(spark, "answer_statement_requests"))
+    return answers
+
+
+def statement_lines_bounded(spark: SparkSession, base_dir: str, truck_prefix: str = "") -> DataFrame:
+    """The numbered lines of every stored statement request, within its own dates."""
+    return requests.requested_lines(load_table(spark, base_dir, "statement_requests"), _st(spark, base_dir), truck_prefix)
+
+
 def publish_sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the table views and the live statements view; return SELECT * FROM statements."""
     register_views(spark, base_dir)

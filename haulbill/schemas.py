@@ -87,6 +87,14 @@ TICKET_PAYLOADS = _schema(
     ("payload", T.StringType()),
 )
 
+STATEMENT_REQUESTS = _schema(
+    ("request_id", T.LongType()),
+    ("requested_at", T.TimestampType()),
+    ("statement_recipient", T.StringType()),
+    ("start_date", T.DateType()),
+    ("end_date", T.DateType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "drivers": DRIVERS,
     "rates": RATES,
@@ -95,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "loads": LOADS,
     "tickets": TICKETS,
     "ticket_payloads": TICKET_PAYLOADS,
+    "statement_requests": STATEMENT_REQUESTS,
 }
 
 # Columns a row must carry, per table (the NOT NULL constraints of the model).

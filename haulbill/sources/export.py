@@ -74,6 +74,15 @@ def export_statements(lines: DataFrame, headers: DataFrame, path: str, fmt: str
     _write(_ready(headers, HEADERS_SCHEMA, fmt), f"{path}/headers", fmt)
 
 
+def export_answers(lines: DataFrame, answers: DataFrame, path: str) -> None:
+    """Write the statements of ``requests``: ``<path>/lines/request_id=<n>/`` with ordered lines, ``<path>/headers``
+    for requests that select rows, and ``<path>/empty`` for the others."""
+    ordered = stored(lines, "statement_lines").repartitionByRange("request_id", "line_no").sortWithinPartitions("request_id", "line_no")
+    ordered.write.mode("overwrite").partitionBy("request_id").parquet(f"{path}/lines")
+    answers.where("line_count > 0").write.mode("overwrite").parquet(f"{path}/headers")
+    answers.where("line_count = 0").write.mode("overwrite").parquet(f"{path}/empty")
+
+
 def _read(spark: SparkSession, schema: T.StructType, path: str, fmt: str) -> DataFrame:
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":

@@ -35,7 +35,7 @@ points AS (
     SELECT DISTINCT pk, dk, group_company, point FROM (
         SELECT pk, dk, group_company, start_date AS point FROM cand
         UNION ALL
-        SELECT pk, dk, group_company, date_add(least(end_date, DATE'9999-12-30'), 1) AS point FROM cand)
+        SELECT pk, dk, group_company, date_add(end_date, 1) AS point FROM cand)
 ),
 segments AS (
     SELECT * FROM (
