@@ -1,45 +1,24 @@
-"""Surrogate keys that increase in arrival order, without a global sort.
-
-Rows are cut into buckets at approximate quantiles of the order column, so
-every bucket holds a similar number of rows whatever the distribution. Rows are
-numbered within their bucket, and each bucket's offset is the running count of
-the buckets before it, computed on the small per-bucket count table. The
-quantile bounds are computed once and fixed in the plan as literals, so a
-recomputed task yields the same keys.
-"""
+"""Surrogate keys that increase in arrival order, without a sort or a shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def id_above(start: int, order_by: str, lowest: int) -> Column:
+    """The key of a row: its distance from the batch's ``lowest`` arrival number, above ``start``."""
+    return (F.col(order_by) - F.lit(lowest) + F.lit(start) + F.lit(1)).cast("bigint")
 
 
-def _bucket_of(col: Column, bounds: list[int]) -> Column:
-    """Index of the first bound above ``col`` (binary search as nested CASE)."""
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-    return search(0, len(bounds))
+def lowest_of(df: DataFrame, order_by: str) -> int:
+    """The least arrival number of a batch (0 when it is empty)."""
+    return df.agg(F.min(order_by)).first()[0] or 0
 
 
-def assign_ids(df: DataFrame, id_col: str, order_by: str, start: int, buckets: int = 64) -> DataFrame:
+def assign_ids(df: DataFrame, id_col: str, order_by: str, start: int) -> DataFrame:
     """Add ``id_col``: distinct values above ``start`` increasing with ``order_by``.
 
-    ``order_by`` must be unique and non-NULL. Values start at ``start + 1``
-    and have no gaps within one call.
+    ``order_by`` must be unique and non-NULL. Keys have the gaps that it has, so a
+    row's key depends on nothing but its own number, and recomputed tasks agree.
     """
-    fractions = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(order_by, fractions, 10_000).alias("b")).first()
-    bounds = sorted(set(int(b) for b in (row["b"] or [])))
-    bucket = _bucket_of(F.col(order_by), bounds) if bounds else F.lit(0)
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the ordered window over it is tiny.
-    before = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_bucket", F.coalesce(before, F.lit(0)).alias("_offset"))
-    numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_by)))
-    base = F.lit(int(start)).cast("bigint")
-    out = numbered.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(id_col, (base + F.col("_offset") + F.col("_rn")).cast("bigint")).drop(
-        "_bucket", "_rn", "_offset")
+    return df.withColumn(id_col, id_above(start, order_by, lowest_of(df, order_by)))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT
 from haulbill.operators.cleaning import classify_tickets, resolve_drivers
-from haulbill.operators.ids import assign_ids
+from haulbill.operators.ids import id_above, lowest_of
 from haulbill.schemas import LEDGER_COLUMNS, LOADS, TICKETS
 from haulbill.sources import ledger as ledger_io
 
@@ -45,13 +45,10 @@ def ingest_tickets(
     classified = classify_tickets(resolved, ledger, max_rows)
     if not with_ids:
         return classified.withColumn("load_id", F.lit(None).cast("bigint"))
-    # Numbering reads the batch several times (bounds, counts, rows): classify it once.
-    classified = classified.checkpoint(eager=True)
     if start_id is None:
         start_id = ledger.agg(F.max("load_id")).first()[0] or 0
-    accepted = assign_ids(classified.where(F.col("status") == "accepted"), "load_id", "arrival_seq", start_id)
-    others = classified.where(F.col("status") != "accepted").withColumn("load_id", F.lit(None).cast("bigint"))
-    return accepted.unionByName(others)
+    number = id_above(start_id, "arrival_seq", lowest_of(tickets, "arrival_seq"))
+    return classified.withColumn("load_id", F.when(F.col("status") == "accepted", number))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from haulbill.session import job_dir
 from haulbill.sources.tables import load_freight_tables, load_table
 from haulbill.streaming import intake, payload_metrics
 from haulbill.streaming import pricing as live
-from haulbill.streaming.common import file_stream, run_to_end
+from haulbill.streaming.common import drain_in_order, file_stream, run_to_end
 
 
 def _stream(spark: SparkSession, base_dir: str, table: str, schema) -> DataFrame:
@@ -26,19 +26,17 @@ def _stream(spark: SparkSession, base_dir: str, table: str, schema) -> DataFrame
 def stream_ingest_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The insert path run continuously over the ticket feed; every ticket's final status."""
     paths = intake.StreamPaths(job_dir(spark, "stream_ingest_tickets"))
-    q = intake.stream_ingest_tickets(_stream(spark, base_dir, "tickets", TICKETS),
-                                     load_table(spark, base_dir, "drivers"), load_table(spark, base_dir, "loads"),
-                                     paths)
-    run_to_end(q)
+    drivers, loads = load_table(spark, base_dir, "drivers"), load_table(spark, base_dir, "loads")
+    drain_in_order(spark, f"{base_dir}/tickets.parquet*", TICKETS, ["arrival_seq"],
+                   lambda tickets: intake.stream_ingest_tickets(tickets, drivers, loads, paths))
     return spark.read.parquet(paths.ingest.status).select(*ingest.STATUS_COLUMNS)
 
 
 def _payload_intake(spark: SparkSession, base_dir: str, job: str) -> tuple[intake.StreamPaths, DataFrame]:
     paths = intake.StreamPaths(job_dir(spark, job))
-    q = intake.stream_ingest_payloads(_stream(spark, base_dir, "ticket_payloads", TICKET_PAYLOADS),
-                                      load_table(spark, base_dir, "drivers"), load_table(spark, base_dir, "loads"),
-                                      paths)
-    run_to_end(q)
+    drivers, loads = load_table(spark, base_dir, "drivers"), load_table(spark, base_dir, "loads")
+    drain_in_order(spark, f"{base_dir}/ticket_payloads.parquet*", TICKET_PAYLOADS, ["sent_at", "delivery_id"],
+                   lambda payloads: intake.stream_ingest_payloads(payloads, drivers, loads, paths))
     return paths, spark.read.parquet(paths.ingest.status)
 
 

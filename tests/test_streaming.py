@@ -16,9 +16,9 @@ from haulbill.sources.payloads import parse_ticket_payloads
 from haulbill.sources.tables import load_freight_tables, load_table
 from haulbill.streaming import intake as live_intake, payload_metrics
 from haulbill.streaming import pricing as live_pricing
-from haulbill.streaming.common import file_stream, run_to_end
+from haulbill.streaming.common import arrival_groups, drain_in_order, file_stream, run_to_end
 
-from tests.conftest import as_bag, assert_same_rows
+from tests.conftest import assert_same_rows
 
 
 def _split(base: str, table: str, order: str, parts: int, out: str) -> list[str]:
@@ -146,9 +146,35 @@ def test_payload_metric_streams(spark, sf_medium, tmp_path):
     assert_same_rows(payload_metrics.intake_hourly(spark, str(tmp_path / "hour")), hourly.collect())
 
 
-def test_registered_stream_jobs_run(spark, sf_small):
-    assert as_bag(streams.stream_review_queue(spark, sf_small).collect()) is not None
-    assert streams.stream_dashboard_metrics(spark, sf_small).count() > 0
+def test_files_in_any_order_give_the_batch_result(spark, sf_medium, tmp_path):
+    folder = str(tmp_path / "tables")
+    for table, parts in (("tickets", 9), ("ticket_payloads", 3)):
+        load_table(spark, sf_medium, table).repartition(parts).write.parquet(f"{folder}/{table}.parquet")
+    for table in ("drivers", "loads"):
+        shutil.copyfile(f"{sf_medium}/{table}.parquet", f"{folder}/{table}.parquet")
+    # Consecutive rows in files whose names and times run backwards.
+    backwards = _split(sf_medium, "tickets", "arrival_seq", 20, str(tmp_path / "split"))
+    os.makedirs(tmp_path / "late")
+    for i, path in enumerate(reversed(backwards)):
+        shutil.copyfile(path, tmp_path / "late" / f"{i:02d}.parquet")
+        os.utime(tmp_path / "late" / f"{i:02d}.parquet", (1_600_000_000 + i * 86_400,) * 2)
+    groups = list(arrival_groups(spark, str(tmp_path / "late"), TICKETS, ["arrival_seq"]))
+    assert [len(g) for g in groups] == [8, 8, 4] and groups[0][0] == "19.parquet"
+    columns = [c for c in ingest.STATUS_COLUMNS if c != "load_id"]
+    expected = intake.ingest_batch_statuses(spark, sf_medium).select(*columns).collect()
+    tables, paths = load_freight_tables(spark, sf_medium), live_intake.StreamPaths(str(tmp_path / "run"))
+    drain_in_order(spark, str(tmp_path / "late"), TICKETS, ["arrival_seq"],
+                   lambda t: live_intake.stream_ingest_tickets(t, tables.drivers, tables.loads, paths))
+    for got in (streams.stream_ingest_tickets(spark, folder), spark.read.parquet(paths.ingest.status)):
+        assert_same_rows(got, expected, columns)
+        ids = [r[0] for r in got.where("status = 'accepted'").orderBy("arrival_seq").select("load_id").collect()]
+        assert ids == sorted(set(ids))
+    columns = ["delivery_id", "ticket_number", "driver_name", "company_name", "delivery_date", "tons"]
+    one_file = streams.stream_ingest_payloads(spark, sf_medium)
+    assert_same_rows(streams.stream_ingest_payloads(spark, folder), one_file.select(*columns).collect(), columns)
+    waiting = one_file.where("driver_name = 'Unknown'").select("delivery_id", "ticket_number")
+    assert_same_rows(streams.stream_review_queue(spark, folder), waiting.collect(), waiting.columns)
+    assert not waiting.isEmpty()
 
 
 def test_registered_streams_match_sql(spark, sf_medium):
