@@ -18,6 +18,7 @@ from haulbill.functions.money import money_sum, money_total
 from haulbill.operators.dimension import sized
 from haulbill.operators.pricing import lane_key
 from haulbill.schemas import SUM_MONEY
+from haulbill.session import stored
 
 
 def trimmed(c: str) -> Column:
@@ -53,28 +54,29 @@ def dashboard_scorecard(st: DataFrame) -> DataFrame:
 
 def monthly_trend(st: DataFrame) -> DataFrame:
     """Trips and money per delivery month, gaps filled, with month-over-month change."""
-    by_month = st.groupBy(month_start("delivery_date").alias("month")).agg(
+    return month_changes(st.groupBy(month_start("delivery_date").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"),
-        money_sum("subtotal").alias("subtotal_total"),
-        money_sum("fsc_amount").alias("fsc_total"),
-        money_sum("dispatch_fee_total").alias("dispatch_fee_total"),
-        money_sum("final_total").alias("net_total"),
-    )
-    span = by_month.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    zero = F.lit(0).cast(SUM_MONEY)
-    # One row per calendar month on both sides: bounded by the date range, so broadcast.
-    filled = months.join(F.broadcast(by_month), "month", "left").select(
-        "month",
-        F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips"),
-        *[F.coalesce(c, zero).alias(c) for c in ("subtotal_total", "fsc_total", "dispatch_fee_total", "net_total")],
-    )
-    # The month list is one row per calendar month, so one ordered window is small.
-    w = Window.orderBy("month")
+        money_total("subtotal").alias("subtotal_total"),
+        money_total("fsc_amount").alias("fsc_total"),
+        money_total("dispatch_fee_total").alias("dispatch_fee_total"),
+        money_total("final_total").alias("net_total"),
+    ))
+
+
+def month_changes(months: DataFrame) -> DataFrame:
+    """Monthly sums with rows of zeros for the months between, and each month's change from the one before."""
+    # One row per calendar month, so the ordered windows are small.
+    order = Window.orderBy("month")
+    last_of_gap = F.coalesce(F.add_months(F.lead("month").over(order), -1), F.col("month"))
+    spread = months.select("*", F.col("month").alias("_own"), last_of_gap.alias("_last")).withColumn(
+        "month", F.explode(F.sequence("month", "_last", F.expr("INTERVAL 1 MONTH"))))
+    own = F.col("month") == F.col("_own")
+    filled = spread.select("month", *[F.when(own, F.col(c)).otherwise(F.lit(0)).cast(months.schema[c].dataType).alias(c)
+                                      for c in months.columns if c != "month"])
     return filled.select(
         *filled.columns,
-        (F.col("trips") - F.lag("trips").over(w)).alias("trips_change"),
-        (F.col("net_total") - F.lag("net_total").over(w)).cast(SUM_MONEY).alias("net_change"),
+        (F.col("trips") - F.lag("trips").over(order)).alias("trips_change"),
+        (F.col("net_total") - F.lag("net_total").over(order)).cast(SUM_MONEY).alias("net_change"),
     )
 
 
@@ -96,11 +98,15 @@ def margin_distribution(st: DataFrame, by: str = "company_name") -> DataFrame:
     if by not in ("company_name", "statement_recipient"):
         raise ValueError("by must be company_name or statement_recipient")
     both = F.col("subtotal").isNotNull() & F.col("fsc_amount").isNotNull()
-    groups = st.groupBy(F.col(by).alias("group_value")).agg(
+    return margins(st.groupBy(F.col(by).alias("group_value")).agg(
         money_total(F.when(both, F.col("subtotal") + F.col("fsc_amount"))).alias("gross"),
         money_total("dispatch_fee_total").alias("fee"),
-    )
-    with_total = with_grand_total(groups, "gross", "_gross_all")
+    ))
+
+
+def margins(groups: DataFrame) -> DataFrame:
+    """Margin and share of revenue from each group's ``gross`` and ``fee``, which are stored as both read them."""
+    with_total = with_grand_total(stored(groups, "margins"), "gross", "_gross_all")
     return with_total.select(
         "group_value", "gross", "fee",
         F.when(F.col("gross") != 0, F.col("fee").cast("double") / F.col("gross").cast("double")).alias("margin"),

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from haulbill.config import BillingConfig
 from haulbill.functions.dates import month_start
 from haulbill.functions.money import money_sum
-from haulbill.operators import dashboard, pricing, sketches
+from haulbill.operators import dashboard, extract, pricing, sketches
 from haulbill.operators.dimension import sized
+from haulbill.session import job_dir
 from haulbill.sources.tables import FreightTables, load_freight_tables, load_table
 
 DEFAULT = BillingConfig()
@@ -49,6 +50,16 @@ def margin_distribution(spark: SparkSession, base_dir: str, by: str = "company_n
     return dashboard.margin_distribution(_st(spark, base_dir), by)
 
 
+def build_dashboard_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the dashboard's summary table, answer its reports from it, and return the table."""
+    out = out_dir or job_dir(spark, "dashboard_extract")
+    extract.dashboard_extract(_st(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/extract")
+    summary = spark.read.parquet(f"{out}/extract")
+    for name, report in extract.REPORTS.items():
+        report(summary).write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    return summary
+
+
 def company_month_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net revenue by company and month with company subtotals and a grand total."""
     return dashboard.company_month_rollup(_st(spark, base_dir))

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from haulbill.functions.dates import month_start, utc_date
 from haulbill.functions.names import match_key
-from haulbill.operators import cleaning, ingest
+from haulbill.operators import audit, cleaning, ingest
 from haulbill.operators.aliases import alias_components as cluster_aliases
 from haulbill.operators.ids import assign_ids
 from haulbill.operators.similarity import suggest_drivers
 from haulbill.session import job_dir
 from haulbill.sources import ledger as ledger_io
 from haulbill.sources import payloads
-from haulbill.sources.tables import load_table
+from haulbill.sources.tables import CAST_ERRORS, load_table, read_table, table_path
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -69,8 +69,9 @@ def ingest_batch_statuses(spark: SparkSession, base_dir: str, with_ids: bool = T
 
 def _run_batch(spark: SparkSession, base_dir: str, work: str, batch_id: int) -> DataFrame:
     paths = ingest.IngestPaths(f"{work}/ledger", f"{work}/quarantine", f"{work}/status")
-    return ingest.run_ingest_batch(spark, _t(spark, base_dir, "tickets"), _t(spark, base_dir, "drivers"),
-                                   _t(spark, base_dir, "loads"), paths, batch_id)
+    tickets = read_table(spark, table_path(base_dir, "tickets"), "tickets", flag_errors=True)
+    return ingest.run_ingest_batch(spark, tickets, _t(spark, base_dir, "drivers"), _t(spark, base_dir, "loads"), paths,
+                                   batch_id, extra_columns=(CAST_ERRORS,))
 
 
 def ingest_ticket_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,6 +159,16 @@ def parse_ticket_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.parse_ticket_payloads(_t(spark, base_dir, "ticket_payloads"))
 
 
+def webhook_intake_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for every webhook delivery; those not accepted go to a quarantine with their raw payload."""
+    out = out_dir or job_dir(spark, "webhook_intake_audit")
+    audit.audit_deliveries(_t(spark, base_dir, "ticket_payloads"), _t(spark, base_dir, "loads")).write.mode(
+        "overwrite").parquet(f"{out}/deliveries")
+    deliveries = spark.read.parquet(f"{out}/deliveries")
+    deliveries.where("outcome <> 'accepted'").write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/quarantine")
+    return deliveries.select(*audit.AUDIT_COLUMNS)
+
+
 def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each form field is missing or unreadable, per form version."""
     return payloads.payload_field_profile(_t(spark, base_dir, "ticket_payloads"))

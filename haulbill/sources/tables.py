@@ -76,6 +76,11 @@ def conform_table(df: DataFrame, table: str, flag_errors: bool = False) -> DataF
     return df.select(*out)
 
 
+def keep_flagged(df: DataFrame, path: str) -> None:
+    """Write the rows of a flagged read that hold a value which failed its cast, with the columns' names."""
+    df.where(F.size(CAST_ERRORS) > 0).write.mode("overwrite").parquet(path)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
