@@ -8,6 +8,11 @@ into or out of the subtree that holds the change.
 
 A cluster grows by hanging a new shard under a region of its own. No older
 subtree changes its weight then, so the new shard takes rows only into itself.
+Clusters too small for full regions are built of such shards alone; only when the
+full regions are first filled do rows move between older shards.
+
+Slots follow the order of ids within blocks of a shard; rows that share an id may
+swap theirs.
 
 NULL keys hash like any other value and repeated rows land together.
 """
@@ -40,8 +45,9 @@ class Node:
 
 
 def cluster(shards: int, regions: int = 3, racks: int = 2, per_rack: int = 4) -> Node:
-    """``shards`` equal shards: full regions first, each later shard in a region of its own."""
-    size, base = racks * per_rack, min(shards, regions * racks * per_rack)
+    """``shards`` equal shards: the full regions if there are enough, and each other shard in a region of its own."""
+    size, full = racks * per_rack, regions * racks * per_rack
+    base = full if shards >= full else 0
     leaf = lambda i: Node(f"shard-{i}", shard=i)
     rack = lambda at: Node(f"rack-{at}", tuple(leaf(i) for i in range(at, min(at + per_rack, base))))
     region = lambda at: Node(f"region-{at}", tuple(rack(i) for i in range(at, min(at + size, base), per_rack)))

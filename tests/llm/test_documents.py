@@ -88,6 +88,15 @@ def test_shards_are_gapless_and_growth_moves_rows_only_to_the_new_shard(spark, d
     assert sharding.shard_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("shards", [1, 2, 10, 22, 24, 30])
+def test_one_more_shard_takes_rows_only_into_itself(spark, shards):
+    ids = spark.range(3_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    rows = sharding.shard_documents(ids, shards).collect()
+    assert all(r.grown_shard in (r.shard, shards) for r in rows) and any(r.grown_shard == shards for r in rows)
+    grown = {r.doc_id: r.shard for r in sharding.shard_documents(ids, shards + 1).collect()}
+    assert all(grown[r.doc_id] == r.grown_shard for r in rows)
+
+
 def test_more_weight_in_a_rack_moves_rows_only_into_its_region(spark):
     def tree(capacity):
         shard = lambda i, c=1.0: sharding.Node(f"s{i}", capacity=c, shard=i)
