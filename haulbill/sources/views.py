@@ -1,12 +1,10 @@
 """Publishing the tables and a live ``statements`` view to SQL users.
 
 Table views are SQL text over their storage paths, and ``statements`` is SQL
-text over those views, so every query re-reads the tables: new ledger files or
-edited rates show up without registering anything again. The view text uses
-the same plan as the DataFrame pricing: a rate card resolved on the rate table
-and month-keyed fuel windows. Registration checks the size of each dimension
-side once and hints those that fit as broadcasts, so the loads are priced
-without a shuffle; registering again re-checks them.
+text over those views, so every query reads the tables as they are: new ledger
+files or edited rates show up without registering anything again, and Spark picks
+the joins by the tables' current sizes. The money rules are those of
+``functions.billing_rules``, which price DataFrames too.
 """
 
 from __future__ import annotations
@@ -14,141 +12,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbill.config import BillingConfig
-from haulbill.operators.dimension import fits_all
-from haulbill.operators.pricing import fsc_by_month, rate_card
-from haulbill.sources.tables import FREIGHT_TABLES, FreightTables, table_path
+from haulbill.functions.billing_rules import CHARGES, terms
+from haulbill.operators.pricing import STATEMENT_COLUMNS
+from haulbill.sources.tables import FREIGHT_TABLES, table_path
 
-STATEMENTS_VIEW_SQL = """
-WITH r AS (
-    SELECT lower(pick_up) AS pk, lower(drop_off) AS dk, company_name, rate_id, rate_per_ton,
-           rate_type, apply_fsc, start_date, end_date
-    FROM rates
-    WHERE pick_up IS NOT NULL AND drop_off IS NOT NULL AND start_date <= end_date
+# What is found for each load: its price from the rate card (stretches of days with one rate
+# each, by lane and company), its driver, and the fuel and dispatch percentages of its day.
+FOUND_SQL = """
+WITH contracts AS (
+    SELECT lower(pick_up) AS lane_from, lower(drop_off) AS lane_to, company_name AS holder, start_date, end_date,
+           struct(rate_id, rate_per_ton, rate_type, apply_fsc) AS price
+    FROM rates WHERE start_date <= end_date
 ),
-grp AS (SELECT DISTINCT pk, dk, company_name AS group_company FROM r),
-cand AS (
-    SELECT grp.group_company, r.*
-    FROM grp JOIN r ON grp.pk = r.pk AND grp.dk = r.dk
-     AND (r.company_name IS NULL OR r.company_name = grp.group_company)
+turns AS (
+    SELECT DISTINCT lane_from, lane_to, holder, explode(array(start_date, date_add(end_date, 1))) AS day FROM contracts
 ),
-points AS (
-    SELECT DISTINCT pk, dk, group_company, point FROM (
-        SELECT pk, dk, group_company, start_date AS point FROM cand
-        UNION ALL
-        SELECT pk, dk, group_company, date_add(end_date, 1) AS point FROM cand)
-),
-segments AS (
-    SELECT * FROM (
-        SELECT pk, dk, group_company, point AS seg_start,
-               date_sub(lead(point) OVER (PARTITION BY pk, dk, group_company ORDER BY point), 1) AS seg_end
-        FROM points)
-    WHERE seg_end IS NOT NULL
+stretches AS (
+    SELECT *, date_sub(lead(day) OVER (PARTITION BY lane_from, lane_to, holder ORDER BY day), 1) AS until FROM turns
 ),
 card AS (
-    SELECT s.pk, s.dk, s.group_company, s.seg_start, s.seg_end,
-           min(struct(c.company_name IS NULL AS fallback, c.rate_id, c.rate_per_ton, c.rate_type,
-                      c.apply_fsc)) AS rate
-    FROM segments s JOIN cand c
-      ON s.pk = c.pk AND s.dk = c.dk AND s.group_company <=> c.group_company
-     AND c.start_date <= s.seg_start AND c.end_date >= s.seg_end
-    GROUP BY s.pk, s.dk, s.group_company, s.seg_start, s.seg_end
-),
-rated AS (
-    SELECT {rate_hint} l.*, coalesce(o.rate, f.rate) AS rc
-    FROM loads l
-    LEFT JOIN card o
-      ON lower(l.pick_up) = o.pk AND lower(l.drop_off) = o.dk AND l.company_name = o.group_company
-     AND l.delivery_date BETWEEN o.seg_start AND o.seg_end
-    LEFT JOIN (SELECT * FROM card WHERE group_company IS NULL) f
-      ON lower(l.pick_up) = f.pk AND lower(l.drop_off) = f.dk
-     AND l.delivery_date BETWEEN f.seg_start AND f.seg_end
+    SELECT s.lane_from, s.lane_to, s.holder, s.day, s.until, min(c.price) AS price
+    FROM stretches s JOIN contracts c
+      ON c.lane_from = s.lane_from AND c.lane_to = s.lane_to AND c.holder <=> s.holder
+     AND s.day >= c.start_date AND s.until <= c.end_date
+    GROUP BY ALL
 ),
-fsc AS (
-    SELECT explode(sequence(trunc(start_date, 'MM'), trunc(end_date, 'MM'), INTERVAL 1 MONTH)) AS m,
-           fsc_percentage, start_date, end_date
+fuel AS (
+    SELECT fsc_percentage, start_date, end_date,
+           explode(sequence(trunc(start_date, 'MM'), trunc(end_date, 'MM'), INTERVAL 1 MONTH)) AS month
     FROM fsc_rates WHERE start_date <= end_date
-),
-joined AS (
-    SELECT {dim_hint} x.*, d.statement_type, fsc.fsc_percentage,
-           dd.fee_percentage AS driver_fee, dc.fee_percentage AS company_fee
-    FROM rated x
-    JOIN drivers d ON lower(x.driver_name) = lower(d.driver_name)
-    LEFT JOIN fsc ON trunc(x.delivery_date, 'MM') = fsc.m
-     AND x.delivery_date BETWEEN fsc.start_date AND fsc.end_date
-    LEFT JOIN dispatch_rates dd
-      ON x.company_name = dd.company_name AND x.driver_name = dd.driver_name
-     AND x.delivery_date BETWEEN dd.start_date AND dd.end_date
-    LEFT JOIN dispatch_rates dc
-      ON x.company_name = dc.company_name AND dc.driver_name IS NULL
-     AND x.delivery_date BETWEEN dc.start_date AND dc.end_date
-    WHERE x.rc IS NOT NULL
-),
-base AS (
-    SELECT load_id, company_name, driver_name,
-           CASE WHEN statement_type = 'individual' THEN driver_name ELSE company_name END
-               AS statement_recipient,
-           delivery_date, statement_date, ticket_number, truck_number, material, pick_up, drop_off,
-           CAST(tons AS DECIMAL(10,2)) AS tons,
-           CAST(CASE WHEN rc.rate_type = 'flat' THEN NULL ELSE rc.rate_per_ton END AS DECIMAL(10,2)) AS rate,
-           CAST(round(CASE WHEN rc.rate_type = 'flat' THEN rc.rate_per_ton
-                           ELSE round(tons * rc.rate_per_ton, 2) END, 2) AS DECIMAL(18,2)) AS subtotal,
-           CAST(coalesce(driver_fee, company_fee) AS DECIMAL(5,2)) AS active_dispatch_rate,
-           CAST(CASE WHEN {exempt} OR rc.apply_fsc = FALSE THEN 0
-                     ELSE coalesce(fsc_percentage, 0) END AS DECIMAL(5,2)) AS active_fsc_rate,
-           rc.apply_fsc AS apply_fsc
-    FROM joined
-),
-parts AS (
-    SELECT *,
-           CAST(active_fsc_rate * 0.01 AS DECIMAL(7,4)) AS f,
-           CAST(active_dispatch_rate * 0.01 AS DECIMAL(7,4)) AS d
-    FROM base
-),
-gross AS (
-    SELECT *, subtotal + CASE WHEN apply_fsc = TRUE THEN subtotal * f ELSE 0 END AS g FROM parts
 )
-SELECT load_id, company_name, driver_name, statement_recipient, delivery_date, statement_date,
-       ticket_number, truck_number, material, pick_up, drop_off, tons, rate, subtotal,
-       active_dispatch_rate, active_fsc_rate, apply_fsc,
-       CAST(CASE WHEN apply_fsc = TRUE THEN round(subtotal * f, 2) ELSE 0 END AS DECIMAL(18,2)) AS fsc_amount,
-       CAST(round(g * d, 2) AS DECIMAL(18,2)) AS dispatch_fee_total,
-       CAST(round(g - g * d, 2) AS DECIMAL(18,2)) AS final_total
-FROM gross
+SELECT l.*, coalesce(own.price, shared.price) AS price, registry.statement_type, fuel.fsc_percentage,
+       personal.fee_percentage AS driver_fee, general.fee_percentage AS company_fee
+FROM loads l
+JOIN drivers registry ON lower(registry.driver_name) = lower(l.driver_name)
+LEFT JOIN card own
+  ON own.lane_from = lower(l.pick_up) AND own.lane_to = lower(l.drop_off) AND own.holder = l.company_name
+ AND l.delivery_date BETWEEN own.day AND own.until
+LEFT JOIN (SELECT * FROM card WHERE holder IS NULL) shared
+  ON shared.lane_from = lower(l.pick_up) AND shared.lane_to = lower(l.drop_off)
+ AND l.delivery_date BETWEEN shared.day AND shared.until
+LEFT JOIN fuel ON fuel.month = trunc(l.delivery_date, 'MM') AND l.delivery_date BETWEEN fuel.start_date AND fuel.end_date
+LEFT JOIN (SELECT * FROM dispatch_rates WHERE driver_name IS NOT NULL) personal
+  ON personal.company_name = l.company_name AND personal.driver_name = l.driver_name
+ AND l.delivery_date BETWEEN personal.start_date AND personal.end_date
+LEFT JOIN (SELECT * FROM dispatch_rates WHERE driver_name IS NULL) general
+  ON general.company_name = l.company_name AND l.delivery_date BETWEEN general.start_date AND general.end_date
+WHERE own.price IS NOT NULL OR shared.price IS NOT NULL
 """
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def statements_sql(config: BillingConfig = BillingConfig(), broadcast: frozenset[str] = frozenset()) -> str:
-    """SQL text of the statements view for ``config``.
-
-    ``broadcast`` names the dimension sides (card, drivers, fsc, dispatch) to
-    hint as broadcasts; the others are left to the planner.
-    """
-    if config.exempt_companies:
-        exempt = "company_name IN (" + ", ".join(_sql_text(c) for c in config.exempt_companies) + ")"
-    else:
-        exempt = "FALSE"
-    rate_aliases = ["o", "f"] if "card" in broadcast else []
-    dim_aliases = [a for name, a in (("drivers", "d"), ("fsc", "fsc"), ("dispatch", "dd"), ("dispatch", "dc"))
-                   if name in broadcast]
-    rate_hint = f"/*+ BROADCAST({', '.join(rate_aliases)}) */" if rate_aliases else ""
-    dim_hint = f"/*+ BROADCAST({', '.join(dim_aliases)}) */" if dim_aliases else ""
-    return (STATEMENTS_VIEW_SQL.replace("{exempt}", exempt).replace("{rate_hint}", rate_hint)
-            .replace("{dim_hint}", dim_hint))
-
-
-def checked_broadcasts(tables: FreightTables, max_rows: int) -> frozenset[str]:
-    """Dimension sides of the view small enough to broadcast, checked in one job."""
-    fits = fits_all({
-        "card": rate_card(tables.rates),
-        "drivers": tables.drivers,
-        "fsc": fsc_by_month(tables.fsc_rates),
-        "dispatch": tables.dispatch_rates,
-    }, max_rows)
-    return frozenset(name for name, ok in fits.items() if ok)
+def statements_sql(config: BillingConfig = BillingConfig()) -> str:
+    """SQL text of the statements view for ``config``."""
+    rules = terms(config.exempt_companies) | {"tons": "cast(tons AS DECIMAL(10,2))"}
+    staged = ", ".join(f"{rules.get(c, c)} AS {c}" for c in STATEMENT_COLUMNS if c not in CHARGES)
+    charged = ", ".join(f"{CHARGES.get(c, c)} AS {c}" for c in STATEMENT_COLUMNS)
+    return f"SELECT {charged} FROM (SELECT {staged} FROM ({FOUND_SQL}))"
 
 
 def register_views(
@@ -170,6 +89,4 @@ def register_views(
             spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM parquet.`{path}`")
         else:
             raise ValueError(f"no source for table {name}")
-    current = FreightTables(*(spark.table(name) for name in FREIGHT_TABLES))
-    broadcast = checked_broadcasts(current, config.broadcast_row_limit)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW statements AS {statements_sql(config, broadcast)}")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW statements AS {statements_sql(config)}")
