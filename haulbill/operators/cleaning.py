@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from haulbill.functions.names import grams, match_key
-from haulbill.session import shared_dir
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, fits_broadcast, sized
+from haulbill.session import shared_dir
+from haulbill.sources.ledger import FEW_NUMBERS, holding
 
 UNKNOWN = "Unknown"
 INTAKE_REQUIRED = ("delivery_date", "truck_number", "ticket_number", "pick_up", "drop_off", "tons")
@@ -163,12 +164,16 @@ def review_queue(loads: DataFrame) -> DataFrame:
 def known_ticket_numbers(batch_keys: DataFrame, ledger: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The distinct ``_tk`` values of ``batch_keys`` that the ledger holds.
 
-    When the batch's numbers fit a broadcast (a micro-batch against a long
-    history), the ledger is filtered map-side by them and never shuffled.
+    A few numbers are named to the reader, which skips the row groups without them.
+    When the batch's numbers fit a broadcast, the ledger is filtered map-side by them
+    and never shuffled.
     """
-    wanted = batch_keys.select("_tk").distinct()
-    held = ledger.select(F.col("ticket_number").alias("_tk")).where(F.col("_tk").isNotNull())
-    if fits_broadcast(wanted, max_rows):
+    wanted, numbers = batch_keys.select("_tk").distinct(), ledger.select("ticket_number")
+    size = wanted.count()
+    if size <= FEW_NUMBERS:
+        return holding(numbers, [r[0] for r in wanted.collect()]).select(F.col("ticket_number").alias("_tk")).distinct()
+    held = numbers.select(F.col("ticket_number").alias("_tk")).where(F.col("_tk").isNotNull())
+    if size <= max_rows:
         return held.join(F.broadcast(wanted), "_tk", "left_semi").distinct()
     return wanted.join(held.distinct(), "_tk", "left_semi")
 

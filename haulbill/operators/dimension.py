@@ -1,7 +1,7 @@
 """Joins of fact rows to dimension tables, broadcast only behind a size check.
 
 A dimension is broadcast to every task when it provably holds at most
-``max_rows`` rows; the check reads at most ``max_rows + 1`` rows of it. A
+``max_rows`` rows; the check counts them where they are. A
 larger dimension is joined with a shuffle, where adaptive execution may still
 pick a broadcast from runtime statistics or split skewed partitions.
 """
@@ -18,7 +18,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def sized(df: DataFrame, max_rows: int) -> DataFrame:
@@ -31,7 +31,7 @@ def fits_all(dims: dict[str, DataFrame], max_rows: int) -> dict[str, bool]:
     if not dims:
         return {}
     parts = [
-        df.limit(max_rows + 1).groupBy().count().select(F.lit(name).alias("name"), F.col("count"))
+        df.groupBy().count().select(F.lit(name).alias("name"), F.col("count"))
         for name, df in dims.items()
     ]
     counts = {r["name"]: r["count"] for r in reduce(DataFrame.unionByName, parts).collect()}

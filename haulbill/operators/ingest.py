@@ -70,6 +70,7 @@ def run_ingest_batch(
     max_rows: int = BROADCAST_ROW_LIMIT,
     extra_columns: tuple[str, ...] = (),
     base_max_id: int | None = None,
+    base_tickets: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest one batch and persist it; rerunning the same batch changes nothing.
 
@@ -77,8 +78,12 @@ def run_ingest_batch(
     status, load_id and any ``extra_columns`` of ``tickets``). ``base_max_id``
     is the largest load_id of ``base_loads`` when the caller already knows it
     (a stream computes it once), so only appended batches are scanned for ids.
+    ``base_tickets`` are the ticket numbers of ``base_loads`` where they are indexed.
     """
     ledger = ledger_io.read_ledger(spark, base_loads, paths.ledger, exclude_batch=batch_id)
+    if base_tickets is not None and base_max_id is not None:
+        appended = ledger_io.read_ledger(spark, base_loads.limit(0), paths.ledger, exclude_batch=batch_id)
+        ledger = base_tickets.select("ticket_number").unionAll(appended.select("ticket_number"))
     start_id = None
     if base_max_id is not None:
         appended = ledger_io.read_batches(spark, paths.ledger, LOADS).where(

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbill.config import BillingConfig
-from haulbill.operators import cleaning, dashboard, ingest, pricing, requests, statements
+from haulbill.operators import cleaning, dashboard, ingest, pricing, requests, reviews, statements
+from haulbill.plans.intake import ingest_batch_statuses
 from haulbill.schemas import LEDGER_COLUMNS
 from haulbill.session import job_dir, stored
 from haulbill.sources import export, ledger as ledger_io
@@ -82,6 +83,22 @@ def statement_lines_bounded(spark: SparkSession, base_dir: str, truck_prefix: st
     return requests.requested_lines(load_table(spark, base_dir, "statement_requests"), _st(spark, base_dir), truck_prefix)
 
 
+def statement_release_check(spark: SparkSession, base_dir: str, max_tons: float = 100.0) -> DataFrame:
+    """What speaks against releasing each recipient's statement of a month."""
+    return reviews.release_check(load_freight_tables(spark, base_dir), max_tons, DEFAULT)
+
+
+def restated_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statements that changed after their date, with the money added since."""
+    return reviews.restated_statements(load_freight_tables(spark, base_dir), DEFAULT)
+
+
+def dropped_correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What accepted tickets earn, and what they would with their last correction."""
+    return reviews.dropped_corrections(ingest_batch_statuses(spark, base_dir, with_ids=False),
+                                       load_freight_tables(spark, base_dir), DEFAULT)
+
+
 def publish_sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the table views and the live statements view; return SELECT * FROM statements."""
     register_views(spark, base_dir)

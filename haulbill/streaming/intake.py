@@ -4,7 +4,8 @@ Each micro-batch runs the same insert path as a batch ingest inside
 ``foreachBatch``. The ledger is the deduplication state: a micro-batch is
 checked against the base ledger plus every earlier micro-batch's accepted
 loads, so a redelivered ticket is dropped however late it comes. The base
-ledger's largest load_id is read once per stream; each micro-batch scans only
+ledger's largest load_id is read once per stream, and its ticket numbers are kept
+in an index that a small micro-batch looks up without reading it whole; each micro-batch scans only
 the appended batches for newer ids. Every output
 of micro-batch ``n`` goes to a ``batch_id=n`` folder that a replay of the same
 batch replaces, and the checkpoint records progress, so stops and restarts
@@ -46,6 +47,10 @@ class StreamPaths:
     def review(self) -> str:
         return f"{self.root}/review_queue"
 
+    @property
+    def tickets(self) -> str:
+        return f"{self.root}/base_tickets"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -56,9 +61,11 @@ def stream_ingest_tickets(tickets: DataFrame, drivers: DataFrame, base_loads: Da
     """Run the insert path over a streaming ticket feed."""
     spark = tickets.sparkSession
     base_max = base_loads.agg(F.max("load_id")).first()[0] or 0
+    known = ledger_io.index_tickets(base_loads, paths.tickets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest.run_ingest_batch(spark, batch, drivers, base_loads, paths.ingest, batch_id, base_max_id=base_max)
+        ingest.run_ingest_batch(spark, batch, drivers, base_loads, paths.ingest, batch_id, base_max_id=base_max,
+                                base_tickets=known)
 
     writer = tickets.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -84,6 +91,7 @@ def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads:
     """Parse, clean, deduplicate and append webhook payloads as they arrive."""
     spark = payloads.sparkSession
     base_max = base_loads.agg(F.max("load_id")).first()[0] or 0
+    known = ledger_io.index_tickets(base_loads, paths.tickets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ticket_payloads(batch).dropDuplicates(["delivery_id"])
@@ -96,7 +104,8 @@ def stream_ingest_payloads(payloads: DataFrame, drivers: DataFrame, base_loads:
         ledger_io.write_batch(fresh.where(F.col("malformed")), paths.malformed, batch_id)
         tickets = with_arrival_order(fresh.where(~F.col("malformed"))).withColumn("created_at", F.col("sent_at"))
         stored = ingest.run_ingest_batch(spark, tickets, drivers, base_loads, paths.ingest, batch_id,
-                                         extra_columns=("delivery_id", "sent_at"), base_max_id=base_max)
+                                         extra_columns=("delivery_id", "sent_at"), base_max_id=base_max,
+                                         base_tickets=known)
         review = stored.where((F.col("status") == "accepted") & (F.col("driver_name") == F.lit(UNKNOWN)))
         ledger_io.write_batch(review.select("delivery_id", "ticket_number", "typed_driver_name",
                                             "typed_company_name", "sent_at"), paths.review, batch_id)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from haulbill.operators import dashboard
-from haulbill.plans import billing
+from haulbill.operators import dashboard, reviews
+from haulbill.plans import billing, statements
 
 from tests.conftest import assert_same_rows, duck
 
@@ -24,6 +24,9 @@ CASES = {
     "lane_month_tonnage": (billing.lane_month_tonnage, dashboard.LANE_MONTH_TONNAGE_SQL),
     "material_mix_monthly": (billing.material_mix_monthly, dashboard.MATERIAL_MIX_MONTHLY_SQL),
     "driver_activity_summary": (billing.driver_activity_summary, dashboard.DRIVER_ACTIVITY_SUMMARY_SQL),
+    "statement_release_check": (statements.statement_release_check, reviews.RELEASE_CHECK_SQL),
+    "restated_statements": (statements.restated_statements, reviews.RESTATED_STATEMENTS_SQL),
+    "dropped_correction_impact": (statements.dropped_correction_impact, reviews.DROPPED_CORRECTIONS_SQL),
     "truck_daily_utilization": (billing.truck_daily_utilization, dashboard.TRUCK_DAILY_UTILIZATION_SQL),
 }
 
