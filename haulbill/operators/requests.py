@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from haulbill.functions.dates import period_text
 from haulbill.functions.money import money_total
 from haulbill.operators.dimension import BROADCAST_ROW_LIMIT, sized
-from haulbill.operators.statements import line_columns, number_lines
+from haulbill.operators.statements import LINE_COLUMNS, line_columns, number_lines
 from haulbill.schemas import SUM_MONEY
 
 SUMS = {"subtotal_total": "subtotal", "fsc_total": "fsc_amount", "dispatch_fee_total": "dispatch_fee_total",
@@ -88,8 +88,8 @@ def requested_lines(requests: DataFrame, st: DataFrame, truck_prefix: str = "")
     asked = sized(_bounded(requests), BROADCAST_ROW_LIMIT)
     dated = F.col("_from").isNull() | F.col("statement_date").between(F.col("_from"), F.col("_to"))
     selected = st.join(asked, (st["statement_recipient"] == asked["statement_recipient"]) & dated).select(
-        "request_id", *[st[c] for c in st.columns])
-    return number_lines(selected, "request_id").select("request_id", "line_no", "statement_recipient", *line_columns(truck_prefix))
+        "request_id", st["statement_recipient"], "load_id", *line_columns(truck_prefix))
+    return number_lines(selected, "request_id").select("request_id", "line_no", *[c for c in LINE_COLUMNS if c != "line_no"])
 
 
 # Reference SQL (DuckDB dialect) of the answers: each request joined with the rows that it selects.

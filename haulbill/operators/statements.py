@@ -79,7 +79,8 @@ def statement_lines(
 ) -> DataFrame:
     """Numbered statement lines of every selected recipient."""
     rows = select_statement(st, recipient, start, end).where(F.col("statement_recipient").isNotNull())
-    return number_lines(rows).select("statement_recipient", "line_no", *line_columns(truck_prefix))
+    lines = rows.select("statement_recipient", "load_id", *line_columns(truck_prefix))
+    return number_lines(lines).select(*LINE_COLUMNS)
 
 
 def _totals() -> list:
