@@ -58,11 +58,12 @@ def odd_dir(data_root) -> str:
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with every table of ``base_dir`` as a view."""
+    """DuckDB connection with the tables of ``base_dir`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{table_path(base_dir, t)}'")
+        if os.path.exists(table_path(base_dir, t)):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{table_path(base_dir, t)}'")
     return con
 
 
