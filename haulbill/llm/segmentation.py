@@ -43,7 +43,7 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 GRID = 1 << 24
 #: So are log probabilities of 1 / LOG_GRID, so that their sums don't depend on what is summed with them.
 LOG_GRID = 1 << 26
-CHUNK_CHARS, KEPT_STATES = 2_000_000, 3_000_000
+CHUNK_CHARS, KEPT_STATES = 2_000_000, 2_000_000
 ROW_TYPE = "doc_id long, sample int, ids binary, log_prob double, log_inclusion double, exact boolean"
 
 
