@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from haulbill.llm.text import bind
 
-#: Set around matches before the text is split at them; where a text holds it already, SPARE takes its place meanwhile.
-MARK, SPARE = "\x01", "﷐"
+#: Set around matches before the text is split at them.
+MARK = "\x01"
+#: Noncharacters, which no text should hold. Where a text holds the mark, the first one that it lacks takes its place meanwhile.
+SPARES = [chr(c) for c in range(0xFDD0, 0xFDF0)]
 CONTEXT_CHARS = 40
 CHUNK = 512
 #: Characters of an IBAN without spaces, by country code.
@@ -138,9 +140,15 @@ KINDS = (
 BASE_KINDS = tuple(k.name for k in KINDS if not k.min_score)
 
 
+def _spare(text: Column) -> Column:
+    """The first spare character that the text lacks; the last one if it lacks none."""
+    free = F.filter(F.array(*map(F.lit, SPARES)), lambda c: ~F.contains(text, c))
+    return F.coalesce(F.get(free, F.lit(0)), F.lit(SPARES[-1]))
+
+
 def _pieces(text: Column, kind: Kind) -> Column:
     """The text cut at the matches: matches stand at the odd positions."""
-    free = F.when(F.contains(text, F.lit(MARK)), F.translate(text, MARK, SPARE)).otherwise(text)
+    free = F.when(F.contains(text, F.lit(MARK)), F.replace(text, F.lit(MARK), _spare(text))).otherwise(text)
     return F.split(F.regexp_replace(free, kind.pattern, f"{MARK}$0{MARK}"), MARK)
 
 
@@ -243,7 +251,7 @@ def _redactor(kind: Kind) -> Callable[[Column], Column]:
 
     def replaced(text: Column) -> Column:
         joined = F.array_join(bind(_pieces(text, kind), hide), "")
-        return F.when(F.contains(text, F.lit(MARK)), F.translate(joined, SPARE, MARK)).otherwise(joined)
+        return F.when(F.contains(text, F.lit(MARK)), F.replace(joined, _spare(text), F.lit(MARK))).otherwise(joined)
 
     return replaced
 
