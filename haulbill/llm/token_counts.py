@@ -14,6 +14,7 @@ tokens.
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -53,6 +54,15 @@ class Lengths(dict):
         return n
 
 
+def check_definition(definition: str) -> None:
+    """Raise an error unless the tokenizer cuts texts as ``PRE_TOKEN`` does."""
+    told = json.loads(definition)
+    cut = told["pre_tokenizer"] or {}
+    plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space", True)
+    if told["model"].get("type", "BPE") != "BPE" or told["normalizer"] or not plain:
+        raise ValueError("only byte-level BPE with its default pattern, no normalizer and no prefix space can be counted")
+
+
 def load(definition: str) -> Tokenizer:
     """The tokenizer of a JSON definition, without truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
@@ -87,7 +97,10 @@ def counter(definition: str, known: dict[str, int]):
 
 
 def frequent_lengths(docs: DataFrame, definition: str) -> dict[str, int]:
-    """Token counts of the pre-tokens most frequent in about ``SAMPLE_ROWS`` rows."""
+    """Token counts of the pre-tokens most frequent in about ``SAMPLE_ROWS`` rows.
+
+    Every task tallies its part of the sample; together the tallies hold no more than the sample's pre-tokens.
+    """
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,11 +111,10 @@ def frequent_lengths(docs: DataFrame, definition: str) -> dict[str, int]:
         top = seen.most_common(TABLE_SIZE)
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["p", "n"])
 
-    total: Counter[str] = Counter()
-    for row in docs.select("text").sample(share, seed=11).coalesce(8).mapInArrow(tally, "p string, n long").collect():
-        total[row.p] += row.n
+    tallies = docs.select("text").sample(share, seed=11).mapInArrow(tally, "p string, n long").toArrow()
+    total = tallies.group_by("p").aggregate([("n", "sum")]).sort_by([("n_sum", "descending"), ("p", "ascending")])
     lengths = Lengths(load(definition), {})
-    return {p: lengths[p] for p, _ in total.most_common(TABLE_SIZE)}
+    return {p: lengths[p] for p in total.column("p")[:TABLE_SIZE].to_pylist()}
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT) -> DataFrame:
@@ -112,6 +124,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT) -> Da
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    check_definition(definition)
     shared = docs.sparkSession.sparkContext.broadcast((definition, frequent_lengths(docs, definition)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

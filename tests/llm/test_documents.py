@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import re
@@ -257,3 +258,20 @@ def test_items_of_one_to_four_words_are_found(spark):
     )
     got = sorted((r.doc_id, r.item_id, r.n_item_shingles, r.n_shared) for r in decontaminate.leaks(texts, items).collect())
     assert got == [(1, 1, 1, 1), (1, 2, 1, 1), (1, 3, 1, 1), (1, 4, 1, 1), (2, 1, 1, 1), (3, 1, 1, 1)]
+
+
+def test_control_and_noncharacters_survive_redaction(spark):
+    # Made-up address between characters that redaction uses itself.
+    texts = ["\x01\ufdd0 mail a@b.cc \x01", "\ufdd0 a@b.cc \ufdd1", "\x01\ufdd0\ufdd1 no address", "\x01"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.redact_documents(rows).collect()}
+    assert got == {i: t.replace("a@b.cc", "[EMAIL]") for i, t in enumerate(texts)}
+
+
+def test_tokenizers_that_cut_texts_otherwise_are_refused():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        told = json.load(file)
+    token_counts.check_definition(json.dumps(told))
+    for change in ({"normalizer": {"type": "NFC"}}, {"pre_tokenizer": {"type": "Whitespace"}}, {"pre_tokenizer": None}):
+        with pytest.raises(ValueError):
+            token_counts.check_definition(json.dumps(told | change))
