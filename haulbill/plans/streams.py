@@ -17,10 +17,14 @@ from haulbill.streaming import intake, payload_metrics
 from haulbill.streaming import pricing as live
 from haulbill.streaming.common import drain_in_order, file_stream, run_to_end
 
+#: Size of the files that one micro-batch takes. Each micro-batch has a fixed cost, so a backlog of
+#: many small files is drained in few of them.
+BATCH_BYTES = 512 << 20
+
 
 def _stream(spark: SparkSession, base_dir: str, table: str, schema) -> DataFrame:
     """The table as a stream, whether it is one file or a folder of part files."""
-    return file_stream(spark, f"{base_dir}/{table}.parquet*", schema, max_files_per_trigger=1)
+    return file_stream(spark, f"{base_dir}/{table}.parquet*", schema, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def stream_ingest_tickets(spark: SparkSession, base_dir: str) -> DataFrame:

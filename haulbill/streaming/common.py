@@ -11,12 +11,17 @@ from haulbill.sources.ledger import BATCH_COLUMN, read_batches
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``name_glob``, read as a stream in the order of their times."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of ``folder`` matching ``name_glob``, read as a stream in the order of their times.
+
+    A micro-batch takes a number of files, or files up to a size in all, but not both.
+    """
     # Files of any age count: a late one is never skipped.
     reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 

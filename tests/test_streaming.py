@@ -208,6 +208,21 @@ def test_hourly_counts_are_the_same_for_one_file_and_for_a_folder(spark, sf_smal
     assert_same_rows(streams.stream_intake_hourly(spark, folder), streams.stream_intake_hourly(spark, sf_small).collect())
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, sf_small, tmp_path, monkeypatch):
+    folder, runs = str(tmp_path / "tables"), []
+    load_table(spark, sf_small, "ticket_payloads").repartition(6).write.parquet(f"{folder}/ticket_payloads.parquet")
+
+    def watched(query):
+        run_to_end(query)
+        runs.append([p["batchId"] for p in query.recentProgress if p["numInputRows"]])
+
+    monkeypatch.setattr(streams, "run_to_end", watched)
+    expected = streams.stream_duplicate_alerts(spark, folder).collect()
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    assert_same_rows(streams.stream_duplicate_alerts(spark, folder), expected)
+    assert runs == [[0], [0, 1, 2, 3, 4, 5]]
+
+
 def test_a_rewritten_ledger_batch_replaces_its_earlier_sums(spark, sf_small, tmp_path):
     tables = load_freight_tables(spark, sf_small)
     ledger, paths = str(tmp_path / "ledger"), live_pricing.PricedPaths(str(tmp_path / "run"))
