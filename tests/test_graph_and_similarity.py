@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import regex
 
+from haulbill.operators import similarity
 from haulbill.operators.aliases import alias_components
 from haulbill.plans import intake
 from haulbill.sources.tables import load_table
 
-from tests.conftest import duck
+from tests.conftest import assert_same_rows, duck
 
 
 def _key(name):
@@ -88,3 +89,11 @@ def test_a_long_chain_of_spellings_is_one_cluster(spark):
     rows = [(f"T{i}", name) for i in range(299) for name in names[i : i + 2]] + [("T-x", "alone"), (None, "unnumbered")]
     got = alias_components(spark.createDataFrame(rows, "ticket_number string, driver_name string")).collect()
     assert {(r["component"], r["size"]) for r in got} == {("driver 000", 300), ("alone", 1), ("unnumbered", 1)}
+
+
+def test_suggestions_are_the_same_however_names_and_drivers_are_dealt(spark, sf_small, monkeypatch):
+    whole = intake.similar_driver_suggestions(spark, sf_small).collect()
+    monkeypatch.setattr(similarity, "NAMES_AT_ONCE", 50)
+    monkeypatch.setattr(similarity, "DRIVERS_AT_ONCE", 20)
+    assert whole
+    assert_same_rows(intake.similar_driver_suggestions(spark, sf_small), whole)
