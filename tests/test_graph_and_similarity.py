@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import regex
+from pyspark.sql import functions as F
 
-from haulbill.operators import similarity
+from haulbill.operators import cleaning, similarity
 from haulbill.operators.aliases import alias_components
 from haulbill.plans import intake
 from haulbill.sources.tables import load_table
@@ -97,3 +98,13 @@ def test_suggestions_are_the_same_however_names_and_drivers_are_dealt(spark, sf_
     monkeypatch.setattr(similarity, "DRIVERS_AT_ONCE", 20)
     assert whole
     assert_same_rows(intake.similar_driver_suggestions(spark, sf_small), whole)
+
+
+def test_full_names_meet_few_drivers_who_share_the_first_name(spark):
+    # Made-up drivers.
+    names = [f"Marlo {a}{b}{a}dale" for a in "bcdfghklmn" for b in "aeiou"]
+    drivers = spark.createDataFrame([(i, n, "Ridge") for i, n in enumerate(names)],
+                                    "driver_id long, driver_name string, company_name string")
+    pairs = cleaning.typed_pairs(drivers).withColumn("_block", cleaning.typed_block(F.lower("typed_driver_key")))
+    assert pairs.join(cleaning.registry_keys(drivers), "_block").count() == len(names)
+    assert cleaning.match_candidates(drivers, drivers).where("exact").count() == len(names)
