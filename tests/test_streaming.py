@@ -6,6 +6,7 @@ import os
 import shutil
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from haulbill.operators import dashboard, ingest, pricing
@@ -223,6 +224,25 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, sf_small, tmp_path,
     assert runs == [[0], [0, 1, 2, 3, 4, 5]]
 
 
+@pytest.mark.parametrize("job, table", [
+    ("stream_intake_hourly", "ticket_payloads"),
+])
+def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path, monkeypatch, job, table):
+    folder, runs = tmp_path / "tables", []
+    load_table(spark, sf_small, table).repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    for other in {"drivers", "rates", "fsc_rates", "dispatch_rates", "loads"} - {table}:
+        shutil.copyfile(f"{sf_small}/{other}.parquet", folder / f"{other}.parquet")
+
+    def watched(query):
+        run_to_end(query)
+        runs.append([p["batchId"] for p in query.recentProgress if p["numInputRows"]])
+
+    expected = getattr(streams, job)(spark, sf_small).collect()
+    monkeypatch.setattr(streams, "run_to_end", watched)
+    assert_same_rows(getattr(streams, job)(spark, str(folder)), expected)
+    assert runs == [[0]]
+
+
 def test_a_rewritten_ledger_batch_replaces_its_earlier_sums(spark, sf_small, tmp_path):
     tables = load_freight_tables(spark, sf_small)
     ledger, paths = str(tmp_path / "ledger"), live_pricing.PricedPaths(str(tmp_path / "run"))
