@@ -227,6 +227,7 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, sf_small, tmp_path,
 @pytest.mark.parametrize("job, table", [
     ("stream_intake_hourly", "ticket_payloads"),
     ("stream_priced_loads", "loads"),
+    ("stream_dashboard_metrics", "loads"),
 ])
 def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path, monkeypatch, job, table):
     folder, runs = tmp_path / "tables", []
