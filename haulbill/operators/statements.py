@@ -42,10 +42,11 @@ def select_statement(
     return rows
 
 
-def number_lines(rows: DataFrame, key: str = "statement_recipient", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def number_lines(rows: DataFrame, key: str = "statement_recipient", max_rows: int = BROADCAST_ROW_LIMIT,
+                 from_files: bool = False) -> DataFrame:
     """Add ``line_no``: 1.. per ``key`` by delivery date, then ticket number (NULLs last)."""
-    # Cutting into ranges reads the rows twice, so they are stored before.
-    rows = stored(rows, "statement_rows")
+    # Cutting into ranges reads the rows twice, so they are stored before, unless they come from files as they are.
+    rows = rows if from_files else stored(rows, "statement_rows")
     # After the ticket number every other column, so that only identical rows can swap places.
     first = [key, "delivery_date", "ticket_number", "load_id"]
     order = [F.col(c).asc_nulls_last() for c in first + [c for c in rows.columns if c not in first]]
@@ -76,11 +77,12 @@ def statement_lines(
     start: dt.date | None = None,
     end: dt.date | None = None,
     recipient: str | None = None,
+    from_files: bool = False,
 ) -> DataFrame:
-    """Numbered statement lines of every selected recipient."""
+    """Numbered statement lines of every selected recipient; ``from_files`` says that ``st`` is stored already."""
     rows = select_statement(st, recipient, start, end).where(F.col("statement_recipient").isNotNull())
     lines = rows.select("statement_recipient", "load_id", *line_columns(truck_prefix))
-    return number_lines(lines).select(*LINE_COLUMNS)
+    return number_lines(lines, from_files=from_files).select(*LINE_COLUMNS)
 
 
 def _totals() -> list:
@@ -118,8 +120,8 @@ def build_statements(
     end: dt.date | None = None,
     truck_prefix: str = "",
 ) -> tuple[DataFrame, DataFrame]:
-    """Lines and headers of the requested statements."""
-    return (statement_lines(st, truck_prefix, start, end, recipient),
+    """Lines and headers of the requested statements, from priced rows that are stored, as both read them."""
+    return (statement_lines(st, truck_prefix, start, end, recipient, from_files=True),
             statement_headers(st, start, end, recipient))
 
 

@@ -46,6 +46,7 @@ HEADERS_SCHEMA = T.StructType([
 
 # The folder of a recipient. Its fixed start keeps the folder of an empty name apart from that of NULL.
 FOLDER = "recipient_folder"
+TASKS_A_CORE = 4
 
 
 def _ready(df: DataFrame, schema: T.StructType, fmt: str) -> DataFrame:
@@ -65,13 +66,14 @@ def export_statements(lines: DataFrame, headers: DataFrame, path: str, fmt: str
                       partitions: int | None = None) -> None:
     """Write ``<path>/lines/recipient_folder=for <r>/`` and ``<path>/headers/...`` in ``fmt``.
 
-    The numbered lines are stored first, as range partitioning reads its input twice.
+    Most of the time goes into opening a file for each recipient, so the recipients of both
+    trees are dealt out to several tasks for each core.
     """
     fmt = fmt.lower()
-    n = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    numbered = _ready(stored(lines, "statement_lines"), LINES_SCHEMA, fmt)
+    n = partitions or TASKS_A_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    numbered = _ready(lines, LINES_SCHEMA, fmt)
     _write(numbered.repartitionByRange(n, FOLDER, "line_no").sortWithinPartitions(FOLDER, "line_no"), f"{path}/lines", fmt)
-    _write(_ready(headers, HEADERS_SCHEMA, fmt), f"{path}/headers", fmt)
+    _write(_ready(headers, HEADERS_SCHEMA, fmt).repartition(n, FOLDER), f"{path}/headers", fmt)
 
 
 def export_answers(lines: DataFrame, answers: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ import pytest
 from haulbill.operators import statements as ops
 from haulbill.operators.pricing import PRICED_LOADS_SQL
 from haulbill.plans import billing, statements
+from haulbill.sources import export
 
 from tests.conftest import as_bag, assert_same_rows, duck
 
@@ -78,3 +79,13 @@ def test_billing_cycle_headers_match_sql(spark, sf_medium):
     sql = ops.STATEMENT_HEADERS_SQL.replace(" loads l", " ledger_all l")
     assert sql.count("ledger_all") == 2
     assert_same_rows(statements.billing_cycle_run(spark, sf_medium), con.execute(sql).fetchall())
+
+
+def test_exported_lines_are_stored_once_on_their_way(spark, sf_small, tmp_path, monkeypatch):
+    jobs = []
+    for module in (ops, export):
+        keep = module.stored
+        monkeypatch.setattr(module, "stored", lambda frame, job, keep=keep: jobs.append(job) or keep(frame, job))
+    lines = statements.export_statement_files(spark, sf_small, str(tmp_path / "out"), "parquet")
+    assert jobs == ["statement_rows"] and lines.count() == statements.publish_sql_views(spark, sf_small).where(
+        "statement_recipient IS NOT NULL").count()
