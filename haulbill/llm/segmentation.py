@@ -25,10 +25,9 @@ be cut gives fewer rows; NULL and empty texts have one, without pieces.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Pieces never cross the start of a word.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Probabilities are whole multiples of 1 / GRID, which keeps every draw exact.
 GRID = 1 << 24
 #: So are log probabilities of 1 / LOG_GRID, so that their sums don't depend on what is summed with them.
@@ -63,6 +60,7 @@ class Model:
         self.written = [t.encode() for t in text]
         for b, i in enumerate(self.bytes):
             self.written[i] = bytes([b])
+        self.spelled = pa.array(self.written, pa.large_binary())
         by_length: dict[int, dict[int, tuple[int, float]]] = {}
         for i, score in zip(usable, scores.tolist(), strict=True):
             value = 0
@@ -77,12 +75,12 @@ class Model:
             ids, log_p = zip(*map(found.__getitem__, keys.tolist()), strict=True)
             self.tables.append((keys, np.array(ids), np.array(log_p)))
 
-    def matches(self, chars: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every piece found in ``chars``, long ones first: position, length, id and log probability.
+    def matches(self, chars: np.ndarray, room: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece that begins ``at`` some places of ``chars``, long ones first: position, length, id and log probability.
 
         ``room`` has the characters left in the word at each position.
         """
-        found, at, hashes = [], np.arange(len(chars)), np.zeros(len(chars), np.uint64)
+        found, hashes = [], np.zeros(len(at), np.uint64)
         for n, (keys, ids, scores) in enumerate(self.tables, 1):
             hashes = hashes * FACTOR + chars[at + n - 1]
             slot = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
@@ -90,7 +88,7 @@ class Model:
             piece = np.flatnonzero(begun & (ids[slot] >= 0))
             found.append((at[piece], np.full(len(piece), n), ids[slot[piece]], scores[slot[piece]]))
             if n == 1:
-                lacking = np.setdiff1d(at, at[piece], assume_unique=True)
+                lacking = np.delete(at, piece)
                 found.append((lacking, np.ones(len(lacking), int), self.size + chars[lacking].astype(int), np.full(len(lacking), self.fallback)))
             on = np.flatnonzero(begun & (room[at] > n))
             at, hashes = at[on], hashes[on]
@@ -108,6 +106,21 @@ def _order(numbers: np.ndarray) -> np.ndarray:
     return low[np.argsort((numbers >> 16).astype(np.uint16)[low], kind="stable")]
 
 
+def _same_rests(chars: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """For each position, the first one from which a word goes on to its end in the same way."""
+    at = np.arange(len(chars))
+    powers = np.cumprod(np.full(len(chars), FACTOR))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + ONE) * powers)))
+    codes = pa.array((sums[at + room] - sums[:-1]) * powers[::-1]).dictionary_encode().indices.to_numpy()
+    first = np.empty(len(chars), np.int64)
+    first[codes[::-1]] = at[::-1]
+    first = first[codes]
+    # Equal hashes are not trusted: the characters must be equal, and so must what follows them.
+    after = np.append(first[1:], 0)
+    same = (chars == chars[first]) & (room == room[first]) & ((room == 1) | (after == after[first]))
+    return first if same.all() else at
+
+
 def _uniform(keys: np.ndarray) -> np.ndarray:
     """A number in (0, 1) for each 64-bit key, an odd multiple of half a grid step."""
     keys = (keys ^ (keys >> np.uint64(32))) * FACTOR
@@ -149,9 +162,10 @@ class Paths:
 class Lattice:
     """All segmentations of the words seen so far, as states with options.
 
-    A state is the rest of a word. An option is a piece that it can go on with: its
-    share of the state's probability, the piece and the state that follows (-1:
-    the word ends). Pieces from the model's size on are characters written as bytes.
+    A state is the rest of a word; words learned together share it if they end alike.
+    An option is a piece that it can go on with: its share of the state's probability,
+    the piece and the state that follows (-1: the word ends). Pieces from the model's
+    size on are characters written as bytes.
     Words stay for later texts until there are ``KEPT_STATES`` states; draws don't depend on it.
     """
 
@@ -179,17 +193,20 @@ class Lattice:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths)
         room = np.repeat(ends, lengths) - np.arange(len(chars))
-        order = _order(room)
+        same = _same_rests(chars, room)
+        rests = np.flatnonzero(same == np.arange(len(chars)))
+        rests = rests[_order(room[rests])]
         rank = np.empty(len(chars), np.int64)
-        rank[order] = np.arange(len(chars))
-        at, size, piece, score = self.model.matches(chars, room)
+        rank[rests] = np.arange(len(rests))
+        rank = rank[same]
+        at, size, piece, score = self.model.matches(chars, room, rests)
         by = _order(rank[at])
         at, size, piece, score = at[by], size[by], piece[by], score[by]
         state = rank[at]
         after = np.where(room[at] > size, rank[np.minimum(at + size, len(chars) - 1)], -1)
-        first = np.searchsorted(state, np.arange(len(chars) + 1))
-        mass, share = np.zeros(len(chars) + 1), np.zeros(len(at))
-        stops = np.searchsorted(room[order], np.arange(1, room.max() + 2))
+        first = np.concatenate(([0], np.cumsum(np.bincount(state))))
+        mass, share = np.zeros(len(rests) + 1), np.zeros(len(at))
+        stops = np.searchsorted(room[rests], np.arange(1, room.max() + 2))
         for low, high in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True):
             if low == high:
                 continue
@@ -322,10 +339,41 @@ def _ids(pieces: np.ndarray, bounds: np.ndarray, model: Model) -> tuple[np.ndarr
     return ids.astype("<i4"), np.concatenate(([0], np.cumsum(lengths)))[bounds]
 
 
+def _plain(spelled: bytes | memoryview) -> str:
+    """The text behind the bytes of its pieces."""
+    return str(spelled, "utf-8", "replace").replace(SPACE, " ")[1:]
+
+
 def decode(ids: bytes, written: list[bytes]) -> str:
     """The text that packed piece ids spell."""
-    spelled = b"".join(map(written.__getitem__, np.frombuffer(ids, "<i4").tolist()))
-    return spelled.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+    return _plain(b"".join(map(written.__getitem__, np.frombuffer(ids, "<i4").tolist())))
+
+
+def _decode_all(ids: np.ndarray, bounds: np.ndarray, model: Model) -> Iterator[str]:
+    """The texts that piece ids spell, where text ``i`` has those from ``bounds[i]`` on."""
+    _, offsets, spelled = model.spelled.take(pa.array(ids)).buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
+    whole = memoryview(spelled or b"")
+    return (_plain(whole[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True))
+
+
+def split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts one after the other, and their number in each text.
+
+    A word begins at a run of spaces, or with the text. Pieces never cross its start.
+    """
+    marked = [(SPACE + text.replace(" ", SPACE)).encode() if text else b"" for text in texts]
+    bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, marked), np.int64, len(marked)))))
+    joined = b"".join(marked)
+    chars, (a, b, c) = np.frombuffer(joined, np.uint8), SPACE.encode()
+    space = np.zeros(len(chars) + 1, bool)
+    space[:-3] = (chars[:-2] == a) & (chars[1:-1] == b) & (chars[2:] == c)
+    start = space.copy()
+    start[3:] &= ~space[:-3]
+    start[bounds] = True
+    starts = np.flatnonzero(start)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(joined)])
+    return words, np.diff(np.searchsorted(starts, bounds))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, str]]]:
@@ -359,18 +407,18 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
 
     def cut(rows: list[tuple[int | None, str]], lattice: Lattice) -> Iterator[tuple]:
         model = lattice.model
-        words = [UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for _, text in rows]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        states = lattice.find(list(chain.from_iterable(words)))
+        words, sizes = split_words([text for _, text in rows])
+        words = words.dictionary_encode()
+        states = lattice.find(words.dictionary.to_pylist())[words.indices.to_numpy()]
         keys = np.array([(key or 0) % 2**64 for key, _ in rows], np.uint64) * WORD + np.uint64(seed)
         rounds, bars = lattice.top(states, sizes, (keys ^ (keys >> np.uint64(31))) * FACTOR, k)
         for n, (texts, paths) in enumerate(rounds, 1):
             ids, bounds = _ids(lattice.piece[paths.option], paths.bounds, model)
-            for i, d in enumerate(texts.tolist()):
+            for i, (d, text) in enumerate(zip(texts.tolist(), _decode_all(ids, bounds, model), strict=True)):
                 packed, log_p = ids[bounds[i] : bounds[i + 1]].tobytes(), float(paths.log_p[i])
                 gap = log_p - bars[d]
                 kept = gap if gap < -30 else math.log(-math.expm1(-math.exp(min(gap, 50.0))))
-                yield rows[d][0], n, packed, log_p, kept, decode(packed, model.written) == rows[d][1]
+                yield rows[d][0], n, packed, log_p, kept, text == rows[d][1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = load_lattice(proto.value)

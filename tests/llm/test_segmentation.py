@@ -78,3 +78,35 @@ def test_texts_with_fewer_ways_and_very_long_ones(spark, model_path):
     ways = sum(p > 0 for p in _all_ways(lattice, int(lattice.find(["▁ab"])[0])).values())
     assert found[1] == found[2] == 1 and found[4] == 8 and found[3] == min(4, ways) and all(r.exact for r in rows)
     assert len({bytes(r.ids) for r in rows if r.doc_id == 4}) == 4
+
+
+def test_words_that_end_alike_share_their_states(model_path):
+    lattice = segmentation.Lattice(segmentation.Model(open(model_path, "rb").read()))
+    words = ["▁nation", "▁station", "▁stations", "▁on"]
+    lattice.find(words)
+    assert len(lattice.first) - 1 == len({w[i:] for w in words for i in range(len(w))})
+    for word in words:
+        alone = segmentation.Lattice(lattice.model)
+        assert _all_ways(lattice, lattice.states[word]) == _all_ways(alone, int(alone.find([word])[0]))
+
+
+def test_different_words_of_equal_hash_stay_apart(spark, model_path):
+    # Made up for the test: the Thue-Morse word and its opposite, whose polynomial hashes are equal modulo 2**64.
+    words = ["".join(letters[i.bit_count() % 2] for i in range(2048)) for letters in ("ab", "ba")]
+    docs = spark.createDataFrame([(1, words[0]), (2, words[1])], "doc_id long, text string").coalesce(1)
+    rows = segmentation.sample_segmentations(docs, model_path).collect()
+    assert len(rows) == 4 and all(r.exact for r in rows)
+
+
+def test_words_begin_at_runs_of_spaces():
+    texts = ["  a b\nc ", "", " ", "é▁x", "", "d"]
+    words, sizes = segmentation.split_words(texts)
+    assert words.to_pylist() == ["▁▁▁a", "▁b\nc", "▁", "▁▁", "▁é", "▁x", "▁d"]
+    assert sizes.tolist() == [3, 0, 1, 2, 0, 1]
+    assert len(segmentation.split_words(["", ""])[0]) == 0
+
+
+def test_empty_texts_alone(spark, model_path):
+    docs = spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string").coalesce(1)
+    rows = segmentation.sample_segmentations(docs, model_path).collect()
+    assert sorted((r.doc_id, r.sample, bytes(r.ids), r.exact) for r in rows) == [(1, 1, b"", True), (2, 1, b"", True)]
